@@ -240,40 +240,48 @@ def monthly_means(obs: DataFrame) -> DataFrame:
         F.count("v").alias("days"))
 
 
-def business_day_index(c: Column) -> Column:
-    """Number of Monday-to-Friday days from 1970-01-05 (a Monday) up to the given weekday.
+EPOCH_MONDAY = date(1970, 1, 5)
 
-    Consecutive business days get consecutive numbers, so a run of business days is an
-    interval of this index.
-    """
-    days = F.datediff(c, F.lit(date(1970, 1, 5)))
-    return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(5))
+
+def business_days_through(c: Column) -> Column:
+    """Number of Monday-to-Friday days from 1970-01-05 (a Monday) up to and including ``c``."""
+    days = F.datediff(c, F.lit(EPOCH_MONDAY))
+    return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)) + 1, F.lit(5))
+
+
+def business_day_date(n: Column) -> Column:
+    """The date of the n-th business day counted by ``business_days_through``."""
+    k = n - 1
+    return F.date_add(F.lit(EPOCH_MONDAY), (F.floor(k / 5) * 7 + F.pmod(k, F.lit(5))).cast("int"))
 
 
 def gap_report(obs: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
     """Runs of business days with no usable value inside each series' span of usable values.
 
-    Each valued business day is numbered by ``business_day_index``; a gap lies between two
-    consecutive valued days whose numbers differ by more than one, so no calendar is generated.
+    Between two consecutive dates a < b with a value, the business days strictly between them form
+    one gap; their number is the business-day count through b, minus that through a, minus one if
+    b is itself a business day. No calendar is generated.
     """
     clean = clean_observations(obs)
     if series is not None:
         clean = clean.where(F.col("series_id").isin(list(series)))
-    valued = (clean.where(F.col("value").isNotNull() & (F.dayofweek("date").between(2, 6)))
-              .select("series_id", "date").distinct()
-              .withColumn("bd", business_day_index(F.col("date"))))
-    w = Window.partitionBy("series_id").orderBy("bd")
-    gaps = (valued.withColumn("next_bd", F.lead("bd").over(w))
-            .where(F.col("next_bd") - F.col("bd") > 1))
-    start_bd = F.col("bd") + 1
-    end_bd = F.col("next_bd") - 1
-
-    def bd_to_date(b: Column) -> Column:
-        return F.date_add(F.lit(date(1970, 1, 5)), (F.floor(b / 5) * 7 + F.pmod(b, F.lit(5))).cast("int"))
-
-    return gaps.select("series_id", bd_to_date(start_bd).alias("gap_start"),
-                       bd_to_date(end_bd).alias("gap_end"),
-                       (end_bd - start_bd + 1).cast("bigint").alias("business_days"))
+    valued = clean.where(F.col("value").isNotNull()).select("series_id", "date").distinct()
+    # A weekend value does not break a run of business days, but the span runs from the first to
+    # the last value on any day.
+    whole = Window.partitionBy("series_id")
+    points = (valued.withColumn("_lo", F.min("date").over(whole)).withColumn("_hi", F.max("date").over(whole))
+              .where(F.dayofweek("date").between(2, 6) | (F.col("date") == F.col("_lo"))
+                     | (F.col("date") == F.col("_hi")))
+              .select("series_id", "date"))
+    w = Window.partitionBy("series_id").orderBy("date")
+    pairs = points.withColumn("next", F.lead("date").over(w)).where(F.col("next").isNotNull())
+    through_a = business_days_through(F.col("date"))
+    b_is_weekday = F.dayofweek("next").between(2, 6).cast("int")
+    missing = business_days_through(F.col("next")) - through_a - b_is_weekday
+    gaps = pairs.withColumn("_a", through_a).withColumn("_n", missing).where(F.col("_n") > 0)
+    return gaps.select("series_id", business_day_date(F.col("_a") + 1).alias("gap_start"),
+                       business_day_date(F.col("_a") + F.col("_n")).alias("gap_end"),
+                       F.col("_n").cast("bigint").alias("business_days"))
 
 
 def spread_columns(wide: DataFrame) -> list[str]:
@@ -281,15 +289,16 @@ def spread_columns(wide: DataFrame) -> list[str]:
 
 
 def long_spreads(wide: DataFrame) -> DataFrame:
-    """The spread columns of a yield curve as rows ``(spread, date, value)``, NULL spreads dropped."""
+    """The spread columns of a yield curve as rows ``(spread, date, value)``, one per curve row."""
     names = spread_columns(wide)
     stacked = wide.select("date", F.explode(F.array(*[
         F.struct(F.lit(n).alias("spread"), quoted(n).alias("value")) for n in names])).alias("s"))
-    return stacked.select("s.spread", "date", "s.value").where(F.col("value").isNotNull())
+    return stacked.select("s.spread", "date", "s.value")
 
 
 def rolling_stats(spreads: DataFrame, rows: int = 30) -> DataFrame:
-    """Trailing mean, sample standard deviation and z-score over the last ``rows`` non-NULL values.
+    """Trailing mean, sample standard deviation and z-score over each curve row and the ``rows - 1``
+    rows before it, using the non-NULL values among them; rows with a NULL spread get no output.
 
     Each spread is one calendar-bounded sequence, so the window per spread stays small.
     """
@@ -302,7 +311,8 @@ def rolling_stats(spreads: DataFrame, rows: int = 30) -> DataFrame:
     )
     z = F.when(F.col("stddev").isNotNull() & (F.col("stddev") != 0),
                (F.col("value") - F.col("mean")) / F.col("stddev"))
-    return out.select("spread", "date", "value", "mean", "stddev", z.alias("z"), "n")
+    return out.where(F.col("value").isNotNull()).select("spread", "date", "value", "mean", "stddev",
+                                                        z.alias("z"), "n")
 
 
 def value_quantiles(obs: DataFrame, accuracy: int = 10_000) -> DataFrame:

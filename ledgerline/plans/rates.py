@@ -196,3 +196,168 @@ def _curve_struct(columns: Sequence[str]):
 
 
 __all__ = ["schemas"]
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
+# default parameters. Tests run both and compare.
+
+_CLEAN_OBSERVATIONS_CTE = r"""
+clean AS (
+  SELECT series_id, CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) AS date,
+         CASE WHEN regexp_full_match(trim(value), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(trim(value) AS DOUBLE) END AS value,
+         realtime_start
+  FROM observations
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_STRPTIME(date, '%Y-%m-%d') IS NOT NULL
+)"""
+
+_FILLED_CTE = _CLEAN_OBSERVATIONS_CTE + r""",
+collapsed AS (SELECT series_id, date, max(value) AS raw_value FROM clean GROUP BY series_id, date),
+filled AS (
+  SELECT series_id, date, raw_value,
+         last_value(raw_value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY date
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+  FROM collapsed
+)"""
+
+_CURVE_CTE = _CLEAN_OBSERVATIONS_CTE + r""",
+collapsed AS (
+  SELECT series_id, date, max(value) AS raw_value FROM clean
+  WHERE series_id IN ('DGS10', 'DGS2', 'FEDFUNDS') GROUP BY series_id, date),
+filled AS (
+  SELECT series_id, date,
+         last_value(raw_value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY date
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+  FROM collapsed
+),
+wide AS (
+  SELECT date, max(CASE WHEN series_id = 'DGS10' THEN value END) AS DGS10,
+         max(CASE WHEN series_id = 'DGS2' THEN value END) AS DGS2,
+         max(CASE WHEN series_id = 'FEDFUNDS' THEN value END) AS FEDFUNDS
+  FROM filled GROUP BY date
+),
+curve AS (
+  SELECT date, DGS10, DGS2, FEDFUNDS, DGS10 - DGS2 AS DGS10_DGS2_spread, DGS10 - FEDFUNDS AS DGS10_FEDFUNDS_spread
+  FROM wide
+)"""
+
+YIELD_CURVE_SQL = "WITH " + _CURVE_CTE + "\nSELECT * FROM curve ORDER BY date"
+
+CLEAN_OBSERVATIONS_SQL = "WITH " + _CLEAN_OBSERVATIONS_CTE + "\nSELECT series_id, date, value, realtime_start FROM clean"
+
+FORWARD_FILL_SERIES_SQL = "WITH " + _FILLED_CTE + "\nSELECT series_id, date, raw_value, value FROM filled"
+
+MISSING_SERIES_SQL = "WITH " + _CLEAN_OBSERVATIONS_CTE + r"""
+SELECT series_id FROM (VALUES ('DGS10'), ('DGS2'), ('FEDFUNDS')) AS wanted(series_id)
+WHERE series_id NOT IN (SELECT series_id FROM clean)"""
+
+SERIES_HIGH_WATER_MARKS_SQL = "WITH " + _CLEAN_OBSERVATIONS_CTE + r""",
+marks AS (
+  SELECT series_id, max(date) AS last_date, max(date) FILTER (WHERE value IS NOT NULL) AS last_value_date,
+         count(*) AS rows
+  FROM clean GROUP BY series_id
+),
+per_date AS (SELECT series_id, date, max(value) AS v FROM clean GROUP BY series_id, date)
+SELECT m.series_id, m.last_date, m.last_value_date, p.v AS last_value, m.rows
+FROM marks m LEFT JOIN per_date p ON p.series_id = m.series_id AND p.date = m.last_value_date"""
+
+LATEST_VINTAGE_OBSERVATIONS_SQL = "WITH " + _CLEAN_OBSERVATIONS_CTE + r""",
+latest AS (
+  SELECT series_id, date, max(realtime_start) AS published, count(DISTINCT realtime_start) AS versions
+  FROM clean GROUP BY series_id, date
+)
+SELECT l.series_id, l.date, max(c.value) AS value, l.published, l.versions
+FROM latest l JOIN clean c ON c.series_id = l.series_id AND c.date = l.date AND c.realtime_start = l.published
+GROUP BY l.series_id, l.date, l.published, l.versions"""
+
+OBSERVATION_QUALITY_REPORT_SQL = r"""
+WITH marked AS (
+  SELECT *, COALESCE(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND TRY_STRPTIME(date, '%Y-%m-%d') IS NOT NULL, false) AS ok
+  FROM observations
+),
+counts AS (
+  SELECT series_id, count(*) AS rows, count(*) FILTER (WHERE NOT ok) AS invalid_dates,
+         count(*) FILTER (WHERE ok AND (value IS NULL OR value = '.')) AS missing,
+         count(*) FILTER (WHERE ok AND value IS NOT NULL AND value <> '.'
+                          AND NOT regexp_full_match(trim(value), '[+-]?[0-9]+(\.[0-9]+)?')) AS junk
+  FROM marked GROUP BY series_id
+),
+distinct_rows AS (SELECT series_id, count(*) AS d FROM (SELECT DISTINCT * FROM observations) GROUP BY series_id),
+revised AS (
+  SELECT series_id, count(*) FILTER (WHERE v > 1) AS revised_dates
+  FROM (SELECT series_id, date, count(DISTINCT realtime_start) AS v FROM marked WHERE ok GROUP BY series_id, date)
+  GROUP BY series_id
+)
+SELECT c.series_id, c.rows, c.invalid_dates, c.missing, c.junk, c.rows - d.d AS exact_repeats,
+       COALESCE(r.revised_dates, 0) AS revised_dates
+FROM counts c JOIN distinct_rows d USING (series_id) LEFT JOIN revised r USING (series_id)"""
+
+SERIES_WINDOW_SCAN_SQL = r"""
+SELECT series_id, date, value, realtime_start FROM observations
+WHERE series_id IN ('DGS10', 'DGS2', 'FEDFUNDS')
+  AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) BETWEEN DATE '1968-01-01' AND DATE '2025-04-08'"""
+
+REVERSE_REPO_HISTORY_SQL = "WITH " + _CLEAN_OBSERVATIONS_CTE + r"""
+SELECT date, max(value) AS RRPONTSYD FROM clean
+WHERE series_id = 'RRPONTSYD' AND date BETWEEN DATE '2013-10-14' AND DATE '2025-04-08'
+GROUP BY date"""
+
+DAILY_SERIES_CHANGES_SQL = "WITH " + _FILLED_CTE + r"""
+SELECT series_id, date, value, lag(date) OVER w AS prev_date, value - lag(value) OVER w AS change
+FROM filled WINDOW w AS (PARTITION BY series_id ORDER BY date)"""
+
+MONTHLY_SERIES_MEANS_SQL = "WITH " + _CLEAN_OBSERVATIONS_CTE + r""",
+collapsed AS (SELECT series_id, date, max(value) AS v FROM clean GROUP BY series_id, date)
+SELECT series_id, CAST(date_trunc('month', date) AS DATE) AS month, avg(v) AS mean, min(v) AS low,
+       max(v) AS high, count(v) AS days
+FROM collapsed GROUP BY 1, 2"""
+
+SERIES_GAP_REPORT_SQL = "WITH " + _CLEAN_OBSERVATIONS_CTE + r""",
+valued AS (SELECT DISTINCT series_id, date FROM clean WHERE value IS NOT NULL),
+span AS (SELECT series_id, min(date) AS lo, max(date) AS hi FROM valued GROUP BY series_id),
+days AS (
+  SELECT s.series_id, CAST(g.d AS DATE) AS d
+  FROM span s, generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+  WHERE isodow(g.d) <= 5
+),
+flagged AS (
+  SELECT d.series_id, d.d, v.date IS NULL AS gap,
+         row_number() OVER (PARTITION BY d.series_id ORDER BY d.d) AS rn
+  FROM days d LEFT JOIN valued v ON v.series_id = d.series_id AND v.date = d.d
+),
+islands AS (
+  SELECT series_id, d, rn - row_number() OVER (PARTITION BY series_id ORDER BY d) AS grp
+  FROM flagged WHERE gap
+)
+SELECT series_id, min(d) AS gap_start, max(d) AS gap_end, count(*) AS business_days
+FROM islands GROUP BY series_id, grp"""
+
+ROLLING_SPREAD_STATS_SQL = "WITH " + _CURVE_CTE + r""",
+long AS (
+  SELECT 'DGS10_DGS2_spread' AS spread, date, DGS10_DGS2_spread AS value FROM curve
+  UNION ALL SELECT 'DGS10_FEDFUNDS_spread', date, DGS10_FEDFUNDS_spread FROM curve
+),
+stats AS (
+  SELECT spread, date, value, avg(value) OVER w AS mean, stddev_samp(value) OVER w AS stddev,
+         count(value) OVER w AS n
+  FROM long WINDOW w AS (PARTITION BY spread ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+)
+SELECT spread, date, value, mean, stddev,
+       CASE WHEN stddev IS NOT NULL AND stddev <> 0 THEN (value - mean) / stddev END AS z, n
+FROM stats WHERE value IS NOT NULL"""
+
+SEEDED_INCREMENTAL_FILL_SQL = "WITH " + _FILLED_CTE + r"""
+SELECT series_id, date, value FROM filled WHERE date >= DATE '2025-01-01'"""
+
+SPREAD_INVERSION_SPELLS_SQL = "WITH " + _CURVE_CTE + r""",
+marked AS (
+  SELECT date, DGS10_DGS2_spread AS s, COALESCE(DGS10_DGS2_spread < 0, false) AS neg FROM curve
+),
+runs AS (
+  SELECT date, s, neg, sum(CASE WHEN neg THEN 0 ELSE 1 END) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked
+)
+SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS days, min(s) AS min_spread
+FROM runs WHERE neg GROUP BY run"""
