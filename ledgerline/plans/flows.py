@@ -231,3 +231,210 @@ def exchange_upstream_hops(spark: SparkSession, root: str, entity: str = "binanc
 def deposit_wallet_attribution(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return G.deposit_attribution(tables.transfers(spark, root), tables.address_labels(spark, root))
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
+# default parameters. Times are compared as UTC wall clock.
+
+_TX_CTE = r"""
+tx AS (
+  SELECT * REPLACE (block_timestamp AT TIME ZONE 'UTC' AS block_timestamp,
+                    inserted_at AT TIME ZONE 'UTC' AS inserted_at)
+  FROM transfers
+),
+dd AS (SELECT DISTINCT ON (tx_hash, event_index) * FROM tx)"""
+
+_USABLE_SUM = "COALESCE(sum(amount) FILTER (WHERE NOT isnan(amount)), 0)"
+
+_FLOWS_CTE = _TX_CTE + r""",
+flows AS (
+  SELECT t.block_timestamp AS date, strftime(t.block_timestamp, '%Y-%m-%d %H:%M:%S') AS date_UTC, t.tx_hash,
+         t.from_address, lf.label AS from_entity, t.to_address, lt.label AS to_entity,
+         CASE WHEN isnan(t.amount) THEN NULL ELSE t.amount END AS usdt_amount, 'usdt_flows' AS label
+  FROM tx t
+  LEFT JOIN address_labels lf ON lower(t.from_address) = lower(lf.address)
+  LEFT JOIN address_labels lt ON lower(t.to_address) = lower(lt.address)
+  WHERE t.symbol = 'USDT'
+)"""
+
+TRANSFER_WINDOW_SCAN_SQL = "WITH " + _TX_CTE + r"""
+SELECT block_timestamp AS date, tx_hash, from_address, to_address, amount AS usdt_amount
+FROM tx WHERE symbol = 'USDT' ORDER BY date"""
+
+LABEL_TRANSFERS_SQL = "WITH " + _TX_CTE + r"""
+SELECT t.block_timestamp, t.tx_hash, t.event_index, t.from_address, lf.label AS from_entity, t.to_address,
+       lt.label AS to_entity, t.symbol, t.amount
+FROM tx t
+LEFT JOIN address_labels lf ON lower(t.from_address) = lower(lf.address)
+LEFT JOIN address_labels lt ON lower(t.to_address) = lower(lt.address)"""
+
+NORMALIZE_FLOWS_SQL = "WITH " + _TX_CTE + r"""
+SELECT block_timestamp AS date, strftime(block_timestamp, '%Y-%m-%d %H:%M:%S') AS date_UTC, tx_hash,
+       from_address, to_address, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS usdt_amount,
+       'usdt_flows' AS label
+FROM tx WHERE symbol = 'USDT'"""
+
+FLOW_SLICE_COUNTS_SQL = "WITH " + _TX_CTE + r""",
+u AS (SELECT * FROM tx WHERE symbol = 'USDT'),
+p AS (
+  SELECT min(block_timestamp) AS s, max(block_timestamp) AS e,
+         CAST(ceil((epoch_us(max(block_timestamp)) - epoch_us(min(block_timestamp))) / 3600e6) AS BIGINT) AS n
+  FROM u
+),
+k AS (
+  SELECT u.amount, p.s, p.e,
+         least(CAST(floor((epoch_us(u.block_timestamp) - epoch_us(p.s)) / 3600e6) AS BIGINT), p.n - 1) AS slice_index
+  FROM u, p WHERE p.n > 0
+)
+SELECT slice_index, s + to_hours(slice_index) AS slice_start, least(s + to_hours(slice_index + 1), e) AS slice_end,
+       count(*) AS rows, """ + _USABLE_SUM + r""" AS amount
+FROM k GROUP BY slice_index, s, e"""
+
+TRANSFER_DEDUP_SQL = "WITH " + _TX_CTE + r"""
+SELECT block_timestamp, tx_hash, event_index, from_address, to_address, symbol, amount, inserted_at FROM dd"""
+
+TRANSFER_VALIDATION_SQL = "WITH " + _TX_CTE + r""",
+checked AS (
+  SELECT *, CASE
+      WHEN NOT COALESCE(regexp_full_match(tx_hash, '0[xX][0-9a-fA-F]{64}'), false) THEN 'bad_hash'
+      WHEN NOT COALESCE(regexp_full_match(from_address, '0[xX][0-9a-fA-F]{40}'), false) THEN 'bad_from'
+      WHEN NOT COALESCE(regexp_full_match(to_address, '0[xX][0-9a-fA-F]{40}'), false) THEN 'bad_to'
+      WHEN symbol IS NULL THEN 'no_symbol'
+      WHEN amount IS NULL OR isnan(amount) OR amount < 0 THEN 'bad_amount' END AS reason
+  FROM tx
+)
+SELECT tx_hash, event_index, block_timestamp, reason IS NULL AS valid, reason FROM checked"""
+
+STABLECOIN_FLOWS_SQL = "WITH " + _FLOWS_CTE + "\nSELECT * FROM flows"
+
+STABLECOIN_FLOWS_DAILY_SQL = "WITH " + _FLOWS_CTE + r""",
+p AS (SELECT min(date) AS s, max(date) AS e FROM flows)
+SELECT least(s + to_days(CAST(floor((epoch_us(f.date) - epoch_us(s)) / 86400e6) AS INTEGER)),
+             s + to_days(CAST(ceil((epoch_us(e) - epoch_us(s)) / 86400e6) AS INTEGER) - 1)) AS slice_start,
+       f.*
+FROM flows f, p WHERE e > s"""
+
+DAILY_ENTITY_NETFLOWS_SQL = "WITH " + _TX_CTE + r""",
+ent AS (SELECT lower(address) AS a, min(lower(label)) AS e FROM address_labels WHERE address IS NOT NULL GROUP BY 1),
+d AS (
+  SELECT CAST(block_timestamp AS DATE) AS day, lower(from_address) AS f, lower(to_address) AS t, amount
+  FROM dd WHERE symbol = 'USDT' AND amount IS NOT NULL AND NOT isnan(amount)
+),
+j AS (SELECT d.*, ef.e AS fe, et.e AS te FROM d LEFT JOIN ent ef ON ef.a = d.f LEFT JOIN ent et ON et.a = d.t),
+sides AS (
+  SELECT day, te AS entity, amount AS inflow, 0.0 AS outflow FROM j WHERE te IS NOT NULL AND (fe IS NULL OR fe <> te)
+  UNION ALL
+  SELECT day, fe, 0.0, amount FROM j WHERE fe IS NOT NULL AND (te IS NULL OR te <> fe)
+)
+SELECT day, entity, sum(inflow) AS inflow, sum(outflow) AS outflow, sum(inflow) - sum(outflow) AS net,
+       count(*) AS transfers
+FROM sides GROUP BY day, entity"""
+
+_DEPOSITS_CTE = _TX_CTE + r""",
+m AS (SELECT DISTINCT lower(address) AS a FROM address_labels WHERE lower(label) = 'binance' AND address IS NOT NULL),
+d AS (
+  SELECT * FROM dd WHERE symbol = 'USDT' AND lower(to_address) IN (SELECT a FROM m)
+    AND lower(from_address) NOT IN (SELECT a FROM m)
+)"""
+
+EXCHANGE_DEPOSITS_DAILY_SQL = "WITH " + _DEPOSITS_CTE + r"""
+SELECT CAST(block_timestamp AS DATE) AS day, count(*) AS transfers, """ + _USABLE_SUM + r""" AS amount,
+       count(DISTINCT lower(from_address)) AS senders
+FROM d GROUP BY 1"""
+
+TOP_EXCHANGE_DEPOSITORS_SQL = "WITH " + _DEPOSITS_CTE + r""",
+per AS (
+  SELECT CAST(date_trunc('month', block_timestamp) AS DATE) AS month, lower(from_address) AS sender,
+         """ + _USABLE_SUM + r""" AS amount, count(*) AS transfers
+  FROM d GROUP BY 1, 2
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY amount DESC, sender) AS rank FROM per)
+SELECT month, rank, sender, amount, transfers FROM ranked WHERE rank <= 10"""
+
+TOKEN_VOLUME_HOURLY_SQL = "WITH " + _TX_CTE + r"""
+SELECT symbol, date_trunc('hour', block_timestamp) AS hour, count(*) AS transfers, """ + _USABLE_SUM + r""" AS amount,
+       count(DISTINCT lower(from_address)) AS senders
+FROM dd GROUP BY 1, 2"""
+
+UNLABELLED_HEAVY_RECEIVERS_SQL = "WITH " + _TX_CTE + r""",
+d AS (
+  SELECT lower(to_address) AS address, lower(from_address) AS sender, amount FROM dd
+  WHERE symbol = 'USDT' AND to_address IS NOT NULL
+    AND lower(to_address) NOT IN (SELECT lower(address) FROM address_labels WHERE address IS NOT NULL)
+),
+per AS (
+  SELECT address, """ + _USABLE_SUM + r""" AS amount, count(*) AS transfers, count(DISTINCT sender) AS senders
+  FROM d GROUP BY 1
+)
+SELECT row_number() OVER (ORDER BY amount DESC, address) AS rank, address, amount, transfers, senders
+FROM per QUALIFY rank <= 100"""
+
+LATE_ARRIVAL_REPORT_SQL = "WITH " + _TX_CTE + r"""
+SELECT CAST(block_timestamp AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(inserted_at) - epoch_us(block_timestamp) > 3600000000) AS late,
+       CAST(max(floor((epoch_us(inserted_at) - epoch_us(block_timestamp)) / 1e6)) AS BIGINT) AS max_delay_s
+FROM dd GROUP BY 1"""
+
+DEPOSIT_SWEEPS_DAILY_SQL = "WITH " + _TX_CTE + r""",
+dep AS (SELECT DISTINCT lower(address) AS a, lower(label) AS e FROM address_labels
+        WHERE label_subtype = 'deposit_wallet' AND address IS NOT NULL),
+hot AS (SELECT DISTINCT lower(address) AS a, lower(label) AS e FROM address_labels
+        WHERE label_subtype = 'hot_wallet' AND address IS NOT NULL),
+j AS (
+  SELECT CAST(t.block_timestamp AS DATE) AS day, dep.e AS entity, lower(t.from_address) AS w, t.amount
+  FROM dd t JOIN dep ON dep.a = lower(t.from_address) JOIN hot ON hot.a = lower(t.to_address) AND hot.e = dep.e
+  WHERE t.symbol = 'USDT'
+)
+SELECT day, entity, count(*) AS sweeps, """ + _USABLE_SUM + r""" AS amount, count(DISTINCT w) AS wallets
+FROM j GROUP BY 1, 2"""
+
+ADDRESS_ACTIVITY_SUMMARY_SQL = "WITH " + _TX_CTE + r""",
+sides AS (
+  SELECT lower(from_address) AS address, block_timestamp AS ts, 1 AS sent, 0 AS received,
+         CASE WHEN symbol = 'USDT' AND amount IS NOT NULL AND NOT isnan(amount) THEN amount ELSE 0 END AS us,
+         0.0 AS ur
+  FROM dd WHERE from_address IS NOT NULL
+  UNION ALL
+  SELECT lower(to_address), block_timestamp, 0, 1, 0.0,
+         CASE WHEN symbol = 'USDT' AND amount IS NOT NULL AND NOT isnan(amount) THEN amount ELSE 0 END
+  FROM dd WHERE to_address IS NOT NULL
+)
+SELECT address, min(ts) AS first_seen, max(ts) AS last_seen, sum(sent) AS sent, sum(received) AS received,
+       sum(us) AS usdt_sent, sum(ur) AS usdt_received
+FROM sides GROUP BY address"""
+
+EXCHANGE_UPSTREAM_HOPS_SQL = "WITH " + _TX_CTE + r""",
+e AS (SELECT DISTINCT lower(from_address) AS s, lower(to_address) AS d FROM tx
+      WHERE symbol = 'USDT' AND from_address IS NOT NULL AND to_address IS NOT NULL),
+targets AS (SELECT DISTINCT lower(address) AS a FROM address_labels WHERE lower(label) = 'binance' AND address IS NOT NULL),
+h1 AS (SELECT DISTINCT s AS a FROM e WHERE d IN (SELECT a FROM targets)),
+h2 AS (SELECT DISTINCT s AS a FROM e WHERE d IN (SELECT a FROM h1)),
+h3 AS (SELECT DISTINCT s AS a FROM e WHERE d IN (SELECT a FROM h2)),
+hops AS (SELECT a, 1 AS h FROM h1 UNION ALL SELECT a, 2 FROM h2 UNION ALL SELECT a, 3 FROM h3)
+SELECT a AS address, CAST(min(h) AS INTEGER) AS hops FROM hops
+WHERE a NOT IN (SELECT a FROM targets) GROUP BY a"""
+
+DEPOSIT_WALLET_ATTRIBUTION_SQL = "WITH " + _TX_CTE + r""",
+hot AS (
+  SELECT lower(address) AS a, CASE WHEN min(lower(label)) = max(lower(label)) THEN min(lower(label)) END AS e
+  FROM address_labels WHERE label_subtype = 'hot_wallet' AND address IS NOT NULL GROUP BY 1
+),
+d AS (
+  SELECT lower(t.from_address) AS address, hot.e, t.amount FROM dd t LEFT JOIN hot ON hot.a = lower(t.to_address)
+  WHERE t.symbol = 'USDT'
+    AND lower(t.from_address) NOT IN (SELECT lower(address) FROM address_labels WHERE address IS NOT NULL)
+),
+per AS (
+  SELECT address, count(*) AS sweeps, count(e) AS to_hot, min(e) AS entity, max(e) AS hi,
+         """ + _USABLE_SUM + r""" AS amount
+  FROM d GROUP BY address
+)
+SELECT address, entity, sweeps, amount FROM per WHERE sweeps >= 2 AND to_hot = sweeps AND entity = hi"""
+
+STREAMING_LABELLED_FLOWS_SQL = "WITH " + _TX_CTE + r"""
+SELECT t.block_timestamp, t.tx_hash, t.event_index, t.from_address, lf.label AS from_entity, t.to_address,
+       lt.label AS to_entity, t.amount
+FROM dd t
+LEFT JOIN address_labels lf ON lower(t.from_address) = lower(lf.address)
+LEFT JOIN address_labels lt ON lower(t.to_address) = lower(lt.address)
+WHERE t.symbol = 'USDT'"""
