@@ -5,6 +5,8 @@ All helpers return built-in Spark expressions, so they stay inside whole-stage c
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -103,3 +105,24 @@ def utc_text(c) -> Column:
 
 def lower_address(c) -> Column:
     return F.lower(_col(c))
+
+
+def ts_lit(value) -> Column:
+    """A timestamp literal read as UTC wall clock, independent of the machine's local time zone.
+
+    Aware datetimes are converted to UTC first; dates stay dates.
+    """
+    if isinstance(value, datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(timezone.utc).replace(tzinfo=None)
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    if isinstance(value, date):
+        return F.lit(value)
+    return F.lit(value)
+
+
+def utc_datetime(micros: int | None) -> datetime | None:
+    """Epoch microseconds as an aware UTC datetime."""
+    if micros is None:
+        return None
+    return datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import nan_to_null, sum_usable, usable, utc_text
+from ledgerline.functions import nan_to_null, sum_usable, ts_lit, usable, utc_text
 from ledgerline.operators.common import dedup, top_k
 
 DEFAULT_TOKEN = "USDT"
@@ -25,9 +25,9 @@ HEX_ADDRESS = r"^0[xX][0-9a-fA-F]{40}$"
 def in_range(c: Column, start=None, end=None) -> Column:
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (c >= F.lit(start))
+        cond = cond & (c >= ts_lit(start))
     if end is not None:
-        cond = cond & (c <= F.lit(end))
+        cond = cond & (c <= ts_lit(end))
     return cond
 
 
@@ -117,7 +117,7 @@ def slice_index(ts: Column, start: datetime, end: datetime, width: timedelta) ->
     to the last one, and a row on an inner boundary only to the later slice."""
     n = slice_count(start, end, width)
     width_us = int(width / timedelta(microseconds=1))
-    start_us = F.unix_micros(F.lit(start).cast("timestamp"))
+    start_us = F.unix_micros(ts_lit(start))
     k = F.floor((F.unix_micros(ts) - start_us) / F.lit(width_us)).cast("bigint")
     return F.least(k, F.lit(max(n - 1, 0)).cast("bigint"))
 
@@ -126,10 +126,10 @@ def with_slices(flows: DataFrame, ts: str, start: datetime, end: datetime, width
     """Add ``slice_index``, ``slice_start`` and ``slice_end`` (clipped to ``end``)."""
     width_us = int(width / timedelta(microseconds=1))
     k = slice_index(F.col(ts), start, end, width)
-    start_col = F.lit(start).cast("timestamp")
+    start_col = ts_lit(start)
     s = F.timestamp_micros(F.unix_micros(start_col) + k * F.lit(width_us))
     e = F.least(F.timestamp_micros(F.unix_micros(start_col) + (k + 1) * F.lit(width_us)),
-                F.lit(end).cast("timestamp"))
+                ts_lit(end))
     return (flows.where(F.lit(slice_count(start, end, width) > 0) & in_range(F.col(ts), start, end))
             .withColumn("slice_index", k).withColumn("slice_start", s).withColumn("slice_end", e))
 

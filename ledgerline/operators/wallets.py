@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import ts_lit
 from ledgerline.operators.common import dense_numbering
 
 # Name prefixes of one exchange's labels (with the trailing space and hyphen), and the default
@@ -38,7 +39,7 @@ def exchange_labels(labels: DataFrame, prefixes: Sequence[str] = DEFAULT_PREFIXE
 def receivers_in_period(transactions: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Distinct lower-cased receiving addresses of transactions in [start, end]."""
     return (transactions
-            .where(F.col("block_timestamp").between(F.lit(start), F.lit(end)) & F.col("to_address").isNotNull())
+            .where(F.col("block_timestamp").between(ts_lit(start), ts_lit(end)) & F.col("to_address").isNotNull())
             .select(F.lower("to_address").alias("address")).distinct())
 
 

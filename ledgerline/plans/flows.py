@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline import schemas
-from ledgerline.functions import clean_tag
+from ledgerline.functions import clean_tag, utc_datetime
 from ledgerline.operators import flows as FL
 from ledgerline.operators import graph as G
 from ledgerline.session import run_dir, use_utc
@@ -29,8 +29,8 @@ def tag_value(spark: SparkSession, tag: str) -> str:
 def token_time_range(spark: SparkSession, root: str, token: str = FL.DEFAULT_TOKEN):
     """Smallest and largest block time of the token's transfers (one aggregated row)."""
     row = (FL.token_transfers(tables.transfers(spark, root), token)
-           .agg(F.min("block_timestamp"), F.max("block_timestamp")).first())
-    return row[0], row[1]
+           .agg(F.unix_micros(F.min("block_timestamp")), F.unix_micros(F.max("block_timestamp"))).first())
+    return utc_datetime(row[0]), utc_datetime(row[1])
 
 
 def transfer_window_scan(spark: SparkSession, root: str, token: str = FL.DEFAULT_TOKEN,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions import clean_tag, default_tag, wall_clock_to_ms
+from ledgerline.functions import clean_tag, default_tag, ts_lit, wall_clock_to_ms
 from ledgerline.operators import markets as M
 from ledgerline.session import run_dir, use_utc
 from ledgerline.sinks.tables import write_csv
@@ -170,9 +170,9 @@ def candle_export(spark: SparkSession, root: str, exchange: str | None = None, s
         exchange, symbol = row["exchange"], row["symbol"]
     c = M.dedup_candles(candles.where((F.col("exchange") == F.lit(exchange)) & (F.col("symbol") == F.lit(symbol))))
     if start is not None:
-        c = c.where(F.col("timestamp") >= wall_clock_to_ms(F.lit(start)))
+        c = c.where(F.col("timestamp") >= wall_clock_to_ms(ts_lit(start)))
     if end is not None:
-        c = c.where(F.col("timestamp") <= wall_clock_to_ms(F.lit(end)))
+        c = c.where(F.col("timestamp") <= wall_clock_to_ms(ts_lit(end)))
     out = c.select(F.timestamp_millis("timestamp").alias("date"), *M.BAR_COLUMNS)
     label = spark.range(1).select(clean_tag(F.lit(tag or f"{exchange}_{symbol.replace('/', '_')}"))).first()[0]
     write_csv(out, f"{export_dir or run_dir(spark, 'candle-export')}/{label}", order_by=["date"], single_file=True)
@@ -212,3 +212,175 @@ def trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def trade_time_fields(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return M.trade_time_fields(tables.trades(spark, root))
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
+# default parameters. Request times are wall clock read as UTC.
+
+_FIATS = "('USD', 'EUR', 'RUB', 'TRY', 'JPY', 'GBP', 'AUD', 'CAD', 'CHF', 'ZAR', 'MXN', 'SGD', 'HKD')"
+_STABLES = "('USDT', 'USDC', 'BUSD', 'TUSD', 'DAI', 'GUSD', 'USDP')"
+
+_PAIR_CLASS = r"""
+  len(string_split(symbol, '/')) = 2
+  AND ((string_split(symbol, '/')[1] IN {f} AND string_split(symbol, '/')[2] IN {s})
+    OR (string_split(symbol, '/')[1] IN {s} AND string_split(symbol, '/')[2] IN {f}))""".format(f=_FIATS, s=_STABLES)
+
+FIAT_PAIR_LISTING_SQL = r"""
+SELECT DISTINCT exchange, symbol, string_split(symbol, '/')[1] AS base, string_split(symbol, '/')[2] AS quote
+FROM markets WHERE """ + _PAIR_CLASS
+
+_RESOLVED_CTE = r"""
+listed AS (SELECT DISTINCT exchange, symbol FROM markets),
+resolved AS (
+  SELECT r.*, COALESCE(f.symbol, b.symbol) AS symbol, COALESCE(f.symbol, b.symbol) AS adjusted_pair,
+         COALESCE(f.symbol, b.symbol) IS NOT NULL AS resolved,
+         epoch_ms(r.start_time) AS start_ms, epoch_ms(r.end_time) AS end_ms
+  FROM market_requests r
+  LEFT JOIN listed f ON f.exchange = r.exchange AND f.symbol = upper(r.base) || '/' || upper(r.quote)
+  LEFT JOIN listed b ON b.exchange = r.exchange AND b.symbol = upper(r.quote) || '/' || upper(r.base)
+),
+tr AS (SELECT DISTINCT ON (exchange, symbol, trade_id) * FROM trades),
+cd AS (SELECT DISTINCT ON (exchange, symbol, timestamp) * FROM candles),
+window_trades AS (
+  SELECT q.request_id, t.* FROM resolved q JOIN tr t ON t.exchange = q.exchange AND t.symbol = q.symbol
+  WHERE q.resolved AND t.timestamp >= q.start_ms AND t.timestamp < q.end_ms
+),
+trade_bars AS (
+  SELECT request_id, 'trades' AS source, timestamp - (timestamp % 3600000) AS timestamp,
+         arg_min(price, (timestamp, trade_id)) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, (timestamp, trade_id)) AS close, sum(amount) AS volume
+  FROM window_trades GROUP BY request_id, timestamp - (timestamp % 3600000)
+),
+candle_bars AS (
+  SELECT q.request_id, 'candles' AS source, c.timestamp, c.open, c.high, c.low, c.close, c.volume
+  FROM resolved q JOIN cd c ON c.exchange = q.exchange AND c.symbol = q.symbol
+  WHERE q.resolved AND c.timestamp BETWEEN q.start_ms AND q.end_ms
+    AND q.request_id NOT IN (SELECT request_id FROM window_trades)
+),
+bars AS (SELECT * FROM trade_bars UNION ALL SELECT * FROM candle_bars),
+summary AS (
+  SELECT b.request_id, q.exchange, q.symbol, q.adjusted_pair, min(b.source) AS source,
+         round_even(COALESCE(sum(b.volume) FILTER (WHERE NOT isnan(b.volume)), 0) * 100, 0) / 100 AS usdt_volume,
+         round_even(COALESCE(sum(b.volume * b.close) FILTER (WHERE NOT isnan(b.volume) AND NOT isnan(b.close)), 0)
+                    * 100, 0) / 100 AS fiat_volume,
+         round_even(COALESCE(sum(b.volume * b.close) FILTER (WHERE NOT isnan(b.volume) AND NOT isnan(b.close)), 0)
+                    / nullif(COALESCE(sum(b.volume) FILTER (WHERE NOT isnan(b.volume)), 0), 0) * 10000, 0)
+                    / 10000 AS vwap,
+         count(*) AS trades, q.start_time AS start, q.end_time AS "end"
+  FROM bars b JOIN resolved q USING (request_id)
+  GROUP BY b.request_id, q.exchange, q.symbol, q.adjusted_pair, q.start_time, q.end_time
+)"""
+
+RESOLVE_PAIRS_SQL = "WITH " + _RESOLVED_CTE + r"""
+SELECT request_id, exchange, symbol, adjusted_pair, resolved FROM resolved"""
+
+TRADE_WINDOW_SCAN_SQL = "WITH " + _RESOLVED_CTE + r"""
+SELECT request_id, trade_id, timestamp, price, amount, side FROM window_trades"""
+
+TRADES_OR_CANDLES_SQL = "WITH " + _RESOLVED_CTE + r"""
+SELECT request_id, source, timestamp, open, high, low, close, volume FROM bars"""
+
+MARKET_SUMMARY_SQL = "WITH " + _RESOLVED_CTE + r"""
+SELECT request_id, exchange, symbol, adjusted_pair, usdt_volume, fiat_volume, vwap, trades, start, "end"
+FROM summary"""
+
+FIAT_MARKET_BATCH_REPORT_SQL = "WITH " + _RESOLVED_CTE + r"""
+SELECT request_id, exchange, symbol, adjusted_pair, source, usdt_volume, fiat_volume, vwap, trades, start, "end"
+FROM summary"""
+
+HOURLY_CANDLES_SQL = r"""
+WITH tr AS (SELECT DISTINCT ON (exchange, symbol, trade_id) * FROM trades)
+SELECT exchange, symbol, timestamp - (timestamp % 3600000) AS timestamp,
+       arg_min(price, (timestamp, trade_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (timestamp, trade_id)) AS close, sum(amount) AS volume, count(*) AS trades
+FROM tr GROUP BY exchange, symbol, timestamp - (timestamp % 3600000)"""
+
+RECENT_TRADES_SQL = r"""
+WITH tr AS (SELECT DISTINCT ON (exchange, symbol, trade_id) * FROM trades),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY exchange, symbol ORDER BY timestamp DESC, trade_id DESC) AS position
+  FROM tr
+)
+SELECT exchange, symbol, CAST(position AS INTEGER) AS position, trade_id, timestamp, price, amount
+FROM ranked WHERE position <= 5"""
+
+DAILY_MARKET_VWAP_SQL = r"""
+WITH tr AS (SELECT DISTINCT ON (exchange, symbol, trade_id) * FROM trades)
+SELECT exchange, symbol, CAST(epoch_ms(timestamp) AS DATE) AS day, sum(amount) AS volume,
+       sum(price * amount) AS quote_volume, sum(price * amount) / nullif(sum(amount), 0) AS vwap,
+       count(*) AS trades, arg_min(price, (timestamp, trade_id)) AS first_price,
+       arg_max(price, (timestamp, trade_id)) AS last_price
+FROM tr GROUP BY 1, 2, 3"""
+
+CROSS_EXCHANGE_RATE_GAPS_SQL = r"""
+WITH tr AS (SELECT DISTINCT ON (exchange, symbol, trade_id) * FROM trades WHERE """ + _PAIR_CLASS + r"""),
+bars AS (
+  SELECT exchange, symbol, timestamp - (timestamp % 3600000) AS timestamp,
+         arg_max(price, (timestamp, trade_id)) AS close
+  FROM tr GROUP BY exchange, symbol, timestamp - (timestamp % 3600000)
+),
+rates AS (
+  SELECT exchange, timestamp,
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN string_split(symbol, '/')[2]
+              ELSE string_split(symbol, '/')[1] END AS fiat,
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN string_split(symbol, '/')[1]
+              ELSE string_split(symbol, '/')[2] END AS stablecoin,
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN close ELSE 1.0 / close END AS rate
+  FROM bars
+)
+SELECT fiat, stablecoin, timestamp, count(DISTINCT exchange) AS exchanges, min(rate) AS low, max(rate) AS high,
+       (max(rate) - min(rate)) / min(rate) AS gap
+FROM rates GROUP BY fiat, stablecoin, timestamp HAVING count(DISTINCT exchange) >= 2"""
+
+CANDLE_VOLUME_ANOMALIES_SQL = r"""
+WITH cd AS (SELECT DISTINCT ON (exchange, symbol, timestamp) * FROM candles),
+stats AS (
+  SELECT exchange, symbol, timestamp, volume, avg(volume) OVER w AS mean, stddev_samp(volume) OVER w AS stddev,
+         count(volume) OVER w AS n
+  FROM cd WHERE volume IS NOT NULL
+  WINDOW w AS (PARTITION BY exchange, symbol ORDER BY timestamp RANGE BETWEEN 604800000 PRECEDING AND 1 PRECEDING)
+),
+scored AS (
+  SELECT *, CASE WHEN n >= 24 AND stddev <> 0 THEN (volume - mean) / stddev END AS z FROM stats
+)
+SELECT exchange, symbol, timestamp, volume, mean, stddev, z, n FROM scored WHERE z > 3"""
+
+CANDLE_COVERAGE_REPORT_SQL = r"""
+WITH cd AS (SELECT DISTINCT ON (exchange, symbol, timestamp) * FROM candles),
+rows AS (SELECT exchange, symbol, count(*) AS n FROM candles GROUP BY 1, 2),
+bars AS (
+  SELECT exchange, symbol, min(timestamp) AS first_ts, max(timestamp) AS last_ts, count(*) AS bars,
+         count(*) FILTER (WHERE volume IS NULL OR isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)) AS unusable
+  FROM cd GROUP BY 1, 2
+)
+SELECT b.exchange, b.symbol, b.first_ts, b.last_ts, b.bars,
+       CAST(floor((b.last_ts - b.first_ts) / 3600000) + 1 - b.bars AS BIGINT) AS missing_hours,
+       r.n - b.bars AS repeated, b.unusable
+FROM bars b JOIN rows r USING (exchange, symbol)"""
+
+STABLECOIN_SHARE_BY_FIAT_SQL = r"""
+WITH tr AS (SELECT DISTINCT ON (exchange, symbol, trade_id) * FROM trades WHERE """ + _PAIR_CLASS + r"""),
+v AS (
+  SELECT exchange, CAST(epoch_ms(timestamp) AS DATE) AS day,
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN string_split(symbol, '/')[2]
+              ELSE string_split(symbol, '/')[1] END AS fiat,
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN string_split(symbol, '/')[1]
+              ELSE string_split(symbol, '/')[2] END AS stablecoin,
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN amount ELSE price * amount END AS sv
+  FROM tr
+),
+per AS (SELECT exchange, fiat, stablecoin, day, sum(sv) AS volume FROM v GROUP BY 1, 2, 3, 4)
+SELECT exchange, fiat, stablecoin, day, volume,
+       volume / nullif(sum(volume) OVER (PARTITION BY exchange, fiat, day), 0) AS share
+FROM per"""
+
+REQUEST_TAGS_SQL = r"""
+SELECT request_id,
+       replace(trim(COALESCE(tag, exchange || '_' || base || '_' || quote || '_' || strftime(start_time, '%Y-%m-%d_%H:%M')),
+                    ' ' || chr(9) || chr(13) || chr(10)), ' ', '_') AS tag
+FROM market_requests"""
+
+TRADE_TIME_FIELDS_SQL = r"""
+SELECT trade_id, timestamp, epoch_ms(timestamp) AS ts, strftime(epoch_ms(timestamp), '%Y-%m-%d %H:%M:%S') AS ts_text,
+       timestamp - (timestamp % 3600000) AS hour_ms, epoch_ms(epoch_ms(timestamp)) AS back_ms
+FROM trades"""

@@ -84,3 +84,54 @@ def load_new_wallets(spark: SparkSession, labels: DataFrame, transactions: DataF
     batch.observe(metrics, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(registry_path)
     candidates = active.count()
     return RegistryLoad(batch, candidates, int(metrics.get["rows"]))
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
+# default parameters (prefixes 'binance ' and 'binance-', period 2022-01-01 to 2024-12-31 00:00).
+
+EXCHANGE_LABEL_FILTER_SQL = r"""
+SELECT address, address_name, label, label_type, label_subtype FROM address_labels
+WHERE starts_with(lower(address_name), 'binance ') OR starts_with(lower(address_name), 'binance-')"""
+
+_ACTIVE_CTE = r"""
+lab AS (
+  SELECT lower(address) AS address, lower(address_name) AS name FROM address_labels
+  WHERE starts_with(lower(address_name), 'binance ') OR starts_with(lower(address_name), 'binance-')
+),
+rx AS (
+  SELECT DISTINCT lower(to_address) AS address FROM chain_transactions
+  WHERE to_address IS NOT NULL
+    AND (block_timestamp AT TIME ZONE 'UTC') BETWEEN TIMESTAMP '2022-01-01 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'
+),
+active AS (
+  SELECT address, min(name) AS entity, 'CEX' AS label FROM lab WHERE address IN (SELECT address FROM rx)
+  GROUP BY address
+)"""
+
+ACTIVE_WALLETS_SQL = "WITH " + _ACTIVE_CTE + "\nSELECT address, entity, label FROM active"
+
+NEW_WALLETS_SQL = "WITH " + _ACTIVE_CTE + r"""
+SELECT address, entity, label FROM active
+WHERE address NOT IN (SELECT lower(address) FROM wallet_registry WHERE address IS NOT NULL)"""
+
+WALLET_NUMBERING_SQL = "WITH " + _ACTIVE_CTE + r"""
+SELECT row_number() OVER (ORDER BY address) AS rownum, address, entity, label FROM active"""
+
+WALLET_PAGES_SQL = "WITH " + _ACTIVE_CTE + r""",
+numbered AS (SELECT row_number() OVER (ORDER BY address) AS rownum, address, entity, label FROM active)
+SELECT CAST(floor((rownum - 1) / 100000) AS BIGINT) AS page, rownum, address, entity, label FROM numbered
+WHERE rownum <= 7000000"""
+
+REGISTRY_CANONICAL_SQL = r"""
+SELECT lower(address) AS address, min(lower(entity)) AS entity, min(label) AS label, count(*) AS copies
+FROM wallet_registry WHERE address IS NOT NULL GROUP BY 1"""
+
+WALLET_ACTIVITY_SPAN_SQL = r"""
+WITH keys AS (SELECT DISTINCT lower(address) AS address FROM wallet_registry WHERE address IS NOT NULL),
+rx AS (
+  SELECT lower(to_address) AS address, min(block_timestamp AT TIME ZONE 'UTC') AS first_received,
+         max(block_timestamp AT TIME ZONE 'UTC') AS last_received, count(*) AS received
+  FROM chain_transactions WHERE to_address IS NOT NULL GROUP BY 1
+)
+SELECT k.address, r.first_received, r.last_received, COALESCE(r.received, 0) AS received
+FROM keys k LEFT JOIN rx r USING (address)"""
