@@ -68,6 +68,11 @@ def clean_tag(c) -> Column:
     return F.replace(F.btrim(_col(c), F.lit(TAG_STRIP)), F.lit(" "), F.lit("_"))
 
 
+def clean_tag_text(tag: str) -> str:
+    """``clean_tag`` for a tag given as a parameter rather than a column."""
+    return tag.strip(TAG_STRIP).replace(" ", "_")
+
+
 def default_tag(exchange, base, quote, start) -> Column:
     """``{exchange}_{base}_{quote}_{yyyy-MM-dd_HH:mm of start}`` with every part as typed."""
     return F.concat_ws("_", _col(exchange), _col(base), _col(quote),

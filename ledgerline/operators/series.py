@@ -139,15 +139,17 @@ class YieldCurve:
 
 def yield_curve(obs: DataFrame, series: Sequence[str] = DEFAULT_SERIES,
                 spreads: Iterable[tuple[str, str]] = DEFAULT_SPREADS, start=None, end=None,
-                seed: DataFrame | None = None) -> YieldCurve:
+                seed: DataFrame | None = None, detect_missing: bool = True) -> YieldCurve:
     """Wide daily table of the chosen series, cleaned and filled per series, with spreads.
 
     Filling happens per series before the alignment, and sees only rows in [start, end]. ``seed``
     optionally supplies ``(series_id, value)`` carried into the window from an earlier load.
+    With ``detect_missing`` off, every requested series gets a column (all NULL when it has no
+    rows) and no job runs to find the absent ones.
     """
     clean, quarantine = split_observations(obs.where(F.col("series_id").isin(list(series))))
     rows = select_series(clean, series, start, end)
-    present = present_series(rows, series)
+    present = present_series(rows, series) if detect_missing else list(dict.fromkeys(series))
     missing = [s for s in dict.fromkeys(series) if s not in present]
     filled = forward_fill(collapse_daily(rows))
     if seed is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline import schemas
-from ledgerline.functions import clean_tag, utc_datetime
+from ledgerline.functions import clean_tag_text, utc_datetime
 from ledgerline.operators import flows as FL
 from ledgerline.operators import graph as G
 from ledgerline.session import run_dir, use_utc
@@ -23,7 +23,7 @@ DAY = timedelta(days=1)
 
 def tag_value(spark: SparkSession, tag: str) -> str:
     """The tag trimmed of whitespace at both ends, each remaining space replaced by '_'."""
-    return spark.range(1).select(clean_tag(F.lit(tag))).first()[0]
+    return clean_tag_text(tag)
 
 
 def token_time_range(spark: SparkSession, root: str, token: str = FL.DEFAULT_TOKEN):
@@ -103,10 +103,11 @@ def stablecoin_flows(spark: SparkSession, root: str, start=None, end=None, tag:
     order); ``single_file`` funnels them into one file for small periods.
     """
     use_utc(spark)
-    flows = _flow_frame(spark, root, tag, token, start, end)
-    base = None
-    if export_dir is None or table is None:
-        base = run_dir(spark, "stablecoin-flows")
+    base = run_dir(spark, "stablecoin-flows")
+    # The labelled rows are computed once and staged in the run's shared folder; the export, the
+    # table append and the returned frame all read the staged table.
+    _flow_frame(spark, root, tag, token, start, end).write.parquet(f"{base}/staged")
+    flows = spark.read.schema(schemas.FLOW_TABLE).parquet(f"{base}/staged")
     label = tag_value(spark, tag)
     write_csv(flows, f"{export_dir or base + '/export'}/{label}", order_by=["date", "tx_hash"],
               single_file=single_file)

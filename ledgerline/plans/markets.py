@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions import clean_tag, default_tag, ts_lit, wall_clock_to_ms
+from ledgerline.functions import clean_tag, clean_tag_text, default_tag, ts_lit, wall_clock_to_ms
 from ledgerline.operators import markets as M
 from ledgerline.session import run_dir, use_utc
 from ledgerline.sinks.tables import write_csv
@@ -91,8 +91,15 @@ def fiat_market_batch_report(spark: SparkSession, root: str, market_table: str |
     partitioned by exchange.
     """
     use_utc(spark)
-    resolved, bars, summary = _summary(spark, root)
-    base = None if market_table and side_table else run_dir(spark, "fiat-market-batch")
+    base = run_dir(spark, "fiat-market-batch")
+    resolved = _resolved(spark, root)
+    # Bars are built once and staged in the run's shared folder; the summary, the side table and
+    # the market-table append all read the staged bars.
+    M.trades_or_candles(resolved, tables.trades(spark, root), tables.candles(spark, root)) \
+        .write.parquet(f"{base}/bars")
+    bars = spark.read.parquet(f"{base}/bars")
+    M.market_summary(resolved, bars).write.parquet(f"{base}/summary")
+    summary = spark.read.parquet(f"{base}/summary")
     reason = (F.when(~F.col("resolved"), F.lit("unresolved"))
               .when(F.col("end_time") < F.col("start_time"), F.lit("end_before_start"))
               .otherwise(F.lit("no_bars")))
@@ -174,7 +181,7 @@ def candle_export(spark: SparkSession, root: str, exchange: str | None = None, s
     if end is not None:
         c = c.where(F.col("timestamp") <= wall_clock_to_ms(ts_lit(end)))
     out = c.select(F.timestamp_millis("timestamp").alias("date"), *M.BAR_COLUMNS)
-    label = spark.range(1).select(clean_tag(F.lit(tag or f"{exchange}_{symbol.replace('/', '_')}"))).first()[0]
+    label = clean_tag_text(tag or f"{exchange}_{symbol.replace('/', '_')}")
     write_csv(out, f"{export_dir or run_dir(spark, 'candle-export')}/{label}", order_by=["date"], single_file=True)
     return out
 

@@ -11,7 +11,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline import schemas
 from ledgerline.operators import series as S
 from ledgerline.session import run_dir, use_utc
 from ledgerline.sinks.tables import audit_row, table_exists, write_audit_row, write_table
@@ -171,7 +170,9 @@ def incremental_yield_load(spark: SparkSession, root: str, target: str | None =
             write_audit_row(audit, audit_row(spark, project_id=None, dataset_id=None, table_name=target,
                                              start_date=start, end_date=end, row_count=0, status="skipped"))
             return spark.createDataFrame([], _curve_struct(columns))
-        curve = S.yield_curve(tables.observations(spark, root), series, spreads, start, end)
+        # Every configured column is kept (NULL when its series has no rows in the window).
+        curve = S.yield_curve(tables.observations(spark, root), series, spreads, start, end,
+                              detect_missing=False)
         rows = pad_columns(curve.frame, columns)
         metrics = Observation("yield_load")
         counted = rows.observe(metrics, F.count(F.lit(1)).alias("rows"))
@@ -195,8 +196,6 @@ def _curve_struct(columns: Sequence[str]):
                       + [StructField(c, DoubleType(), True) for c in columns[1:]])
 
 
-__all__ = ["schemas"]
-
 
 # Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
 # default parameters. Tests run both and compare.

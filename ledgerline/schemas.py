@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampType,
 )
 
@@ -57,5 +57,5 @@ OBSERVATIONS = _struct(
 
 __all__ = [
     "AUDIT_LOG", "FLOW_TABLE", "MARKET_TABLE", "WALLET_REGISTRY", "TRANSFERS", "TRADES",
-    "CHAIN_TRANSACTIONS", "OBSERVATIONS", "BooleanType", "DateType",
+    "CHAIN_TRANSACTIONS", "OBSERVATIONS",
 ]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline import schemas
-from ledgerline.functions import utc_text
 
 WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
@@ -73,4 +72,4 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
     writer.csv(path)
 
 
-__all__ = ["write_table", "table_exists", "audit_row", "write_audit_row", "write_csv", "utc_text"]
+__all__ = ["write_table", "table_exists", "audit_row", "write_audit_row", "write_csv"]

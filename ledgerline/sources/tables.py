@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline import schemas
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,5 +62,5 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 __all__ = [
     "read_table", "observations", "transfers", "address_labels", "chain_transactions",
-    "wallet_registry", "markets", "trades", "candles", "market_requests", "read_or_empty", "schemas",
+    "wallet_registry", "markets", "trades", "candles", "market_requests", "read_or_empty",
 ]

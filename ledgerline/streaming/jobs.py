@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerline import schemas
-from ledgerline.functions import HOUR_MS, sum_usable
+from ledgerline.functions import sum_usable
 from ledgerline.operators import flows as FL
 from ledgerline.operators import markets as M
 from ledgerline.operators import wallets as W
@@ -199,5 +199,3 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     if query.exception() is not None:
         raise query.exception()
 
-
-__all__ = ["HOUR_MS"]
