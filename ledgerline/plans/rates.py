@@ -175,8 +175,9 @@ def incremental_yield_load(spark: SparkSession, root: str, target: str | None =
                               detect_missing=False)
         rows = pad_columns(curve.frame, columns)
         metrics = Observation("yield_load")
-        counted = rows.observe(metrics, F.count(F.lit(1)).alias("rows"))
-        write_table(counted.orderBy("date"), target, mode="append")
+        # The count sits above the sort, so the sort's sampling pass is not counted.
+        counted = rows.orderBy("date").observe(metrics, F.count(F.lit(1)).alias("rows"))
+        write_table(counted, target, mode="append")
         written = int(metrics.get["rows"])
         write_audit_row(audit, audit_row(spark, project_id=None, dataset_id=None, table_name=target,
                                          start_date=start, end_date=end, row_count=written,
