@@ -53,16 +53,15 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
               partition_by: list[str] | None = None, single_file: bool = False) -> None:
     """CSV with a header; timestamps written as 'yyyy-MM-dd HH:mm:ss' in UTC.
 
-    With ``single_file`` the sorted rows go to one file (the export is one file per range);
-    with ``partition_by`` each value gets its own folder, rows sorted within it.
+    Rows are range-partitioned and sorted on the partition and order columns, so part files read
+    in name order give the rows in order and a large folder is still written by many tasks. With
+    ``single_file`` the sorted rows go to one file; with ``partition_by`` each value gets its own
+    folder.
     """
     out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-        if order_by:
-            out = out.sortWithinPartitions(*partition_by, *order_by)
-    elif order_by:
-        out = out.orderBy(*order_by)
+    keys = [*(partition_by or []), *(order_by or [])]
+    if keys:
+        out = out.orderBy(*keys)
     if single_file:
         out = out.coalesce(1)
     writer = (out.write.mode("overwrite").option("header", True)
