@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from ledgerline.sinks.tables import write_csv
 from ledgerline.sources import tables
 
 DEFAULT_TAG = "usdt_flows"
+_LOG = logging.getLogger(__name__)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -136,6 +138,8 @@ def stablecoin_flows_daily(spark: SparkSession, root: str, start: datetime | Non
               export, order_by=["date", "tx_hash"], partition_by=["slice_date"])
     if table is not None:
         append_flow_table(out.drop("slice_start"), table)
+    per_slice = {str(r["slice_start"]): r["rows"] for r in rows_per_slice(out).collect()}
+    _LOG.info("%d non-empty slices: %s", len(per_slice), per_slice)
     return out
 
 

@@ -5,6 +5,7 @@ Each job takes a session and the folder holding the landed tables, and returns a
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -16,6 +17,7 @@ from ledgerline.session import run_dir, use_utc
 from ledgerline.sinks.tables import audit_row, table_exists, write_audit_row, write_table
 from ledgerline.sources import tables
 
+_LOG = logging.getLogger(__name__)
 HISTORY_START = date(1968, 1, 1)
 
 
@@ -24,6 +26,8 @@ def yield_curve(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAUL
     """Wide daily table of the configured series, filled per series, with spreads, in date order."""
     use_utc(spark)
     curve = S.yield_curve(tables.observations(spark, root), series, spreads, start, end)
+    if curve.missing:
+        _LOG.warning("requested series without rows: %s", ", ".join(curve.missing))
     return curve.frame.orderBy("date")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from ledgerline.operators import wallets as W
 from ledgerline.session import use_utc
 from ledgerline.sources import tables
 
+_LOG = logging.getLogger(__name__)
+
 
 def exchange_label_filter(spark: SparkSession, root: str, prefixes: Sequence[str] = W.DEFAULT_PREFIXES) -> DataFrame:
     use_utc(spark)
@@ -43,7 +46,16 @@ def wallet_numbering(spark: SparkSession, root: str) -> DataFrame:
 def wallet_pages(spark: SparkSession, root: str, page_size: int = W.PAGE_SIZE,
                  cap: int | None = W.ROW_CAP) -> DataFrame:
     use_utc(spark)
-    return W.page_wallets(wallet_numbering(spark, root), page_size, cap)
+    pages = W.page_wallets(wallet_numbering(spark, root), page_size, cap)
+    report_pages(pages)
+    return pages
+
+
+def report_pages(pages: DataFrame) -> dict[int, int]:
+    """Log and return the rows of every page; one row per page is collected."""
+    counts = {r["page"]: r["rows"] for r in W.page_counts(pages).collect()}
+    _LOG.info("%d pages: %s", len(counts), dict(sorted(counts.items())))
+    return counts
 
 
 def registry_canonical(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +95,9 @@ def load_new_wallets(spark: SparkSession, labels: DataFrame, transactions: DataF
     metrics = Observation("registry_inserts")
     batch.observe(metrics, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(registry_path)
     candidates = active.count()
-    return RegistryLoad(batch, candidates, int(metrics.get["rows"]))
+    inserted = int(metrics.get["rows"])
+    _LOG.info("registry load: %d candidate rows, %d inserted", candidates, inserted)
+    return RegistryLoad(batch, candidates, inserted)
 
 
 # Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
