@@ -132,10 +132,13 @@ def stablecoin_flows_daily(spark: SparkSession, root: str, start: datetime | Non
             F.lit(None).cast("timestamp").alias("slice_start"), "*")
     flows = _flow_frame(spark, root, tag, token, start, end)
     sliced = FL.with_slices(flows, "date", start, end, width)
-    out = sliced.select("slice_start", *schemas.FLOW_TABLE.fieldNames())
-    export = export_dir or f"{run_dir(spark, 'stablecoin-flows-daily')}/export"
+    base = run_dir(spark, "stablecoin-flows-daily")
+    # Staged once in the run's shared folder; the exports, the optional append, the slice report
+    # and the returned frame all read the staged table.
+    sliced.select("slice_start", *schemas.FLOW_TABLE.fieldNames()).write.parquet(f"{base}/staged")
+    out = spark.read.parquet(f"{base}/staged")
     write_csv(out.withColumn("slice_date", F.date_format("slice_start", "yyyy-MM-dd")).drop("slice_start"),
-              export, order_by=["date", "tx_hash"], partition_by=["slice_date"])
+              export_dir or f"{base}/export", order_by=["date", "tx_hash"], partition_by=["slice_date"])
     if table is not None:
         append_flow_table(out.drop("slice_start"), table)
     per_slice = {str(r["slice_start"]): r["rows"] for r in rows_per_slice(out).collect()}
