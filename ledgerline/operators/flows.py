@@ -179,6 +179,18 @@ def daily_entity_netflows(transfers: DataFrame, labels: DataFrame, token: str =
                     "transfers"))
 
 
+def cumulative_netflows(daily: DataFrame) -> DataFrame:
+    """Running net position change of each entity: the sum of its daily net flows up to each day.
+
+    One entity has at most one row per calendar day, so the ordered window per entity is bounded
+    by the calendar, not by the number of transfers.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("entity").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("entity", "day", "net", F.sum("net").over(w).alias("position"),
+                        F.sum("transfers").over(w).alias("transfers_to_date"))
+
+
 def exchange_deposits(transfers: DataFrame, labels: DataFrame, entity: str = "binance",
                       token: str = DEFAULT_TOKEN) -> DataFrame:
     """Deduplicated token transfers into the entity's addresses from addresses outside it."""

@@ -163,6 +163,23 @@ def summarize_bars(bars: DataFrame) -> DataFrame:
         "trades")
 
 
+def bar_coverage(resolved: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per resolved request with a valid range: hours its range spans, hours with a bar, and the share.
+
+    Hours are counted on the hour grid from the hour holding start_ms to the hour holding end_ms.
+    """
+    req = with_request_ms(resolved.where("resolved")).where(F.col("end_ms") >= F.col("start_ms"))
+    spans = req.select("request_id", "exchange", "symbol",
+                       ((floor_to("end_ms", HOUR_MS) - floor_to("start_ms", HOUR_MS)) / F.lit(HOUR_MS) + 1)
+                       .cast("bigint").alias("hours"))
+    have = bars.groupBy("request_id").agg(F.count_distinct("timestamp").alias("hours_with_bars"),
+                                          F.first("source").alias("source"))
+    return (spans.join(have, "request_id", "left")
+            .select("request_id", "exchange", "symbol", "source", "hours",
+                    F.coalesce("hours_with_bars", F.lit(0)).cast("bigint").alias("hours_with_bars"),
+                    (F.coalesce("hours_with_bars", F.lit(0)) / F.col("hours")).alias("coverage")))
+
+
 def market_summary(resolved: DataFrame, bars: DataFrame) -> DataFrame:
     """Summaries of the requests with at least one bar, with the request's identity and UTC times."""
     s = summarize_bars(bars)

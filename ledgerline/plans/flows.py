@@ -176,6 +176,13 @@ def daily_entity_netflows(spark: SparkSession, root: str) -> DataFrame:
     return FL.daily_entity_netflows(tables.transfers(spark, root), tables.address_labels(spark, root))
 
 
+def entity_cumulative_netflow(spark: SparkSession, root: str) -> DataFrame:
+    """Running net USDT position change per labelled entity, day by day."""
+    use_utc(spark)
+    daily = FL.daily_entity_netflows(tables.transfers(spark, root), tables.address_labels(spark, root))
+    return FL.cumulative_netflows(daily)
+
+
 def exchange_deposits_daily(spark: SparkSession, root: str, entity: str = "binance") -> DataFrame:
     use_utc(spark)
     return FL.exchange_deposits_daily(tables.transfers(spark, root), tables.address_labels(spark, root), entity)
@@ -446,3 +453,21 @@ FROM dd t
 LEFT JOIN address_labels lf ON lower(t.from_address) = lower(lf.address)
 LEFT JOIN address_labels lt ON lower(t.to_address) = lower(lt.address)
 WHERE t.symbol = 'USDT'"""
+
+ENTITY_CUMULATIVE_NETFLOW_SQL = "WITH " + _TX_CTE + r""",
+ent AS (SELECT lower(address) AS a, min(lower(label)) AS e FROM address_labels WHERE address IS NOT NULL GROUP BY 1),
+d AS (
+  SELECT CAST(block_timestamp AS DATE) AS day, lower(from_address) AS f, lower(to_address) AS t, amount
+  FROM dd WHERE symbol = 'USDT' AND amount IS NOT NULL AND NOT isnan(amount)
+),
+j AS (SELECT d.*, ef.e AS fe, et.e AS te FROM d LEFT JOIN ent ef ON ef.a = d.f LEFT JOIN ent et ON et.a = d.t),
+sides AS (
+  SELECT day, te AS entity, amount AS net FROM j WHERE te IS NOT NULL AND (fe IS NULL OR fe <> te)
+  UNION ALL
+  SELECT day, fe, -amount FROM j WHERE fe IS NOT NULL AND (te IS NULL OR te <> fe)
+),
+daily AS (SELECT entity, day, sum(net) AS net, count(*) AS transfers FROM sides GROUP BY entity, day)
+SELECT entity, day, net,
+       sum(net) OVER (PARTITION BY entity ORDER BY day ROWS UNBOUNDED PRECEDING) AS position,
+       sum(transfers) OVER (PARTITION BY entity ORDER BY day ROWS UNBOUNDED PRECEDING) AS transfers_to_date
+FROM daily"""

@@ -71,6 +71,14 @@ def market_summary(spark: SparkSession, root: str) -> DataFrame:
     return _summary(spark, root)[2].drop("source")
 
 
+def request_bar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per resolved request: hours in its range, hours with a bar, and the covered share."""
+    use_utc(spark)
+    resolved = _resolved(spark, root)
+    bars = M.trades_or_candles(resolved, tables.trades(spark, root), tables.candles(spark, root))
+    return M.bar_coverage(resolved, bars)
+
+
 def request_tags(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned tag of every request; a missing tag becomes exchange_base_quote_start."""
     use_utc(spark)
@@ -391,3 +399,14 @@ TRADE_TIME_FIELDS_SQL = r"""
 SELECT trade_id, timestamp, epoch_ms(timestamp) AS ts, strftime(epoch_ms(timestamp), '%Y-%m-%d %H:%M:%S') AS ts_text,
        timestamp - (timestamp % 3600000) AS hour_ms, epoch_ms(epoch_ms(timestamp)) AS back_ms
 FROM trades"""
+
+REQUEST_BAR_COVERAGE_SQL = "WITH " + _RESOLVED_CTE + r""",
+spans AS (
+  SELECT request_id, exchange, symbol,
+         CAST(((end_ms - end_ms % 3600000) - (start_ms - start_ms % 3600000)) / 3600000 + 1 AS BIGINT) AS hours
+  FROM resolved WHERE resolved AND end_ms >= start_ms
+),
+have AS (SELECT request_id, count(DISTINCT timestamp) AS n, min(source) AS source FROM bars GROUP BY request_id)
+SELECT s.request_id, s.exchange, s.symbol, h.source, s.hours, COALESCE(h.n, 0) AS hours_with_bars,
+       COALESCE(h.n, 0) / s.hours AS coverage
+FROM spans s LEFT JOIN have h USING (request_id)"""

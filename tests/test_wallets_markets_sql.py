@@ -31,6 +31,7 @@ CASES = {
     "stablecoin_share_by_fiat": (markets.stablecoin_share_by_fiat, markets.STABLECOIN_SHARE_BY_FIAT_SQL),
     "request_tags": (markets.request_tags, markets.REQUEST_TAGS_SQL),
     "trade_time_fields": (markets.trade_time_fields, markets.TRADE_TIME_FIELDS_SQL),
+    "request_bar_coverage": (markets.request_bar_coverage, markets.REQUEST_BAR_COVERAGE_SQL),
 }
 
 
