@@ -14,7 +14,7 @@ from ledgerline.functions import clean_tag_text, utc_datetime
 from ledgerline.operators import flows as FL
 from ledgerline.operators import graph as G
 from ledgerline.session import run_dir, use_utc
-from ledgerline.sinks.tables import write_csv
+from ledgerline.sinks.tables import clustered, write_csv
 from ledgerline.sources import tables
 
 DEFAULT_TAG = "usdt_flows"
@@ -90,7 +90,7 @@ def append_flow_table(flows: DataFrame, table: str) -> int:
     """Append flows to the flow table, partitioned by day; returns the rows written."""
     metrics = Observation("flow_append")
     out = flows.to(schemas.FLOW_TABLE).withColumn("day", F.to_date("date"))
-    out = out.observe(metrics, F.count(F.lit(1)).alias("rows"))
+    out = clustered(out, ["day"], ["tx_hash"]).observe(metrics, F.count(F.lit(1)).alias("rows"))
     out.write.mode("append").partitionBy("day").parquet(table)
     return int(metrics.get["rows"])
 
@@ -163,7 +163,7 @@ def flow_table_load(spark: SparkSession, root: str, start=None, end=None, tag: s
     table = table or f"{run_dir(spark, 'flow-table')}/flows"
     label = tag_value(spark, tag)
     flows = _flow_frame(spark, root, tag, token, start, end)
-    (flows.to(schemas.FLOW_TABLE).withColumn("day", F.to_date("date"))
+    (clustered(flows.to(schemas.FLOW_TABLE).withColumn("day", F.to_date("date")), ["day", "label"], ["tx_hash"])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "label").parquet(table))
     stored_schema = StructType(schemas.FLOW_TABLE.fields + [StructField("day", DateType(), True)])

@@ -11,7 +11,7 @@ from ledgerline import schemas
 from ledgerline.functions import clean_tag, clean_tag_text, default_tag, ts_lit, wall_clock_to_ms
 from ledgerline.operators import markets as M
 from ledgerline.session import run_dir, use_utc
-from ledgerline.sinks.tables import write_csv
+from ledgerline.sinks.tables import clustered, write_csv
 from ledgerline.sources import tables
 
 
@@ -115,7 +115,8 @@ def fiat_market_batch_report(spark: SparkSession, root: str, market_table: str |
             .select("request_id", "exchange", "base", "quote", "start_time", "end_time", reason.alias("reason")))
     side.write.mode("append").parquet(side_table or f"{base}/unreported_requests")
     tags = tag_requests(tables.market_requests(spark, root)).withColumnRenamed("tag", "label")
-    (M.tagged_bars(bars, summary, tags).drop("request_id").to(schemas.MARKET_TABLE)
+    market_rows = M.tagged_bars(bars, summary, tags).drop("request_id").to(schemas.MARKET_TABLE)
+    (clustered(market_rows, ["exchange"], ["symbol", "date"])
      .write.mode("append").partitionBy("exchange").parquet(market_table or f"{base}/market_table"))
     return summary
 
@@ -158,7 +159,8 @@ def fiat_market_report(spark: SparkSession, root: str, exchange: str | None = No
         label = tags.first()["label"]
         write_csv(out.select("date", *M.BAR_COLUMNS), f"{export_dir or base_dir + '/export'}/{label}",
                   order_by=["date"], single_file=True)
-    out.write.mode("append").partitionBy("exchange").parquet(market_table or f"{base_dir}/market_table")
+    (clustered(out, ["exchange"], ["symbol", "date"])
+     .write.mode("append").partitionBy("exchange").parquet(market_table or f"{base_dir}/market_table"))
     return out
 
 

@@ -23,6 +23,16 @@ def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: li
     writer.parquet(path)
 
 
+def clustered(df: DataFrame, partition_cols: list[str], spread_cols: list[str]) -> DataFrame:
+    """Range-partition rows on the table's partition columns, then on columns that split a large
+    partition value, before a partitioned write.
+
+    Each task then writes files for a few partition values only (instead of one file per task and
+    value), and one large value, such as a busy day or exchange, is still spread over many tasks.
+    """
+    return df.repartitionByRange(*partition_cols, *spread_cols)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

@@ -23,7 +23,7 @@ from ledgerline.operators import flows as FL
 from ledgerline.operators import markets as M
 from ledgerline.operators import wallets as W
 from ledgerline.session import use_utc
-from ledgerline.sinks.tables import table_exists
+from ledgerline.sinks.tables import clustered, table_exists
 
 def transfer_day():
     return F.to_date("block_timestamp")
@@ -74,14 +74,14 @@ def transfer_dedup_stream(spark: SparkSession, source_dir: str, landed: str, che
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = land_new(batch.withColumn("day", transfer_day()), landed, FL.TRANSFER_KEY)
-        fresh.write.mode("append").partitionBy("day").parquet(landed)
+        clustered(fresh, ["day"], ["tx_hash"]).write.mode("append").partitionBy("day").parquet(landed)
 
     stream = landing_stream(spark, source_dir, schemas.TRANSFERS)
     return _start(stream, checkpoint, handle, available_now, "transfer_dedup")
 
 
 def _replace_days(frame: DataFrame, table: str) -> None:
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+    clustered(frame, ["day"], []).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
 
 
 def hourly_token_totals_stream(spark: SparkSession, source_dir: str, landed: str, totals: str,
@@ -95,7 +95,7 @@ def hourly_token_totals_stream(spark: SparkSession, source_dir: str, landed: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = land_new(batch.withColumn("day", transfer_day()), landed, FL.TRANSFER_KEY)
-        fresh.write.mode("append").partitionBy("day").parquet(landed)
+        clustered(fresh, ["day"], ["tx_hash"]).write.mode("append").partitionBy("day").parquet(landed)
         days = _days(batch.withColumn("day", transfer_day()))
         if not days:
             return
@@ -117,7 +117,7 @@ def trade_candles_stream(spark: SparkSession, source_dir: str, landed: str, bars
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = land_new(batch.withColumn("day", trade_day()), landed, M.TRADE_KEY)
-        fresh.write.mode("append").partitionBy("day").parquet(landed)
+        clustered(fresh, ["day"], ["exchange", "symbol", "trade_id"]).write.mode("append").partitionBy("day").parquet(landed)
         days = _days(batch.withColumn("day", trade_day()))
         if not days:
             return
@@ -144,7 +144,7 @@ def labelled_flows_stream(spark: SparkSession, source_dir: str, labels: DataFram
         labelled = FL.attach_entities(fresh, labels).select(
             "block_timestamp", "tx_hash", "event_index", "from_address", "from_entity", "to_address",
             "to_entity", "amount", "day")
-        labelled.write.mode("append").partitionBy("day").parquet(flow_table)
+        clustered(labelled, ["day"], ["tx_hash"]).write.mode("append").partitionBy("day").parquet(flow_table)
 
     stream = landing_stream(spark, source_dir, schemas.TRANSFERS)
     return _start(stream, checkpoint, handle, available_now, "labelled_flows")
