@@ -199,6 +199,30 @@ def tagged_bars(bars: DataFrame, summary: DataFrame, tags: DataFrame) -> DataFra
                     "adjusted_pair", "label", "usdt_volume", "fiat_volume", "request_id"))
 
 
+def normalize_candle_time(candles: DataFrame, for_table: bool = False) -> DataFrame:
+    """Give candles a ``date`` instant from whichever time column they carry.
+
+    ``date`` is used when present, else ``timestamp``, else ``datetime``. Numeric values are epoch
+    milliseconds; text is parsed leniently, and text that is not a time becomes NULL. For a table
+    load, the other time columns are dropped.
+    """
+    kinds = dict(candles.dtypes)
+    source = next((c for c in ("date", "timestamp", "datetime") if c in kinds), None)
+    if source is None:
+        return candles.withColumn("date", F.lit(None).cast("timestamp"))
+    kind = kinds[source]
+    if kind in ("bigint", "int", "double", "float", "smallint") or kind.startswith("decimal"):
+        date = ms_to_timestamp(F.col(source).cast("bigint"))
+    elif kind == "string":
+        date = F.try_to_timestamp(F.col(source))
+    else:
+        date = F.col(source).cast("timestamp")
+    out = candles.withColumn("date", date)
+    if for_table:
+        out = out.drop(*[c for c in ("timestamp", "datetime", "Date_UTC_Time") if c in out.columns])
+    return out
+
+
 def recent_trades(trades: DataFrame, k: int = 5) -> DataFrame:
     """The k latest trades of every market by (timestamp, trade_id) descending."""
     t = dedup_trades(trades)

@@ -79,6 +79,12 @@ def page_wallets(numbered: DataFrame, page_size: int = PAGE_SIZE, cap: int | Non
                        "rownum", "address", "entity", "label")
 
 
+def wallet_page(numbered: DataFrame, page: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One page of the numbered wallets: rows with page * size < rownum <= (page + 1) * size."""
+    lo = page * page_size
+    return numbered.where((F.col("rownum") > F.lit(lo)) & (F.col("rownum") <= F.lit(lo + page_size)))
+
+
 def page_counts(pages: DataFrame) -> DataFrame:
     """Rows per page; the number of rows of this frame is the number of pages."""
     return pages.groupBy("page").agg(F.count(F.lit(1)).alias("rows"))
