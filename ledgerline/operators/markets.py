@@ -98,12 +98,23 @@ def dedup_candles(candles: DataFrame) -> DataFrame:
     return dedup(candles, CANDLE_KEY)
 
 
+def _requested(facts: DataFrame, req_days: DataFrame) -> DataFrame:
+    """Fact rows of the (exchange, symbol, day) keys some request touches, before deduplication.
+
+    A semi join against the distinct request keys, so only the requested market-days are shuffled
+    for deduplication; copies of a row share its key, so none is lost.
+    """
+    keys = req_days.select("exchange", "symbol", "_day").distinct()
+    return (facts.withColumn("_day", F.floor(F.col("timestamp") / F.lit(DAY_MS)))
+            .join(keys, ["exchange", "symbol", "_day"], "left_semi"))
+
+
 def trade_window(resolved: DataFrame, trades: DataFrame) -> DataFrame:
     """Trades of each resolved request's market with start_ms <= timestamp < end_ms, each once."""
     req = with_request_ms(resolved.where("resolved")).where(F.col("end_ms") > F.col("start_ms"))
     req = _request_days(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"),
                         F.col("end_ms") - 1)
-    t = dedup_trades(trades).withColumn("_day", F.floor(F.col("timestamp") / F.lit(DAY_MS)))
+    t = dedup(_requested(trades, req), TRADE_KEY)
     j = t.join(req, ["exchange", "symbol", "_day"]).where(
         (F.col("timestamp") >= F.col("start_ms")) & (F.col("timestamp") < F.col("end_ms")))
     return j.select("request_id", "exchange", "symbol", "trade_id", "timestamp", "price", "amount", "side")
@@ -136,7 +147,7 @@ def trades_or_candles(resolved: DataFrame, trades: DataFrame, candles: DataFrame
     req = (with_request_ms(resolved.where("resolved")).where(F.col("end_ms") >= F.col("start_ms"))
            .join(with_trades, "request_id", "left_anti"))
     req = _request_days(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"), F.col("end_ms"))
-    c = dedup_candles(candles).withColumn("_day", F.floor(F.col("timestamp") / F.lit(DAY_MS)))
+    c = dedup(_requested(candles, req), CANDLE_KEY)
     candle_bars = (c.join(req, ["exchange", "symbol", "_day"])
                    .where((F.col("timestamp") >= F.col("start_ms")) & (F.col("timestamp") <= F.col("end_ms")))
                    .select("request_id", F.lit("candles").alias("source"), "timestamp", *BAR_COLUMNS))

@@ -150,13 +150,19 @@ def fiat_market_report(spark: SparkSession, root: str, exchange: str | None = No
                                 "request_id long, exchange string, base string, quote string, "
                                 "start_time timestamp_ntz, end_time timestamp_ntz, tag string")
     resolved = M.resolve_requests(req, markets)
-    bars = M.trades_or_candles(resolved, tables.trades(spark, root), tables.candles(spark, root))
+    base_dir = run_dir(spark, "fiat-market-report")
+    # The request's bars are built once and staged; the summary, the export, the table append and
+    # the returned rows all read the staged bars.
+    M.trades_or_candles(resolved, tables.trades(spark, root), tables.candles(spark, root)) \
+        .write.parquet(f"{base_dir}/bars")
+    bars = spark.read.parquet(f"{base_dir}/bars")
     summary = M.market_summary(resolved, bars)
     tags = tag_requests(req).withColumnRenamed("tag", "label")
-    out = M.tagged_bars(bars, summary, tags).drop("request_id").to(schemas.MARKET_TABLE)
-    base_dir = None if (export_dir and market_table) else run_dir(spark, "fiat-market-report")
+    M.tagged_bars(bars, summary, tags).drop("request_id").to(schemas.MARKET_TABLE) \
+        .write.parquet(f"{base_dir}/report")
+    out = spark.read.schema(schemas.MARKET_TABLE).parquet(f"{base_dir}/report")
     if export:
-        label = tags.first()["label"]
+        label = clean_tag_text(tag) if tag is not None else tags.first()["label"]
         write_csv(out.select("date", *M.BAR_COLUMNS), f"{export_dir or base_dir + '/export'}/{label}",
                   order_by=["date"], single_file=True)
     (clustered(out, ["exchange"], ["symbol", "date"])
