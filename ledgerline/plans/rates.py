@@ -148,16 +148,33 @@ def load_window(latest, today: date, default_start: date = HISTORY_START):
     return start, today, ("skipped" if start > today else "pending")
 
 
+def stored_seed(spark: SparkSession, path: str, series: Sequence[str]) -> DataFrame:
+    """The last stored non-NULL value of each series column of a yields table: ``(series_id, value)``.
+
+    One aggregated row is built (one ``max_by`` per series), then turned into one row per series.
+    """
+    stored = spark.read.parquet(path)
+    present = [s for s in series if s in stored.columns]
+    if not present:
+        return spark.createDataFrame([], "series_id string, value double")
+    last = stored.agg(*[F.max_by(S.quoted(s), F.when(S.quoted(s).isNotNull(), F.col("date"))).alias(s)
+                        for s in present])
+    pairs = F.explode(F.array(*[F.struct(F.lit(s).alias("series_id"), S.quoted(s).cast("double").alias("value"))
+                                for s in present]))
+    return last.select(pairs.alias("p")).select("p.series_id", "p.value").where(F.col("value").isNotNull())
+
+
 def incremental_yield_load(spark: SparkSession, root: str, target: str | None = None,
                            audit: str | None = None, today: date | None = None,
                            series: Sequence[str] = S.DEFAULT_SERIES, spreads=S.DEFAULT_SPREADS,
-                           table_name: str = "daily_treasury_yields") -> DataFrame:
+                           table_name: str = "daily_treasury_yields", seed: bool = False) -> DataFrame:
     """Append the yield-curve rows for dates not yet stored, and record one audit row.
 
     The window runs from the day after the stored high-water mark (or 1968-01-01) to ``today``;
-    filling sees only that window. Dates at or before the mark are never loaded again, so a rerun
-    after success appends nothing and a rerun after a stop before the append loads the same window.
-    Returns exactly the appended rows.
+    filling sees only that window, unless ``seed`` carries each series' last stored value into it.
+    Dates at or before the mark are never loaded again, so a rerun after success appends nothing
+    and a rerun after a stop before the append loads the same window. Returns exactly the appended
+    rows.
     """
     use_utc(spark)
     if target is None or audit is None:
@@ -175,8 +192,9 @@ def incremental_yield_load(spark: SparkSession, root: str, target: str | None =
                                              start_date=start, end_date=end, row_count=0, status="skipped"))
             return spark.createDataFrame([], _curve_struct(columns))
         # Every configured column is kept (NULL when its series has no rows in the window).
+        carried = stored_seed(spark, target, series) if (seed and latest is not None) else None
         curve = S.yield_curve(tables.observations(spark, root), series, spreads, start, end,
-                              detect_missing=False)
+                              seed=carried, detect_missing=False)
         rows = pad_columns(curve.frame, columns)
         metrics = Observation("yield_load")
         # The count sits above the sort, so the sort's sampling pass is not counted.

@@ -122,3 +122,30 @@ def test_trade_times_round_trip(spark, odd):
 def test_trades_or_candles_uses_one_source_per_request(spark, sf001):
     bars = markets.trades_or_candles(spark, sf001)
     assert bars.groupBy("request_id").agg(F.count_distinct("source").alias("n")).where("n > 1").count() == 0
+
+
+def test_seeded_loads_equal_one_full_load(spark, sf001):
+    base = tempfile.mkdtemp()
+    full = rates.incremental_yield_load(spark, sf001, f"{base}/full", f"{base}/a1", today=dt.date(2025, 4, 8))
+    split = f"{base}/split"
+    rates.incremental_yield_load(spark, sf001, split, f"{base}/a2", today=dt.date(2024, 11, 30))
+    rates.incremental_yield_load(spark, sf001, split, f"{base}/a2", today=dt.date(2025, 4, 8), seed=True)
+    assert_same(rows_of_spark(spark.read.parquet(split)), rows_of_spark(full))
+
+
+def test_unseeded_batch_leaves_leading_gaps(spark):
+    obs = spark.createDataFrame([("A", "2024-01-01", "4.0", "x"), ("A", "2024-01-02", ".", "x"),
+                                 ("A", "2024-01-03", "4.1", "x")],
+                                "series_id string, date string, value string, realtime_start string")
+    batch = S.yield_curve(obs, ["A"], [], start=dt.date(2024, 1, 2)).frame.orderBy("date").collect()
+    assert [r["A"] for r in batch] == [None, 4.1]
+    seed = spark.createDataFrame([("A", 4.0)], "series_id string, value double")
+    seeded = S.yield_curve(obs, ["A"], [], start=dt.date(2024, 1, 2), seed=seed).frame.orderBy("date").collect()
+    assert [r["A"] for r in seeded] == [4.0, 4.1]
+
+
+def test_time_sorted_outputs_are_in_order(spark, sf001):
+    dates = [r["date"] for r in rates.yield_curve(spark, sf001).collect()]
+    assert dates == sorted(dates)
+    times = [r["date"] for r in flows.transfer_window_scan(spark, sf001).collect()]
+    assert times == sorted(times)
