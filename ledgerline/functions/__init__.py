@@ -109,6 +109,7 @@ def utc_text(c) -> Column:
 
 
 def lower_address(c) -> Column:
+    """An address lower-cased for case-insensitive matching."""
     return F.lower(_col(c))
 
 

@@ -23,6 +23,7 @@ HEX_ADDRESS = r"^0[xX][0-9a-fA-F]{40}$"
 
 
 def in_range(c: Column, start=None, end=None) -> Column:
+    """True for values in [start, end]; a missing bound leaves that side open."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (c >= ts_lit(start))
@@ -78,6 +79,7 @@ def attach_entities(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def label_transfers(transfers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Transfers in the labelled layout, with both entities attached."""
     return attach_entities(transfers, labels).select(
         "block_timestamp", "tx_hash", "event_index", "from_address", "from_entity", "to_address",
         "to_entity", "symbol", "amount")
@@ -203,6 +205,7 @@ def exchange_deposits(transfers: DataFrame, labels: DataFrame, entity: str = "bi
 
 
 def exchange_deposits_daily(transfers: DataFrame, labels: DataFrame, entity: str = "binance") -> DataFrame:
+    """Per UTC day: deposits into the entity, their usable amount and distinct senders."""
     d = exchange_deposits(transfers, labels, entity)
     return d.groupBy(F.to_date("block_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("transfers"), sum_usable("amount").alias("amount"),

@@ -58,6 +58,7 @@ def fiat_pairs(markets: DataFrame, exchange: str | None = None, fiat_hint: str |
 
 
 def listed_symbols(markets: DataFrame) -> DataFrame:
+    """Distinct (exchange, symbol) pairs of the catalogue."""
     return markets.select("exchange", "symbol").dropDuplicates(["exchange", "symbol"])
 
 
@@ -91,10 +92,12 @@ def _request_days(req: DataFrame, last_ms: Column) -> DataFrame:
 
 
 def dedup_trades(trades: DataFrame) -> DataFrame:
+    """One row per (exchange, symbol, trade_id); redelivered copies are identical."""
     return dedup(trades, TRADE_KEY)
 
 
 def dedup_candles(candles: DataFrame) -> DataFrame:
+    """One row per (exchange, symbol, timestamp); repeated bars are identical."""
     return dedup(candles, CANDLE_KEY)
 
 

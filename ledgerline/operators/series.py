@@ -32,6 +32,7 @@ def quoted(name: str) -> Column:
 
 
 def spread_name(long: str, short: str) -> str:
+    """Column name of the spread long minus short."""
     return f"{long}_{short}_spread"
 
 
@@ -58,6 +59,7 @@ def split_observations(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_observations(obs: DataFrame) -> DataFrame:
+    """Typed observations with a real date; see ``split_observations``."""
     return split_observations(obs)[0]
 
 
@@ -72,6 +74,7 @@ def collapse_daily(clean: DataFrame) -> DataFrame:
 
 
 def fill_window() -> Window:
+    """Rows of one series from its first date up to the current one."""
     return (Window.partitionBy("series_id").orderBy("date")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
@@ -90,6 +93,7 @@ def forward_fill_series(obs: DataFrame) -> DataFrame:
 
 
 def select_series(clean: DataFrame, series: Sequence[str], start=None, end=None) -> DataFrame:
+    """Rows of the chosen series (exact match) with dates in [start, end]."""
     return clean.where(F.col("series_id").isin(list(series)) & _in_range(F.col("date"), start, end))
 
 
@@ -287,6 +291,7 @@ def gap_report(obs: DataFrame, series: Sequence[str] | None = None) -> DataFrame
 
 
 def spread_columns(wide: DataFrame) -> list[str]:
+    """The spread columns of a wide curve."""
     return [c for c in wide.columns if c.endswith("_spread")]
 
 

@@ -37,17 +37,20 @@ def token_time_range(spark: SparkSession, root: str, token: str = FL.DEFAULT_TOK
 
 def transfer_window_scan(spark: SparkSession, root: str, token: str = FL.DEFAULT_TOKEN,
                          start=None, end=None) -> DataFrame:
+    """Transfers of one token in [start, end] in the flow layout, in ascending time."""
     use_utc(spark)
     return FL.window_scan(tables.transfers(spark, root), token, start, end)
 
 
 def label_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Every transfer, any token and time, with sender and receiver entities attached."""
     use_utc(spark)
     return FL.label_transfers(tables.transfers(spark, root), tables.address_labels(spark, root))
 
 
 def normalize_flows(spark: SparkSession, root: str, tag: str = DEFAULT_TAG,
                     token: str = FL.DEFAULT_TOKEN) -> DataFrame:
+    """The token's transfers coerced to the flow table's types, with the cleaned run tag."""
     use_utc(spark)
     t = FL.token_transfers(tables.transfers(spark, root), token)
     return FL.normalize_flows(t, tag_value(spark, tag))
@@ -68,6 +71,7 @@ def flow_slice_counts(spark: SparkSession, root: str, start: datetime | None = N
 
 
 def transfer_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers with redelivered copies removed: one row per (tx_hash, event_index)."""
     use_utc(spark)
     return FL.dedup_transfers(tables.transfers(spark, root))
 
@@ -172,6 +176,7 @@ def flow_table_load(spark: SparkSession, root: str, start=None, end=None, tag: s
 
 
 def daily_entity_netflows(spark: SparkSession, root: str) -> DataFrame:
+    """Daily USDT inflow, outflow and net flow per labelled entity."""
     use_utc(spark)
     return FL.daily_entity_netflows(tables.transfers(spark, root), tables.address_labels(spark, root))
 
@@ -184,66 +189,79 @@ def entity_cumulative_netflow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exchange_deposits_daily(spark: SparkSession, root: str, entity: str = "binance") -> DataFrame:
+    """Daily USDT received by one entity's addresses from addresses outside it."""
     use_utc(spark)
     return FL.exchange_deposits_daily(tables.transfers(spark, root), tables.address_labels(spark, root), entity)
 
 
 def top_exchange_depositors(spark: SparkSession, root: str, entity: str = "binance") -> DataFrame:
+    """Per month, the ten senders that sent the most USDT to one entity."""
     use_utc(spark)
     return FL.top_exchange_depositors(tables.transfers(spark, root), tables.address_labels(spark, root), entity)
 
 
 def token_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly transfer count, usable amount and distinct senders per stored symbol."""
     use_utc(spark)
     return FL.token_volume_hourly(tables.transfers(spark, root))
 
 
 def unlabelled_heavy_receivers(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 unlabelled addresses that received the most USDT."""
     use_utc(spark)
     return FL.unlabelled_heavy_receivers(tables.transfers(spark, root), tables.address_labels(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, transfers that landed more than an hour after their block time, and the worst delay."""
     use_utc(spark)
     return FL.late_arrival_report(tables.transfers(spark, root))
 
 
 def deposit_sweeps_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily USDT swept from each entity's deposit wallets into its own hot wallets."""
     use_utc(spark)
     return FL.deposit_sweeps_daily(tables.transfers(spark, root), tables.address_labels(spark, root))
 
 
 def address_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per address: first and last transfer, counts and USDT sent and received."""
     use_utc(spark)
     return FL.address_activity(tables.transfers(spark, root))
 
 
 def transfer_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily median, 90th and 99th percentile of amounts per token."""
     use_utc(spark)
     return FL.amount_quantiles(tables.transfers(spark, root))
 
 
 def approx_daily_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily USDT transfers with approximate distinct senders and receivers."""
     use_utc(spark)
     return FL.approx_daily_senders(tables.transfers(spark, root))
 
 
 def transfer_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the USDT transfer graph, with their sizes."""
     use_utc(spark)
     return G.connected_components(tables.transfers(spark, root))
 
 
 def flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Amount-weighted PageRank of addresses in the USDT transfer graph."""
     use_utc(spark)
     return G.pagerank(tables.transfers(spark, root))
 
 
 def exchange_upstream_hops(spark: SparkSession, root: str, entity: str = "binance") -> DataFrame:
+    """Addresses within three directed USDT hops of an entity's wallets, with the shortest distance."""
     use_utc(spark)
     return G.upstream_hops(tables.transfers(spark, root), tables.address_labels(spark, root), entity)
 
 
 def deposit_wallet_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Unlabelled senders whose USDT all goes to one entity's hot wallets, attributed to it."""
     use_utc(spark)
     return G.deposit_attribution(tables.transfers(spark, root), tables.address_labels(spark, root))
 

@@ -21,6 +21,7 @@ class UnresolvedPair(ValueError):
 
 def fiat_pair_listing(spark: SparkSession, root: str, exchange: str | None = None,
                       fiat_hint: str | None = None, stable_hint: str | None = None) -> DataFrame:
+    """Each exchange's fiat/stablecoin markets, optionally narrowed by hints."""
     use_utc(spark)
     return M.fiat_pairs(tables.markets(spark, root), exchange, fiat_hint, stable_hint)
 
@@ -30,6 +31,7 @@ def _resolved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every request's pair resolved to a listed symbol in either orientation, or NULL."""
     use_utc(spark)
     return _resolved(spark, root).select("request_id", "exchange", "symbol", "adjusted_pair", "resolved")
 
@@ -45,17 +47,20 @@ def resolve_one(spark: SparkSession, markets: DataFrame, exchange: str, base: st
 
 
 def trade_window_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of each resolved request's market within its time range, each trade once."""
     use_utc(spark)
     tw = M.trade_window(_resolved(spark, root), tables.trades(spark, root))
     return tw.select("request_id", "trade_id", "timestamp", "price", "amount", "side")
 
 
 def hourly_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly OHLCV bars per market rolled up from deduplicated trades."""
     use_utc(spark)
     return M.hourly_candles(tables.trades(spark, root))
 
 
 def trades_or_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Per request, hourly bars from its trades, else its stored candles in range."""
     use_utc(spark)
     return M.trades_or_candles(_resolved(spark, root), tables.trades(spark, root), tables.candles(spark, root))
 
@@ -67,6 +72,7 @@ def _summary(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def market_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per request with bars: base and quote volume and close-weighted VWAP, rounded."""
     use_utc(spark)
     return _summary(spark, root)[2].drop("source")
 
@@ -86,6 +92,7 @@ def request_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_requests(requests: DataFrame) -> DataFrame:
+    """Each request's tag, or its default tag, trimmed with spaces turned into '_'."""
     tag = F.coalesce(F.col("tag"), default_tag("exchange", "base", "quote", "start_time"))
     return requests.select("request_id", clean_tag(tag).alias("tag"))
 
@@ -171,6 +178,7 @@ def fiat_market_report(spark: SparkSession, root: str, exchange: str | None = No
 
 
 def recent_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The five latest trades of every market."""
     use_utc(spark)
     return M.recent_trades(tables.trades(spark, root))
 
@@ -203,36 +211,43 @@ def candle_export(spark: SparkSession, root: str, exchange: str | None = None, s
 
 
 def daily_market_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume, quote volume, VWAP, trade count, first and last price per market."""
     use_utc(spark)
     return M.daily_market_vwap(tables.trades(spark, root))
 
 
 def cross_exchange_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly spread between exchanges of each stablecoin's fiat price."""
     use_utc(spark)
     return M.cross_exchange_rate_gaps(tables.trades(spark, root))
 
 
 def candle_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly candles with volume far above the market's trailing week."""
     use_utc(spark)
     return M.candle_volume_anomalies(tables.candles(spark, root))
 
 
 def candle_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per market: candle span, missing hours, repeated bars and unusable bars."""
     use_utc(spark)
     return M.candle_coverage(tables.candles(spark, root))
 
 
 def stablecoin_share_by_fiat(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of each stablecoin in the volume traded against each fiat, per exchange."""
     use_utc(spark)
     return M.stablecoin_share(tables.trades(spark, root))
 
 
 def trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily median and 99th percentile of trade size per market."""
     use_utc(spark)
     return M.trade_size_quantiles(tables.trades(spark, root))
 
 
 def trade_time_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Trade times as UTC instants, text and hour buckets, with the round trip back to epoch ms."""
     use_utc(spark)
     return M.trade_time_fields(tables.trades(spark, root))
 

@@ -48,27 +48,32 @@ def clean_observations(spark: SparkSession, root: str, quarantine_path: str | No
 
 
 def forward_fill_series(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form forward fill of every series, one row per series and date."""
     use_utc(spark)
     return S.forward_fill_series(tables.observations(spark, root))
 
 
 def missing_series(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAULT_SERIES,
                    start=None, end=None) -> DataFrame:
+    """Requested series with no valid-date rows in the window."""
     use_utc(spark)
     return S.missing_series(tables.observations(spark, root), series, start, end)
 
 
 def series_high_water_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: latest date, latest date with a value, that value and the row count."""
     use_utc(spark)
     return S.series_high_water_marks(tables.observations(spark, root))
 
 
 def latest_vintage_observations(spark: SparkSession, root: str) -> DataFrame:
+    """One value per series and date from the most recently published rows."""
     use_utc(spark)
     return S.latest_vintage(tables.observations(spark, root))
 
 
 def observation_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per series, row counts by defect: invalid dates, missing markers, junk, repeats, revisions."""
     use_utc(spark)
     return S.quality_report(tables.observations(spark, root))
 
@@ -81,47 +86,56 @@ def series_window_scan(spark: SparkSession, root: str, series: Sequence[str] = S
 
 
 def reverse_repo_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily overnight reverse repo values over the preset period, without filling."""
     use_utc(spark)
     return S.reverse_repo_history(tables.observations(spark, root))
 
 
 def daily_series_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each filled series from its previous observed date."""
     use_utc(spark)
     return S.daily_changes(S.forward_fill_series(tables.observations(spark, root)))
 
 
 def monthly_series_means(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean, low, high and days with a value per series."""
     use_utc(spark)
     return S.monthly_means(tables.observations(spark, root))
 
 
 def series_gap_report(spark: SparkSession, root: str, series: Sequence[str] | None = None) -> DataFrame:
+    """Runs of business days without a usable value inside each series' span."""
     use_utc(spark)
     return S.gap_report(tables.observations(spark, root), series)
 
 
 def rolling_spread_stats(spark: SparkSession, root: str, rows: int = 30) -> DataFrame:
+    """Trailing 30-row mean, standard deviation and z-score of each configured spread."""
     use_utc(spark)
     curve = S.yield_curve(tables.observations(spark, root)).frame
     return S.rolling_stats(S.long_spreads(curve), rows)
 
 
 def series_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of each series' values."""
     use_utc(spark)
     return S.value_quantiles(tables.observations(spark, root))
 
 
 def spread_inversion_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal runs of curve dates on which the 10-year minus 2-year spread is negative."""
     use_utc(spark)
     return S.inversion_spells(S.yield_curve(tables.observations(spark, root)).frame)
 
 
 def seeded_incremental_fill(spark: SparkSession, root: str, cut=date(2025, 1, 1)) -> DataFrame:
+    """Forward fill of the batch from ``cut`` on, carrying each series' last earlier value in."""
     use_utc(spark)
     return S.seeded_fill(tables.observations(spark, root), cut)
 
 
 def curve_schema_columns(series: Sequence[str], spreads) -> list[str]:
+    """The yields table's columns: date, the configured series, then the configured spreads."""
     return ["date", *dict.fromkeys(series), *[S.spread_name(a, b) for a, b in spreads]]
 
 

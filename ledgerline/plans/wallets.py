@@ -18,6 +18,7 @@ _LOG = logging.getLogger(__name__)
 
 
 def exchange_label_filter(spark: SparkSession, root: str, prefixes: Sequence[str] = W.DEFAULT_PREFIXES) -> DataFrame:
+    """Label rows whose lower-cased name starts with one of the exchange's prefixes."""
     use_utc(spark)
     return W.exchange_labels(tables.address_labels(spark, root), prefixes).select(
         "address", "address_name", "label", "label_type", "label_subtype")
@@ -25,6 +26,7 @@ def exchange_label_filter(spark: SparkSession, root: str, prefixes: Sequence[str
 
 def active_wallets(spark: SparkSession, root: str, prefixes: Sequence[str] = W.DEFAULT_PREFIXES,
                    start=W.PERIOD_START, end=W.PERIOD_END) -> DataFrame:
+    """Exchange-labelled addresses that received a transaction in the activity period."""
     use_utc(spark)
     return W.active_wallets(tables.address_labels(spark, root), tables.chain_transactions(spark, root),
                             prefixes, start, end)
@@ -32,6 +34,7 @@ def active_wallets(spark: SparkSession, root: str, prefixes: Sequence[str] = W.D
 
 def new_wallets(spark: SparkSession, root: str, prefixes: Sequence[str] = W.DEFAULT_PREFIXES,
                 start=W.PERIOD_START, end=W.PERIOD_END) -> DataFrame:
+    """Active exchange wallets that the registry lacks, compared without case."""
     use_utc(spark)
     active = W.active_wallets(tables.address_labels(spark, root), tables.chain_transactions(spark, root),
                               prefixes, start, end)
@@ -39,12 +42,14 @@ def new_wallets(spark: SparkSession, root: str, prefixes: Sequence[str] = W.DEFA
 
 
 def wallet_numbering(spark: SparkSession, root: str) -> DataFrame:
+    """Global 1-based numbers of the active wallets in address order."""
     use_utc(spark)
     return W.number_wallets(active_wallets(spark, root))
 
 
 def wallet_pages(spark: SparkSession, root: str, page_size: int = W.PAGE_SIZE,
                  cap: int | None = W.ROW_CAP) -> DataFrame:
+    """The numbered active wallets split into fixed-size pages up to a row cap; page counts are logged."""
     use_utc(spark)
     pages = W.page_wallets(wallet_numbering(spark, root), page_size, cap)
     report_pages(pages)
@@ -59,11 +64,13 @@ def report_pages(pages: DataFrame) -> dict[int, int]:
 
 
 def registry_canonical(spark: SparkSession, root: str) -> DataFrame:
+    """The registry with one row per lower-cased address and NULL addresses removed."""
     use_utc(spark)
     return W.canonical_registry(tables.wallet_registry(spark, root))
 
 
 def wallet_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last received transaction, and the count received, per registered wallet."""
     use_utc(spark)
     return W.activity_span(tables.wallet_registry(spark, root), tables.chain_transactions(spark, root))
 

@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
 
 
 def recommended_conf() -> dict[str, str]:
+    """Settings to put on a session builder for these jobs."""
     return dict(RECOMMENDED_CONF)
 
 

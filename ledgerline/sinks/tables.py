@@ -34,6 +34,7 @@ def clustered(df: DataFrame, partition_cols: list[str], spread_cols: list[str])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table is stored at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -56,6 +57,7 @@ def audit_row(spark: SparkSession, *, project_id: str | None, dataset_id: str |
 
 
 def write_audit_row(path: str, row: DataFrame) -> None:
+    """Append one run record to the audit log."""
     row.coalesce(1).write.mode("append").parquet(path)
 
 

@@ -26,10 +26,12 @@ from ledgerline.session import use_utc
 from ledgerline.sinks.tables import clustered, table_exists
 
 def transfer_day():
+    """UTC day of a transfer's block time."""
     return F.to_date("block_timestamp")
 
 
 def trade_day():
+    """UTC day of a trade's epoch-millisecond time."""
     return F.to_date(F.timestamp_millis("timestamp"))
 
 
