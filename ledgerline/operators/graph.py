@@ -71,7 +71,7 @@ def connected_components(transfers: DataFrame, token: str = DEFAULT_TOKEN,
 
 
 def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float = 0.85,
-             tolerance: float = 1e-5, max_rounds: int = 500) -> DataFrame:
+             tolerance: float = 1e-5, max_rounds: int = 500, checkpoint_every: int = 3) -> DataFrame:
     """Amount-weighted PageRank of addresses; dangling mass is spread evenly and ranks sum to 1.
 
     Edges are deduplicated transfers with a positive amount, weighted by summed amount (self-loops
@@ -101,6 +101,7 @@ def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float =
     ranks = (nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
              .repartition(parts, "node").transform(_checkpointed))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    cached = []
     for round_no in range(1, max_rounds + 1):
         incoming = (edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                     .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inc")))
@@ -108,7 +109,16 @@ def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float =
         new = (ranks.join(incoming, "node", "left")
                .select("node", "dangling", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank")))
-        new = _checkpointed(new)
+        # Each round's plan holds the previous round twice, so rounds are cached and the lineage is
+        # cut by a checkpoint every few rounds; a lost executor recomputes at most those rounds.
+        if round_no % checkpoint_every == 0:
+            new = new.checkpoint(eager=True)
+            for df in cached:
+                df.unpersist()
+            cached = []
+        else:
+            new = new.persist()
+            cached.append(new)
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
                         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm")
                         ).first()
