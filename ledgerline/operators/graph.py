@@ -1,8 +1,9 @@
 """Graph jobs over the token transfer graph: components, PageRank, upstream hops and attribution.
 
 The graph is held as DataFrames of nodes and edges. Iterative jobs cut their lineage with
-``checkpoint()`` (reliable, in the shared checkpoint folder) after every round, so a lost executor
-recomputes one round, not the whole history. An exchange hub can own a large share of all edges;
+``checkpoint()`` (reliable, in the shared checkpoint folder) every round, or every third round for
+PageRank whose rounds are cached in between, so a lost executor recomputes a few rounds, not the
+whole history. An exchange hub can own a large share of all edges;
 joins against per-node state are many-to-one and AQE splits the hub's partition.
 """
 

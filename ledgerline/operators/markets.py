@@ -271,6 +271,24 @@ def cross_exchange_rate_gaps(trades: DataFrame) -> DataFrame:
         ((F.col("high") - F.col("low")) / F.col("low")).alias("gap"))
 
 
+def peg_deviation(trades: DataFrame, parity_fiat: str = "USD") -> DataFrame:
+    """Hourly deviation from parity of each stablecoin's price in ``parity_fiat``, per exchange.
+
+    Bars come from trades of stablecoin/fiat symbols in either orientation; ``rate`` is fiat units
+    per stablecoin unit from the hour's close, ``deviation`` is rate minus one, and ``volume`` is the
+    hour's traded stablecoin amount.
+    """
+    pairs = classify_pair(dedup_trades(trades)).where(F.col("fiat") == F.lit(parity_fiat))
+    stable_amount = F.when(F.col("stable_base"), F.col("amount")).otherwise(F.col("price") * F.col("amount"))
+    order = F.struct("timestamp", "trade_id")
+    bars = pairs.groupBy("exchange", "stablecoin", "symbol", floor_to("timestamp", HOUR_MS).alias("hour")).agg(
+        F.max_by("price", order).alias("close"), F.first("stable_base").alias("stable_base"),
+        F.sum(stable_amount).alias("volume"))
+    rate = F.when(F.col("stable_base"), F.col("close")).otherwise(F.lit(1.0) / F.col("close"))
+    return bars.select("exchange", "stablecoin", "symbol", F.col("hour").alias("timestamp"), rate.alias("rate"),
+                       (rate - F.lit(1.0)).alias("deviation"), "volume")
+
+
 def candle_volume_anomalies(candles: DataFrame, hours: int = 168, min_n: int = 24,
                             threshold: float = 3.0) -> DataFrame:
     """Candles whose volume is more than ``threshold`` standard deviations above the market's

@@ -222,6 +222,12 @@ def cross_exchange_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     return M.cross_exchange_rate_gaps(tables.trades(spark, root))
 
 
+def stablecoin_peg_deviation(spark: SparkSession, root: str, parity_fiat: str = "USD") -> DataFrame:
+    """Hourly deviation of each stablecoin's USD price from parity, per exchange and symbol."""
+    use_utc(spark)
+    return M.peg_deviation(tables.trades(spark, root), parity_fiat)
+
+
 def candle_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Hourly candles with volume far above the market's trailing week."""
     use_utc(spark)
@@ -433,3 +439,26 @@ have AS (SELECT request_id, count(DISTINCT timestamp) AS n, min(source) AS sourc
 SELECT s.request_id, s.exchange, s.symbol, h.source, s.hours, COALESCE(h.n, 0) AS hours_with_bars,
        COALESCE(h.n, 0) / s.hours AS coverage
 FROM spans s LEFT JOIN have h USING (request_id)"""
+
+STABLECOIN_PEG_DEVIATION_SQL = r"""
+WITH tr AS (
+  SELECT DISTINCT ON (exchange, symbol, trade_id) * FROM trades WHERE """ + _PAIR_CLASS + r"""
+),
+cls AS (
+  SELECT *, string_split(symbol, '/')[1] IN """ + _STABLES + r""" AS stable_base,
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN string_split(symbol, '/')[2]
+              ELSE string_split(symbol, '/')[1] END AS fiat,
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN string_split(symbol, '/')[1]
+              ELSE string_split(symbol, '/')[2] END AS stablecoin
+  FROM tr
+),
+bars AS (
+  SELECT exchange, stablecoin, symbol, timestamp - (timestamp % 3600000) AS hour,
+         arg_max(price, (timestamp, trade_id)) AS close, bool_or(stable_base) AS stable_base,
+         sum(CASE WHEN stable_base THEN amount ELSE price * amount END) AS volume
+  FROM cls WHERE fiat = 'USD' GROUP BY 1, 2, 3, 4
+)
+SELECT exchange, stablecoin, symbol, hour AS timestamp,
+       CASE WHEN stable_base THEN close ELSE 1.0 / close END AS rate,
+       CASE WHEN stable_base THEN close ELSE 1.0 / close END - 1.0 AS deviation, volume
+FROM bars"""

@@ -32,6 +32,7 @@ CASES = {
     "request_tags": (markets.request_tags, markets.REQUEST_TAGS_SQL),
     "trade_time_fields": (markets.trade_time_fields, markets.TRADE_TIME_FIELDS_SQL),
     "request_bar_coverage": (markets.request_bar_coverage, markets.REQUEST_BAR_COVERAGE_SQL),
+    "stablecoin_peg_deviation": (markets.stablecoin_peg_deviation, markets.STABLECOIN_PEG_DEVIATION_SQL),
 }
 
 
