@@ -489,3 +489,31 @@ SELECT entity, day, net,
        sum(net) OVER (PARTITION BY entity ORDER BY day ROWS UNBOUNDED PRECEDING) AS position,
        sum(transfers) OVER (PARTITION BY entity ORDER BY day ROWS UNBOUNDED PRECEDING) AS transfers_to_date
 FROM daily"""
+
+# Jobs runnable by name from the command line, each taking (spark, tables folder).
+JOBS = (
+    "transfer_window_scan",
+    "label_transfers",
+    "normalize_flows",
+    "flow_slice_counts",
+    "transfer_dedup",
+    "transfer_validation",
+    "stablecoin_flows",
+    "stablecoin_flows_daily",
+    "flow_table_load",
+    "daily_entity_netflows",
+    "entity_cumulative_netflow",
+    "exchange_deposits_daily",
+    "top_exchange_depositors",
+    "token_volume_hourly",
+    "unlabelled_heavy_receivers",
+    "late_arrival_report",
+    "deposit_sweeps_daily",
+    "address_activity_summary",
+    "transfer_amount_quantiles",
+    "approx_daily_senders",
+    "transfer_components",
+    "flow_pagerank",
+    "exchange_upstream_hops",
+    "deposit_wallet_attribution",
+)

@@ -462,3 +462,27 @@ SELECT exchange, stablecoin, symbol, hour AS timestamp,
        CASE WHEN stable_base THEN close ELSE 1.0 / close END AS rate,
        CASE WHEN stable_base THEN close ELSE 1.0 / close END - 1.0 AS deviation, volume
 FROM bars"""
+
+# Jobs runnable by name from the command line, each taking (spark, tables folder).
+JOBS = (
+    "fiat_pair_listing",
+    "resolve_pairs",
+    "trade_window_scan",
+    "hourly_candles",
+    "trades_or_candles",
+    "market_summary",
+    "fiat_market_report",
+    "fiat_market_batch_report",
+    "recent_trades",
+    "candle_export",
+    "daily_market_vwap",
+    "cross_exchange_rate_gaps",
+    "stablecoin_peg_deviation",
+    "candle_volume_anomalies",
+    "candle_coverage_report",
+    "stablecoin_share_by_fiat",
+    "trade_size_quantiles",
+    "request_tags",
+    "trade_time_fields",
+    "request_bar_coverage",
+)

@@ -21,3 +21,9 @@ def spread_forecast(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     curve = S.yield_curve(tables.observations(spark, root)).frame
     return learn.spread_forecast(curve)
+
+# Jobs runnable by name from the command line, each taking (spark, tables folder).
+JOBS = (
+    "exchange_wallet_classifier",
+    "spread_forecast",
+)

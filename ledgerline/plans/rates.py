@@ -397,3 +397,24 @@ runs AS (
 )
 SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS days, min(s) AS min_spread
 FROM runs WHERE neg GROUP BY run"""
+
+# Jobs runnable by name from the command line, each taking (spark, tables folder).
+JOBS = (
+    "yield_curve",
+    "clean_observations",
+    "forward_fill_series",
+    "missing_series",
+    "series_high_water_marks",
+    "latest_vintage_observations",
+    "observation_quality_report",
+    "series_window_scan",
+    "reverse_repo_history",
+    "incremental_yield_load",
+    "seeded_incremental_fill",
+    "daily_series_changes",
+    "monthly_series_means",
+    "series_gap_report",
+    "rolling_spread_stats",
+    "series_value_quantiles",
+    "spread_inversion_spells",
+)

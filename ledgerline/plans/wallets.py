@@ -156,3 +156,14 @@ rx AS (
 )
 SELECT k.address, r.first_received, r.last_received, COALESCE(r.received, 0) AS received
 FROM keys k LEFT JOIN rx r USING (address)"""
+
+# Jobs runnable by name from the command line, each taking (spark, tables folder).
+JOBS = (
+    "exchange_label_filter",
+    "active_wallets",
+    "new_wallets",
+    "wallet_numbering",
+    "wallet_pages",
+    "registry_canonical",
+    "wallet_activity_span",
+)
