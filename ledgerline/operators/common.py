@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 TOP_K_SALT = 64
 
 
-def dedup(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key. Copies of a key are identical, so any copy serves."""
-    return df.dropDuplicates(list(key))
+def dedup(df: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key, keeping the key and ``columns`` (all columns by default).
+
+    Copies of a key are identical rows, so the distinct rows of the key and the needed columns are
+    exactly one per key. Grouping on whole rows needs no aggregate buffers, so Spark runs it as a
+    hash aggregation with map-side combining; projecting first keeps the shuffle to the columns the
+    caller uses.
+    """
+    needed = set(key) | set(columns if columns is not None else df.columns)
+    return df.select(*[c for c in df.columns if c in needed]).distinct()
 
 
 def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int,

@@ -37,9 +37,9 @@ def token_transfers(transfers: DataFrame, token: str = DEFAULT_TOKEN, start=None
     return transfers.where((F.col("symbol") == F.lit(token)) & in_range(F.col("block_timestamp"), start, end))
 
 
-def dedup_transfers(transfers: DataFrame) -> DataFrame:
-    """One row per (tx_hash, event_index); redelivered copies are identical."""
-    return dedup(transfers, TRANSFER_KEY)
+def dedup_transfers(transfers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (tx_hash, event_index) with the given columns; redelivered copies are identical."""
+    return dedup(transfers, TRANSFER_KEY, columns)
 
 
 def window_scan(transfers: DataFrame, token: str = DEFAULT_TOKEN, start=None, end=None) -> DataFrame:
@@ -162,7 +162,8 @@ def members(labels: DataFrame, entity: str, subtype: str | None = None) -> DataF
 def daily_entity_netflows(transfers: DataFrame, labels: DataFrame, token: str = DEFAULT_TOKEN) -> DataFrame:
     """Daily inflow, outflow and net flow per entity; transfers inside one entity count in neither."""
     ent = entity_map(labels)
-    t = (dedup_transfers(token_transfers(transfers, token)).where(usable("amount"))
+    t = (dedup_transfers(token_transfers(transfers, token), ["block_timestamp", "from_address", "to_address", "amount"])
+         .where(usable("amount"))
          .select(F.to_date("block_timestamp").alias("day"), F.lower("from_address").alias("f"),
                  F.lower("to_address").alias("t"), "amount"))
     j = (t.join(ent.select(F.col("address").alias("f"), F.col("entity").alias("fe")), "f", "left")
@@ -197,7 +198,8 @@ def exchange_deposits(transfers: DataFrame, labels: DataFrame, entity: str = "bi
                       token: str = DEFAULT_TOKEN) -> DataFrame:
     """Deduplicated token transfers into the entity's addresses from addresses outside it."""
     m = members(labels, entity)
-    t = dedup_transfers(token_transfers(transfers, token)).select(
+    t = dedup_transfers(token_transfers(transfers, token),
+                        ["block_timestamp", "from_address", "to_address", "amount"]).select(
         "block_timestamp", F.lower("from_address").alias("sender"), F.lower("to_address").alias("receiver"),
         "amount")
     into = t.join(m.withColumnRenamed("address", "receiver"), "receiver", "left_semi")
@@ -225,7 +227,7 @@ def top_exchange_depositors(transfers: DataFrame, labels: DataFrame, entity: str
 
 def token_volume_hourly(transfers: DataFrame) -> DataFrame:
     """Per symbol (as stored) and UTC hour: transfers, usable amount and distinct senders."""
-    t = dedup_transfers(transfers)
+    t = dedup_transfers(transfers, ["symbol", "block_timestamp", "from_address", "amount"])
     return t.groupBy("symbol", F.date_trunc("hour", "block_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("transfers"), sum_usable("amount").alias("amount"),
         F.count_distinct(F.lower("from_address")).alias("senders"))
@@ -234,7 +236,8 @@ def token_volume_hourly(transfers: DataFrame) -> DataFrame:
 def unlabelled_heavy_receivers(transfers: DataFrame, labels: DataFrame, k: int = 100,
                                token: str = DEFAULT_TOKEN) -> DataFrame:
     """The k unlabelled receivers of the most token amount, ties by address."""
-    t = dedup_transfers(token_transfers(transfers, token)).where(F.col("to_address").isNotNull()).select(
+    t = dedup_transfers(token_transfers(transfers, token), ["from_address", "to_address", "amount"]) \
+        .where(F.col("to_address").isNotNull()).select(
         F.lower("to_address").alias("address"), F.lower("from_address").alias("sender"), "amount")
     known = labels.where(F.col("address").isNotNull()).select(F.lower("address").alias("address"))
     per = (t.join(known, "address", "left_anti").groupBy("address").agg(
@@ -246,7 +249,7 @@ def unlabelled_heavy_receivers(transfers: DataFrame, labels: DataFrame, k: int =
 
 def late_arrival_report(transfers: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Per UTC day of block time: rows, rows landing more than an hour late, and the worst delay."""
-    t = dedup_transfers(transfers)
+    t = dedup_transfers(transfers, ["block_timestamp", "inserted_at"])
     delay_us = F.unix_micros("inserted_at") - F.unix_micros("block_timestamp")
     return t.groupBy(F.to_date("block_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -260,7 +263,8 @@ def deposit_sweeps_daily(transfers: DataFrame, labels: DataFrame, token: str = D
         return (labels.where((F.col("label_subtype") == F.lit(subtype)) & F.col("address").isNotNull())
                 .select(F.lower("address").alias(name), F.lower("label").alias("entity")).distinct())
 
-    t = dedup_transfers(token_transfers(transfers, token)).select(
+    t = dedup_transfers(token_transfers(transfers, token),
+                        ["block_timestamp", "from_address", "to_address", "amount"]).select(
         F.to_date("block_timestamp").alias("day"), F.lower("from_address").alias("dep"),
         F.lower("to_address").alias("hot"), "amount")
     j = t.join(wallets("deposit_wallet", "dep"), "dep").join(wallets("hot_wallet", "hot"), ["hot", "entity"])
@@ -271,7 +275,7 @@ def deposit_sweeps_daily(transfers: DataFrame, labels: DataFrame, token: str = D
 
 def address_activity(transfers: DataFrame, token: str = DEFAULT_TOKEN) -> DataFrame:
     """Per lower-cased address: first and last transfer time, counts and token amounts each way."""
-    t = dedup_transfers(transfers)
+    t = dedup_transfers(transfers, ["block_timestamp", "from_address", "to_address", "symbol", "amount"])
     amt = F.when((F.col("symbol") == F.lit(token)) & usable("amount"), F.col("amount")).otherwise(F.lit(0.0))
     sides = F.array(
         F.struct(F.lower("from_address").alias("address"), F.lit(1).alias("sent"), F.lit(0).alias("received"),
@@ -287,7 +291,8 @@ def address_activity(transfers: DataFrame, token: str = DEFAULT_TOKEN) -> DataFr
 
 def amount_quantiles(transfers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily median, 90th and 99th percentile of usable amounts per stored symbol."""
-    t = dedup_transfers(transfers).where(usable("amount") & F.col("symbol").isNotNull())
+    t = dedup_transfers(transfers, ["symbol", "block_timestamp", "amount"]).where(
+        usable("amount") & F.col("symbol").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (t.groupBy("symbol", F.to_date("block_timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

@@ -80,7 +80,7 @@ def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float =
     """
     spark = transfers.sparkSession
     _ensure_checkpoint_dir(transfers)
-    t = (dedup_transfers(token_transfers(transfers, token))
+    t = (dedup_transfers(token_transfers(transfers, token), ["from_address", "to_address", "amount"])
          .where(F.col("from_address").isNotNull() & F.col("to_address").isNotNull()
                 & usable("amount") & (F.col("amount") > 0)))
     weights = (t.groupBy(F.lower("from_address").alias("src"), F.lower("to_address").alias("dst"))
@@ -163,7 +163,7 @@ def deposit_attribution(transfers: DataFrame, labels: DataFrame, min_sweeps: int
            .agg(F.min(F.lower("label")).alias("lo"), F.max(F.lower("label")).alias("hi"))
            .select("to", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("hot_entity")))
     known = labels.where(F.col("address").isNotNull()).select(F.lower("address").alias("address"))
-    t = dedup_transfers(token_transfers(transfers, token)).select(
+    t = dedup_transfers(token_transfers(transfers, token), ["from_address", "to_address", "amount"]).select(
         F.lower("from_address").alias("address"), F.lower("to_address").alias("to"), "amount")
     candidates = t.join(known, "address", "left_anti")
     per = (candidates.join(hot, "to", "left").groupBy("address").agg(

@@ -25,7 +25,7 @@ FEATURES = (
 
 def address_features(transfers: DataFrame) -> DataFrame:
     """Behavioural features of every lower-cased address, from deduplicated transfers only."""
-    t = dedup_transfers(transfers).select(
+    t = dedup_transfers(transfers, ["from_address", "to_address", "block_timestamp", "symbol", "amount"]).select(
         F.lower("from_address").alias("src"), F.lower("to_address").alias("dst"), "block_timestamp", "symbol",
         F.when(usable("amount"), F.col("amount")).otherwise(F.lit(0.0)).alias("amount"))
     in_degree = (t.where(F.col("dst").isNotNull()).groupBy("dst")

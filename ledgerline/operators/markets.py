@@ -91,14 +91,14 @@ def _request_days(req: DataFrame, last_ms: Column) -> DataFrame:
     return req.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
 
 
-def dedup_trades(trades: DataFrame) -> DataFrame:
-    """One row per (exchange, symbol, trade_id); redelivered copies are identical."""
-    return dedup(trades, TRADE_KEY)
+def dedup_trades(trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (exchange, symbol, trade_id) with the given columns; copies are identical."""
+    return dedup(trades, TRADE_KEY, columns)
 
 
-def dedup_candles(candles: DataFrame) -> DataFrame:
-    """One row per (exchange, symbol, timestamp); repeated bars are identical."""
-    return dedup(candles, CANDLE_KEY)
+def dedup_candles(candles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (exchange, symbol, timestamp) with the given columns; repeated bars are identical."""
+    return dedup(candles, CANDLE_KEY, columns)
 
 
 def _requested(facts: DataFrame, req_days: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def trade_window(resolved: DataFrame, trades: DataFrame) -> DataFrame:
     req = with_request_ms(resolved.where("resolved")).where(F.col("end_ms") > F.col("start_ms"))
     req = _request_days(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"),
                         F.col("end_ms") - 1)
-    t = dedup(_requested(trades, req), TRADE_KEY)
+    t = dedup(_requested(trades, req), TRADE_KEY, ["_day", "timestamp", "price", "amount", "side"])
     j = t.join(req, ["exchange", "symbol", "_day"]).where(
         (F.col("timestamp") >= F.col("start_ms")) & (F.col("timestamp") < F.col("end_ms")))
     return j.select("request_id", "exchange", "symbol", "trade_id", "timestamp", "price", "amount", "side")
@@ -132,7 +132,7 @@ def _bar_aggregates() -> list[Column]:
 
 def hourly_candles(trades: DataFrame) -> DataFrame:
     """Hourly OHLCV bars per market from deduplicated trades; open and close by (timestamp, trade_id)."""
-    t = dedup_trades(trades)
+    t = dedup_trades(trades, ["timestamp", "price", "amount"])
     return (t.groupBy("exchange", "symbol", floor_to("timestamp", HOUR_MS).alias("hour"))
             .agg(*_bar_aggregates())
             .select("exchange", "symbol", F.col("hour").alias("timestamp"), *BAR_COLUMNS, "trades"))
@@ -150,7 +150,7 @@ def trades_or_candles(resolved: DataFrame, trades: DataFrame, candles: DataFrame
     req = (with_request_ms(resolved.where("resolved")).where(F.col("end_ms") >= F.col("start_ms"))
            .join(with_trades, "request_id", "left_anti"))
     req = _request_days(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"), F.col("end_ms"))
-    c = dedup(_requested(candles, req), CANDLE_KEY)
+    c = dedup(_requested(candles, req), CANDLE_KEY, ["_day", *BAR_COLUMNS])
     candle_bars = (c.join(req, ["exchange", "symbol", "_day"])
                    .where((F.col("timestamp") >= F.col("start_ms")) & (F.col("timestamp") <= F.col("end_ms")))
                    .select("request_id", F.lit("candles").alias("source"), "timestamp", *BAR_COLUMNS))
@@ -239,7 +239,7 @@ def normalize_candle_time(candles: DataFrame, for_table: bool = False) -> DataFr
 
 def recent_trades(trades: DataFrame, k: int = 5) -> DataFrame:
     """The k latest trades of every market by (timestamp, trade_id) descending."""
-    t = dedup_trades(trades)
+    t = dedup_trades(trades, ["timestamp", "price", "amount"])
     ranked = top_k(t, ["exchange", "symbol"], [F.col("timestamp").desc(), F.col("trade_id").desc()], k,
                    rank_col="position", salt_on=F.col("trade_id"))
     return ranked.select("exchange", "symbol", F.col("position").cast("int"), "trade_id", "timestamp", "price",
@@ -248,7 +248,7 @@ def recent_trades(trades: DataFrame, k: int = 5) -> DataFrame:
 
 def daily_market_vwap(trades: DataFrame) -> DataFrame:
     """Per market and UTC day: volume, quote volume, VWAP, trade count, first and last price."""
-    t = dedup_trades(trades)
+    t = dedup_trades(trades, ["timestamp", "price", "amount"])
     order = F.struct("timestamp", "trade_id")
     agg = t.groupBy("exchange", "symbol", F.to_date(ms_to_timestamp("timestamp")).alias("day")).agg(
         F.sum("amount").alias("volume"), F.sum(F.col("price") * F.col("amount")).alias("quote_volume"),
@@ -278,7 +278,8 @@ def peg_deviation(trades: DataFrame, parity_fiat: str = "USD") -> DataFrame:
     per stablecoin unit from the hour's close, ``deviation`` is rate minus one, and ``volume`` is the
     hour's traded stablecoin amount.
     """
-    pairs = classify_pair(dedup_trades(trades)).where(F.col("fiat") == F.lit(parity_fiat))
+    pairs = classify_pair(dedup_trades(trades, ["timestamp", "price", "amount"])).where(
+        F.col("fiat") == F.lit(parity_fiat))
     stable_amount = F.when(F.col("stable_base"), F.col("amount")).otherwise(F.col("price") * F.col("amount"))
     order = F.struct("timestamp", "trade_id")
     bars = pairs.groupBy("exchange", "stablecoin", "symbol", floor_to("timestamp", HOUR_MS).alias("hour")).agg(
@@ -323,7 +324,7 @@ def candle_coverage(candles: DataFrame) -> DataFrame:
 def stablecoin_share(trades: DataFrame) -> DataFrame:
     """Daily share of each stablecoin in the volume traded against each fiat, per exchange."""
     from pyspark.sql import Window
-    t = classify_pair(dedup_trades(trades))
+    t = classify_pair(dedup_trades(trades, ["timestamp", "price", "amount"]))
     stable_volume = F.when(F.col("stable_base"), F.col("amount")).otherwise(F.col("price") * F.col("amount"))
     per = t.groupBy("exchange", "fiat", "stablecoin", F.to_date(ms_to_timestamp("timestamp")).alias("day")).agg(
         F.sum(stable_volume).alias("volume"))
@@ -333,7 +334,7 @@ def stablecoin_share(trades: DataFrame) -> DataFrame:
 
 def trade_size_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 99th percentile of trade size per market and UTC day."""
-    t = dedup_trades(trades)
+    t = dedup_trades(trades, ["timestamp", "amount"])
     q = F.percentile_approx("amount", [0.5, 0.99], accuracy)
     return (t.groupBy("exchange", "symbol", F.to_date(ms_to_timestamp("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
