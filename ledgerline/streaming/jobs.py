@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,7 @@ from ledgerline.operators import flows as FL
 from ledgerline.operators import markets as M
 from ledgerline.operators import wallets as W
 from ledgerline.session import use_utc
-from ledgerline.sinks.tables import clustered, table_exists
+from ledgerline.sinks.tables import clustered
 
 def transfer_day():
     """UTC day of a transfer's block time."""
@@ -54,6 +55,22 @@ def _days(batch: DataFrame) -> list:
     return [r[0] for r in batch.select("day").distinct().collect() if r[0] is not None]
 
 
+def read_days(spark: SparkSession, table: str, days: list) -> DataFrame | None:
+    """The day partitions ``days`` of a day-partitioned table, or None when none of them exists.
+
+    Only those folders are listed (one glob), so the cost does not grow with the table's history.
+    """
+    if not days:
+        return None
+    pattern = f"{table}/day={{{','.join(str(d) for d in sorted(days))}}}"
+    try:
+        return spark.read.option("basePath", table).parquet(pattern)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def land_new(batch: DataFrame, table: str, key: Sequence[str], day: str = "day") -> DataFrame:
     """Rows of the batch (with a ``day`` column) whose key is not yet in the landed table.
 
@@ -62,10 +79,9 @@ def land_new(batch: DataFrame, table: str, key: Sequence[str], day: str = "day")
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(key))
-    if table_exists(spark, table):
-        days = _days(fresh)
-        landed = spark.read.parquet(table).where(F.col(day).isin(days)).select(day, *key)
-        fresh = fresh.join(landed, [day, *key], "left_anti")
+    landed = read_days(spark, table, _days(fresh))
+    if landed is not None:
+        fresh = fresh.join(landed.select(day, *key), [day, *key], "left_anti")
     return fresh
 
 
@@ -101,7 +117,7 @@ def hourly_token_totals_stream(spark: SparkSession, source_dir: str, landed: str
         days = _days(batch.withColumn("day", transfer_day()))
         if not days:
             return
-        rows = spark.read.parquet(landed).where(F.col("day").isin(days))
+        rows = read_days(spark, landed, days)
         hourly = rows.groupBy("day", "symbol", F.date_trunc("hour", "block_timestamp").alias("hour")).agg(
             F.count(F.lit(1)).alias("transfers"), sum_usable("amount").alias("amount"),
             F.count_distinct(F.lower("from_address")).alias("senders"))
@@ -123,7 +139,7 @@ def trade_candles_stream(spark: SparkSession, source_dir: str, landed: str, bars
         days = _days(batch.withColumn("day", trade_day()))
         if not days:
             return
-        trades = spark.read.parquet(landed).where(F.col("day").isin(days)).drop("day")
+        trades = read_days(spark, landed, days).drop("day")
         rebuilt = M.hourly_candles(trades).withColumn("day", F.to_date(F.timestamp_millis("timestamp")))
         _replace_days(rebuilt, bars)
 
