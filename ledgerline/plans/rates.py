@@ -18,7 +18,9 @@ from ledgerline.sinks.tables import audit_row, table_exists, write_audit_row, wr
 from ledgerline.sources import tables
 
 _LOG = logging.getLogger(__name__)
+# First date loaded into an empty yields table, and the last date of the default observation range.
 HISTORY_START = date(1968, 1, 1)
+HISTORY_END = date(2025, 4, 8)
 
 
 def yield_curve(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAULT_SERIES,
@@ -79,7 +81,7 @@ def observation_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_window_scan(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAULT_SERIES,
-                       start=HISTORY_START, end=S.REVERSE_REPO_END) -> DataFrame:
+                       start=HISTORY_START, end=HISTORY_END) -> DataFrame:
     """Raw rows of the chosen series between two dates, both inclusive, as fetched."""
     use_utc(spark)
     return S.window_scan(tables.observations(spark, root), series, start, end)
