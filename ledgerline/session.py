@@ -44,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        return _local_path(configured).rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
@@ -58,6 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def _local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths and URIs are returned unchanged."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        return "/" + rest.lstrip("/")
+    return path
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

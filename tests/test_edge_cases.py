@@ -213,3 +213,9 @@ def test_default_request_tag(spark):
         "request_id long, exchange string, base string, quote string, start_time timestamp_ntz, tag string")
     got = dict(MP.tag_requests(req).collect())
     assert got == {1: "binance_eur_USDT_2024-03-01_14:05", 2: "desk_review_8"}
+
+
+def test_local_checkpoint_uris_become_paths():
+    from ledgerline.session import _local_path
+    assert _local_path("file:/tmp/a") == "/tmp/a" and _local_path("file:///tmp/a") == "/tmp/a"
+    assert _local_path("hdfs://nn/x") == "hdfs://nn/x" and _local_path("/tmp/b") == "/tmp/b"
