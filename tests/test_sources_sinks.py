@@ -126,3 +126,12 @@ def test_market_table_holds_thirteen_columns(spark, sf001):
     side = spark.read.parquet(f"{folder}/side")
     assert set(r[0] for r in side.select("reason").distinct().collect()) <= {"unresolved", "end_before_start", "no_bars"}
     assert stored.where(F.col("label").isNull()).count() == 0
+
+
+def test_empty_period_still_writes_a_header(spark, sf001):
+    folder = tempfile.mkdtemp()
+    out = flows.stablecoin_flows(spark, sf001, start=dt.datetime(2030, 1, 1), end=dt.datetime(2030, 1, 2),
+                                 tag="empty run", export_dir=folder, table=f"{folder}/table")
+    assert out.count() == 0
+    lines = spark.read.text(f"{folder}/empty_run").collect()
+    assert [r[0] for r in lines] == [",".join(schemas.FLOW_TABLE.fieldNames())]
