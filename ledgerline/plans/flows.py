@@ -266,7 +266,7 @@ def deposit_wallet_attribution(spark: SparkSession, root: str) -> DataFrame:
     return G.deposit_attribution(tables.transfers(spark, root), tables.address_labels(spark, root))
 
 
-# Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
+# Expected-result SQL (DuckDB) over the landed tables, stating what the jobs above return with their
 # default parameters. Times are compared as UTC wall clock.
 
 _TX_CTE = r"""

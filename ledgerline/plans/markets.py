@@ -258,7 +258,7 @@ def trade_time_fields(spark: SparkSession, root: str) -> DataFrame:
     return M.trade_time_fields(tables.trades(spark, root))
 
 
-# Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
+# Expected-result SQL (DuckDB) over the landed tables, stating what the jobs above return with their
 # default parameters. Request times are wall clock read as UTC.
 
 _FIATS = "('USD', 'EUR', 'RUB', 'TRY', 'JPY', 'GBP', 'AUD', 'CAD', 'CHF', 'ZAR', 'MXN', 'SGD', 'HKD')"

@@ -236,7 +236,7 @@ def _curve_struct(columns: Sequence[str]):
 
 
 
-# Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
+# Expected-result SQL (DuckDB) over the landed tables, stating what the jobs above return with their
 # default parameters. Tests run both and compare.
 
 _CLEAN_OBSERVATIONS_CTE = r"""

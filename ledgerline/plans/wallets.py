@@ -107,7 +107,7 @@ def load_new_wallets(spark: SparkSession, labels: DataFrame, transactions: DataF
     return RegistryLoad(batch, candidates, inserted)
 
 
-# Reference SQL (DuckDB) over the landed tables, stating what the jobs above return with their
+# Expected-result SQL (DuckDB) over the landed tables, stating what the jobs above return with their
 # default parameters (prefixes 'binance ' and 'binance-', period 2022-01-01 to 2024-12-31 00:00).
 
 EXCHANGE_LABEL_FILTER_SQL = r"""

@@ -1,4 +1,4 @@
-"""Flow jobs against their reference SQL on the sf0.01 tables and on the odd tables."""
+"""Flow jobs against their expected-result SQL on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Wallet and market jobs against their reference SQL on the sf0.01 tables and on the odd tables."""
+"""Wallet and market jobs against their expected-result SQL on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
