@@ -34,7 +34,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_expected_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same(rows_of_spark(job(spark, root)), rows_of_duck(duck(root), sql))
