@@ -109,13 +109,14 @@ def present_series(rows: DataFrame, series: Sequence[str]) -> list[str]:
 def align_series(filled: DataFrame, series: Sequence[str]) -> DataFrame:
     """One row per date on which any listed series has a row, one column per series.
 
-    A column is NULL on dates its series lacks; nothing is filled across absent dates. Written as
-    a conditional aggregation, which is a pivot with partial aggregation before the shuffle.
+    A column is NULL on dates its series lacks; nothing is filled across absent dates. Spark's
+    pivot with the explicit series list aggregates by (date, series) first and then places each
+    value by its index, so the cost per row does not grow with the number of series.
     """
-    cols = [F.max(F.when(F.col("series_id") == F.lit(s), F.col("value"))).alias(s) for s in series]
-    if not cols:
+    if not series:
         return filled.select("date").distinct()
-    return filled.groupBy("date").agg(*cols)
+    return (filled.where(F.col("series_id").isin(list(series)))
+            .groupBy("date").pivot("series_id", list(series)).agg(F.max("value")))
 
 
 def add_spreads(wide: DataFrame, spreads: Iterable[tuple[str, str]]) -> DataFrame:

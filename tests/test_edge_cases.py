@@ -219,3 +219,14 @@ def test_local_checkpoint_uris_become_paths():
     from ledgerline.session import _local_path
     assert _local_path("file:/tmp/a") == "/tmp/a" and _local_path("file:///tmp/a") == "/tmp/a"
     assert _local_path("hdfs://nn/x") == "hdfs://nn/x" and _local_path("/tmp/b") == "/tmp/b"
+
+
+def test_many_series_align_on_date(spark):
+    rows = [(f"S{i:02d}", f"2024-01-{d:02d}", str(i + d / 10), "x") for i in range(40) for d in range(1, 6) if (i + d) % 7]
+    df = spark.createDataFrame(rows, OBS)
+    ids = [f"S{i:02d}" for i in range(40)]
+    wide = S.yield_curve(df, ids, [("S00", "S39")]).frame
+    assert wide.columns[:41] == ["date", *ids] and wide.count() == 5
+    by_date = {r["date"].day: r for r in wide.collect()}
+    for s, d, v, _ in rows:
+        assert by_date[int(d[-2:])][s] == float(v)
