@@ -263,12 +263,13 @@ def cross_exchange_rate_gaps(trades: DataFrame) -> DataFrame:
     """Hourly spread between exchanges of the fiat price of a stablecoin, both orientations on one
     scale (fiat units per stablecoin unit)."""
     bars = classify_pair(hourly_candles(classify_pair(trades).select(*trades.columns)))
-    rate = F.when(F.col("stable_base"), F.col("close")).otherwise(F.lit(1.0) / F.col("close"))
+    # A zero close has no inverse; it gives a NULL rate instead of failing the job.
+    rate = F.when(F.col("stable_base"), F.col("close")).otherwise(F.try_divide(F.lit(1.0), F.col("close")))
     agg = bars.groupBy("fiat", "stablecoin", "timestamp").agg(
         F.count_distinct("exchange").alias("exchanges"), F.min(rate).alias("low"), F.max(rate).alias("high"))
     return agg.where(F.col("exchanges") >= 2).select(
         "fiat", "stablecoin", "timestamp", "exchanges", "low", "high",
-        ((F.col("high") - F.col("low")) / F.col("low")).alias("gap"))
+        F.try_divide(F.col("high") - F.col("low"), F.col("low")).alias("gap"))
 
 
 def peg_deviation(trades: DataFrame, parity_fiat: str = "USD") -> DataFrame:
@@ -285,7 +286,7 @@ def peg_deviation(trades: DataFrame, parity_fiat: str = "USD") -> DataFrame:
     bars = pairs.groupBy("exchange", "stablecoin", "symbol", floor_to("timestamp", HOUR_MS).alias("hour")).agg(
         F.max_by("price", order).alias("close"), F.first("stable_base").alias("stable_base"),
         F.sum(stable_amount).alias("volume"))
-    rate = F.when(F.col("stable_base"), F.col("close")).otherwise(F.lit(1.0) / F.col("close"))
+    rate = F.when(F.col("stable_base"), F.col("close")).otherwise(F.try_divide(F.lit(1.0), F.col("close")))
     return bars.select("exchange", "stablecoin", "symbol", F.col("hour").alias("timestamp"), rate.alias("rate"),
                        (rate - F.lit(1.0)).alias("deviation"), "volume")
 

@@ -369,11 +369,11 @@ rates AS (
               ELSE string_split(symbol, '/')[1] END AS fiat,
          CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN string_split(symbol, '/')[1]
               ELSE string_split(symbol, '/')[2] END AS stablecoin,
-         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN close ELSE 1.0 / close END AS rate
+         CASE WHEN string_split(symbol, '/')[1] IN """ + _STABLES + r""" THEN close ELSE 1.0 / nullif(close, 0) END AS rate
   FROM bars
 )
 SELECT fiat, stablecoin, timestamp, count(DISTINCT exchange) AS exchanges, min(rate) AS low, max(rate) AS high,
-       (max(rate) - min(rate)) / min(rate) AS gap
+       (max(rate) - min(rate)) / nullif(min(rate), 0) AS gap
 FROM rates GROUP BY fiat, stablecoin, timestamp HAVING count(DISTINCT exchange) >= 2"""
 
 CANDLE_VOLUME_ANOMALIES_SQL = r"""
@@ -459,8 +459,8 @@ bars AS (
   FROM cls WHERE fiat = 'USD' GROUP BY 1, 2, 3, 4
 )
 SELECT exchange, stablecoin, symbol, hour AS timestamp,
-       CASE WHEN stable_base THEN close ELSE 1.0 / close END AS rate,
-       CASE WHEN stable_base THEN close ELSE 1.0 / close END - 1.0 AS deviation, volume
+       CASE WHEN stable_base THEN close ELSE 1.0 / nullif(close, 0) END AS rate,
+       CASE WHEN stable_base THEN close ELSE 1.0 / nullif(close, 0) END - 1.0 AS deviation, volume
 FROM bars"""
 
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
