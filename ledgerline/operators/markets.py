@@ -226,7 +226,7 @@ def normalize_candle_time(candles: DataFrame, for_table: bool = False) -> DataFr
         return candles.withColumn("date", F.lit(None).cast("timestamp"))
     kind = kinds[source]
     if kind in ("bigint", "int", "double", "float", "smallint") or kind.startswith("decimal"):
-        date = ms_to_timestamp(F.col(source).cast("bigint"))
+        date = ms_to_timestamp(F.col(source).try_cast("bigint"))
     elif kind == "string":
         date = F.try_to_timestamp(F.col(source))
     else:
