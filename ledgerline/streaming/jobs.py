@@ -118,6 +118,8 @@ def hourly_token_totals_stream(spark: SparkSession, source_dir: str, landed: str
         if not days:
             return
         rows = read_days(spark, landed, days)
+        if rows is None:
+            return
         hourly = rows.groupBy("day", "symbol", F.date_trunc("hour", "block_timestamp").alias("hour")).agg(
             F.count(F.lit(1)).alias("transfers"), sum_usable("amount").alias("amount"),
             F.count_distinct(F.lower("from_address")).alias("senders"))
@@ -139,7 +141,10 @@ def trade_candles_stream(spark: SparkSession, source_dir: str, landed: str, bars
         days = _days(batch.withColumn("day", trade_day()))
         if not days:
             return
-        trades = read_days(spark, landed, days).drop("day")
+        landed_days = read_days(spark, landed, days)
+        if landed_days is None:
+            return
+        trades = landed_days.drop("day")
         rebuilt = M.hourly_candles(trades).withColumn("day", F.to_date(F.timestamp_millis("timestamp")))
         _replace_days(rebuilt, bars)
 
