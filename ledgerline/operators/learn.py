@@ -95,26 +95,28 @@ def classify_deposit_wallets(transfers: DataFrame, labels: DataFrame, seed: int
 
 
 def spread_forecast(curve: DataFrame, column: str = "DGS10_DGS2_spread", lags: int = 5,
-                    train_fraction: float = 0.8) -> DataFrame:
-    """Next-day forecast of a spread from its last ``lags`` values, by linear regression.
-
-    The spread is one calendar-bounded sequence (one row per date), so the ordered window over it
-    is small. The model is fitted on the first ``train_fraction`` of dates; every date gets a
-    forecast of the next observed spread, marked 'train' or 'test'.
+                    train_fraction: float = 0.8, reg: float = 0.1) -> DataFrame:
+    """Next-day forecast of a spread: today's value plus a learned change.
+
+    The change to the next observed value is regressed on the last ``lags`` day-to-day changes and
+    on the distance from the trailing ``lags``-value mean, so the model can only improve on carrying
+    today's value forward where the history shows momentum or mean reversion. The spread is one
+    calendar-bounded sequence (one row per date), so the ordered window over it is small. The model
+    is fitted on the first ``train_fraction`` of dates; every date gets a forecast, marked 'train'
+    or 'test'.
     """
     s = curve.where(F.col(column).isNotNull()).select("date", F.col(column).alias("spread"))
     w = Window.orderBy("date")
-    feats = s
-    for k in range(1, lags):
-        feats = feats.withColumn(f"lag{k}", F.lag("spread", k).over(w))
-    feats = (feats.withColumn("next_spread", F.lead("spread", 1).over(w))
-             .withColumn("_pos", F.percent_rank().over(w)))
-    inputs = ["spread", *[f"lag{k}" for k in range(1, lags)]]
-    complete = feats.where(F.coalesce(*[F.col(c).isNull() for c in inputs[1:]], F.lit(False)) == F.lit(False))
-    complete = complete.dropna(subset=inputs)
+    feats = s.withColumn("next_spread", F.lead("spread", 1).over(w)).withColumn("_pos", F.percent_rank().over(w))
+    for k in range(lags):
+        feats = feats.withColumn(f"d{k}", F.lag("spread", k).over(w) - F.lag("spread", k + 1).over(w))
+    trailing = F.avg("spread").over(w.rowsBetween(-(lags - 1), Window.currentRow))
+    feats = feats.withColumn("dev", F.col("spread") - trailing).withColumn("target", F.col("next_spread") - F.col("spread"))
+    inputs = [f"d{k}" for k in range(lags)] + ["dev"]
+    complete = feats.dropna(subset=inputs)
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    train = assembler.transform(complete.where((F.col("_pos") <= train_fraction) & F.col("next_spread").isNotNull()))
-    model = LinearRegression(featuresCol="features", labelCol="next_spread", regParam=0.01).fit(train)
+    train = assembler.transform(complete.where((F.col("_pos") <= train_fraction) & F.col("target").isNotNull()))
+    model = LinearRegression(featuresCol="features", labelCol="target", regParam=reg).fit(train)
     scored = model.transform(assembler.transform(complete))
-    return scored.select("date", "spread", "next_spread", F.col("prediction").alias("forecast"),
+    return scored.select("date", "spread", "next_spread", (F.col("spread") + F.col("prediction")).alias("forecast"),
                          F.when(F.col("_pos") <= train_fraction, F.lit("train")).otherwise(F.lit("test")).alias("split"))

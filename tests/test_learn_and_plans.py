@@ -36,11 +36,11 @@ def test_classifier_auc_on_held_out_addresses(spark):
     assert auc >= 0.8
 
 
-def test_spread_forecast_beats_the_spread_spread(spark, sf001):
+def test_spread_forecast_is_no_worse_than_carrying_the_value(spark, sf001):
     out = models.spread_forecast(spark, sf001).where("split = 'test' AND next_spread IS NOT NULL")
-    stats = out.agg(F.avg(F.abs(F.col("forecast") - F.col("next_spread"))).alias("mae"),
-                    F.stddev("next_spread").alias("sd")).first()
-    assert out.count() > 0 and stats["mae"] < stats["sd"] * 2
+    stats = out.agg(F.avg(F.abs(F.col("forecast") - F.col("next_spread"))).alias("model"),
+                    F.avg(F.abs(F.col("spread") - F.col("next_spread"))).alias("carry")).first()
+    assert out.count() > 0 and stats["model"] <= 1.1 * stats["carry"]
 
 
 FACT_JOBS = {
