@@ -195,6 +195,23 @@ def latest_vintage(obs: DataFrame) -> DataFrame:
     )
 
 
+def revision_history(obs: DataFrame) -> DataFrame:
+    """Every published vintage of each series and date, with the change from the vintage before.
+
+    Repeated rows of one vintage collapse to their largest parsed value. ``vintage`` numbers the
+    vintages of a date from 1 in publication order; ``revision`` is the value minus the previous
+    vintage's value (NULL for the first vintage or when either is NULL). Each (series, date) has a
+    handful of vintages, so the window per date is small.
+    """
+    per_vintage = (clean_observations(obs).groupBy("series_id", "date", "realtime_start")
+                   .agg(F.max("value").alias("value")))
+    w = Window.partitionBy("series_id", "date").orderBy("realtime_start")
+    prev = F.lag("value").over(w)
+    return per_vintage.select("series_id", "date", "realtime_start",
+                              F.row_number().over(w).cast("int").alias("vintage"), "value",
+                              prev.alias("previous_value"), (F.col("value") - prev).alias("revision"))
+
+
 def quality_report(obs: DataFrame) -> DataFrame:
     """Per series, row counts by defect: invalid dates, missing markers, junk, repeats, revisions."""
     d = parse_date("date")

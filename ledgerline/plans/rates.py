@@ -74,6 +74,12 @@ def latest_vintage_observations(spark: SparkSession, root: str) -> DataFrame:
     return S.latest_vintage(tables.observations(spark, root))
 
 
+def series_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published vintage of each series and date, with the size of each revision."""
+    use_utc(spark)
+    return S.revision_history(tables.observations(spark, root))
+
+
 def observation_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per series, row counts by defect: invalid dates, missing markers, junk, repeats, revisions."""
     use_utc(spark)
@@ -399,6 +405,15 @@ runs AS (
 )
 SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS days, min(s) AS min_spread
 FROM runs WHERE neg GROUP BY run"""
+SERIES_REVISION_HISTORY_SQL = "WITH " + _CLEAN_OBSERVATIONS_CTE + r""",
+per_vintage AS (
+  SELECT series_id, date, realtime_start, max(value) AS value FROM clean GROUP BY series_id, date, realtime_start
+)
+SELECT series_id, date, realtime_start,
+       CAST(row_number() OVER w AS INTEGER) AS vintage, value, lag(value) OVER w AS previous_value,
+       value - lag(value) OVER w AS revision
+FROM per_vintage WINDOW w AS (PARTITION BY series_id, date ORDER BY realtime_start)"""
+
 
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
 JOBS = (
@@ -409,6 +424,7 @@ JOBS = (
     "series_high_water_marks",
     "latest_vintage_observations",
     "observation_quality_report",
+    "series_revision_history",
     "series_window_scan",
     "reverse_repo_history",
     "incremental_yield_load",

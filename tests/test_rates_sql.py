@@ -16,6 +16,7 @@ CASES = {
     "series_high_water_marks": (rates.series_high_water_marks, rates.SERIES_HIGH_WATER_MARKS_SQL),
     "latest_vintage_observations": (rates.latest_vintage_observations, rates.LATEST_VINTAGE_OBSERVATIONS_SQL),
     "observation_quality_report": (rates.observation_quality_report, rates.OBSERVATION_QUALITY_REPORT_SQL),
+    "series_revision_history": (rates.series_revision_history, rates.SERIES_REVISION_HISTORY_SQL),
     "series_window_scan": (rates.series_window_scan, rates.SERIES_WINDOW_SCAN_SQL),
     "reverse_repo_history": (rates.reverse_repo_history, rates.REVERSE_REPO_HISTORY_SQL),
     "daily_series_changes": (rates.daily_series_changes, rates.DAILY_SERIES_CHANGES_SQL),
