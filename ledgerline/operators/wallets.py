@@ -98,6 +98,31 @@ def canonical_registry(registry: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("copies")))
 
 
+def staleness(registry: DataFrame, labels: DataFrame, transactions: DataFrame, as_of,
+              dormant_days: int = 90, prefixes: Sequence[str] = DEFAULT_PREFIXES) -> DataFrame:
+    """Registered wallets whose exchange label changed or that stopped receiving transactions.
+
+    One row per canonical registry address. ``label_entity`` is the smallest lower-cased matching
+    exchange name among the address's label rows now; ``entity_changed`` is true when it is missing
+    or differs from the registered entity. ``dormant`` is true when the last received transaction is
+    missing or older than ``dormant_days`` before ``as_of``.
+    """
+    reg = canonical_registry(registry).select("address", F.col("entity").alias("registry_entity"))
+    current = (exchange_labels(labels, prefixes).where(F.col("address").isNotNull())
+               .groupBy(F.lower("address").alias("address"))
+               .agg(F.min(F.lower("address_name")).alias("label_entity")))
+    last = (transactions.where(F.col("to_address").isNotNull())
+            .select(F.lower("to_address").alias("address"), "block_timestamp")
+            .join(reg.select("address"), "address", "left_semi")
+            .groupBy("address").agg(F.max("block_timestamp").alias("last_received")))
+    cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {int(dormant_days)} DAYS")
+    out = reg.join(current, "address", "left").join(last, "address", "left")
+    return out.select(
+        "address", "registry_entity", "label_entity", "last_received",
+        (F.col("label_entity").isNull() | (F.col("label_entity") != F.col("registry_entity"))).alias("entity_changed"),
+        (F.col("last_received").isNull() | (F.col("last_received") < cutoff)).alias("dormant"))
+
+
 def activity_span(registry: DataFrame, transactions: DataFrame) -> DataFrame:
     """First and last received transaction, and the count received, of every registered address."""
     keys = registry_keys(registry)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.functions import utc_datetime
 from ledgerline.operators import wallets as W
 from ledgerline.session import use_utc
 from ledgerline.sources import tables
@@ -75,6 +77,17 @@ def wallet_activity_span(spark: SparkSession, root: str) -> DataFrame:
     return W.activity_span(tables.wallet_registry(spark, root), tables.chain_transactions(spark, root))
 
 
+def registry_staleness_report(spark: SparkSession, root: str, dormant_days: int = 90) -> DataFrame:
+    """Registered wallets whose exchange label changed or that received nothing in the last
+    ``dormant_days`` days before the latest transaction of the table."""
+    use_utc(spark)
+    tx = tables.chain_transactions(spark, root)
+    latest = tx.agg(F.unix_micros(F.max("block_timestamp"))).first()[0]
+    as_of = utc_datetime(latest) if latest is not None else datetime.now(timezone.utc)
+    return W.staleness(tables.wallet_registry(spark, root), tables.address_labels(spark, root), tx, as_of,
+                       dormant_days)
+
+
 @dataclass
 class RegistryLoad:
     """Outcome of a registry load: the inserted rows and the two counts it reports."""
@@ -156,6 +169,26 @@ rx AS (
 )
 SELECT k.address, r.first_received, r.last_received, COALESCE(r.received, 0) AS received
 FROM keys k LEFT JOIN rx r USING (address)"""
+REGISTRY_STALENESS_REPORT_SQL = r"""
+WITH reg AS (
+  SELECT lower(address) AS address, min(lower(entity)) AS registry_entity FROM wallet_registry
+  WHERE address IS NOT NULL GROUP BY 1
+),
+cur AS (
+  SELECT lower(address) AS address, min(lower(address_name)) AS label_entity FROM address_labels
+  WHERE address IS NOT NULL
+    AND (starts_with(lower(address_name), 'binance ') OR starts_with(lower(address_name), 'binance-'))
+  GROUP BY 1
+),
+tx AS (SELECT lower(to_address) AS address, block_timestamp AT TIME ZONE 'UTC' AS ts FROM chain_transactions
+       WHERE to_address IS NOT NULL),
+last AS (SELECT address, max(ts) AS last_received FROM tx GROUP BY 1),
+as_of_time AS (SELECT max(block_timestamp AT TIME ZONE 'UTC') AS t FROM chain_transactions)
+SELECT r.address, r.registry_entity, c.label_entity, l.last_received,
+       c.label_entity IS NULL OR c.label_entity <> r.registry_entity AS entity_changed,
+       l.last_received IS NULL OR l.last_received < (SELECT t FROM as_of_time) - INTERVAL 90 DAY AS dormant
+FROM reg r LEFT JOIN cur c USING (address) LEFT JOIN last l USING (address)"""
+
 
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
 JOBS = (
@@ -166,4 +199,5 @@ JOBS = (
     "wallet_pages",
     "registry_canonical",
     "wallet_activity_span",
+    "registry_staleness_report",
 )

@@ -16,6 +16,7 @@ CASES = {
     "wallet_pages": (wallets.wallet_pages, wallets.WALLET_PAGES_SQL),
     "registry_canonical": (wallets.registry_canonical, wallets.REGISTRY_CANONICAL_SQL),
     "wallet_activity_span": (wallets.wallet_activity_span, wallets.WALLET_ACTIVITY_SPAN_SQL),
+    "registry_staleness_report": (wallets.registry_staleness_report, wallets.REGISTRY_STALENESS_REPORT_SQL),
     "fiat_pair_listing": (markets.fiat_pair_listing, markets.FIAT_PAIR_LISTING_SQL),
     "resolve_pairs": (markets.resolve_pairs, markets.RESOLVE_PAIRS_SQL),
     "trade_window_scan": (markets.trade_window_scan, markets.TRADE_WINDOW_SCAN_SQL),
