@@ -96,3 +96,14 @@ def test_watermark_drops_only_rows_behind_it(spark, sf001):
              .agg(F.count(F.lit(1))).collect()}
     for r in out.collect():
         assert r["transfers"] <= exact[r["window_start"]]
+
+
+def test_read_days_lists_only_existing_requested_days(spark):
+    import datetime as dt
+    table = f"{tempfile.mkdtemp()}/t"
+    assert jobs.read_days(spark, table, [dt.date(2024, 1, 1)]) is None
+    rows = [(dt.date(2024, 1, d), d) for d in (1, 2, 3)]
+    spark.createDataFrame(rows, "day date, v int").write.partitionBy("day").parquet(table)
+    got = jobs.read_days(spark, table, [dt.date(2024, 1, 1), dt.date(2024, 1, 3), dt.date(2024, 1, 9)])
+    assert sorted((r["day"], r["v"]) for r in got.collect()) == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 3), 3)]
+    assert jobs.read_days(spark, table, []) is None
