@@ -31,7 +31,7 @@ def jobs() -> dict[str, Job]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerline", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(jobs()))
+    parser.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="one of: " + ", ".join(sorted(jobs())))
     parser.add_argument("--tables", required=True, help="folder holding {name}.parquet tables")
     parser.add_argument("--output", required=True, help="where the result is written as Parquet")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and staged tables")
