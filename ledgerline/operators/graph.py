@@ -37,35 +37,39 @@ def address_edges(transfers: DataFrame, token: str = DEFAULT_TOKEN) -> DataFrame
             .select(F.lower("from_address").alias("src"), F.lower("to_address").alias("dst")))
 
 
-def connected_components(transfers: DataFrame, token: str = DEFAULT_TOKEN,
-                         max_rounds: int = 1000) -> DataFrame:
-    """Every address with the smallest address of its undirected component and the component size.
+def component_labels(links: DataFrame) -> DataFrame:
+    """Every node of the links ``(src, dst)`` with the smallest node of its component as ``label``.
 
     Minimum-label propagation with pointer jumping: each round a node takes the smallest label
     among itself and its neighbours, then the label of its label. Labels only fall and stay
-    inside the component, so the fixed point labels each component with its smallest node.
+    inside the component, so the rounds end, and the fixed point labels each component with its
+    smallest node.
     """
-    _ensure_checkpoint_dir(transfers)
-    directed = address_edges(transfers, token)
-    nodes = directed.select(F.col("src").alias("node")).union(directed.select(F.col("dst").alias("node"))).distinct()
-    links = directed.where(F.col("src") != F.col("dst"))
+    _ensure_checkpoint_dir(links)
+    links = links.select("src", "dst")
     edges = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = edges.transform(_checkpointed)
-    labels = nodes.select("node", F.col("node").alias("label")).transform(_checkpointed)
-    for _ in range(max_rounds):
+    # The first round needs no join: a node's neighbours still carry their own names.
+    labels = (edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_low"))
+              .select("node", F.least("node", "_low").alias("label")).transform(_checkpointed))
+    changed = True
+    while changed:
         offered = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        stepped = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
+        stepped = labels.join(offered, "node").select("node", F.least("label", "offer").alias("label"),
+                                                      F.col("label").alias("old"))
+        jumped = (stepped.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.node"))
+                  .select(F.col("a.node").alias("node"), F.least("a.label", "b.label").alias("label"),
+                          F.col("a.old").alias("old")))
         updated = jumped.transform(_checkpointed)
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+        changed = not updated.where(F.col("label") != F.col("old")).isEmpty()
+        labels = updated.select("node", "label")
+    return labels
+
+
+def connected_components(transfers: DataFrame, token: str = DEFAULT_TOKEN) -> DataFrame:
+    """Every address with the smallest address of its undirected component and the component size."""
+    labels = component_labels(address_edges(transfers, token))
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
     return labels.select(F.col("node").alias("address"), F.col("label").alias("component")) \
         .join(sizes, "component").select("address", "component", "size")

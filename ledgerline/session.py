@@ -7,7 +7,6 @@ the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,40 +34,24 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, as the URI or path configured.
 
     On a cluster the setting must be present. A local session without it gets a fresh folder of its
     own, which is also registered as the checkpoint directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return _local_path(configured).rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="ledgerline-")
     spark.sparkContext.setCheckpointDir(local)
-    try:
-        spark.conf.set("spark.checkpoint.dir", local)
-    except Exception:
-        # Some sessions refuse runtime changes of core settings; the context already has the folder.
-        pass
     return local
 
 
-def _local_path(path: str) -> str:
-    """A ``file:`` URI as a plain local path; other paths and URIs are returned unchanged."""
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        return "/" + rest.lstrip("/")
-    return path
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared folder, for one run of one job."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new, unused folder under the shared folder, for one run of one job.
+
+    Spark creates the folder when the job first writes to it.
+    """
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

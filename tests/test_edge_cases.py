@@ -215,10 +215,9 @@ def test_default_request_tag(spark):
     assert got == {1: "binance_eur_USDT_2024-03-01_14:05", 2: "desk_review_8"}
 
 
-def test_local_checkpoint_uris_become_paths():
-    from ledgerline.session import _local_path
-    assert _local_path("file:/tmp/a") == "/tmp/a" and _local_path("file:///tmp/a") == "/tmp/a"
-    assert _local_path("hdfs://nn/x") == "hdfs://nn/x" and _local_path("/tmp/b") == "/tmp/b"
+def test_run_folders_keep_the_configured_uri(spark):
+    from ledgerline.session import run_dir
+    assert run_dir(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/job-")
 
 
 def test_many_series_align_on_date(spark):
