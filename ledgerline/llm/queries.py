@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import simhash, toxicity
+from ledgerline.llm import decontamination, pieces, secrets, simhash, toxicity
 from ledgerline.llm.tables import corpus_table
 
 
@@ -16,3 +16,19 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and verdict of every document, learned from the labelled ones outside the held-out part."""
     return toxicity.score_documents(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it is covered."""
+    return decontamination.benchmark_matches(corpus_table(spark, root, "documents"),
+                                             corpus_table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document, with those in encoded parts at their places in the text."""
+    return secrets.find_secrets(corpus_table(spark, root, "documents"))
+
+
+def sentencepiece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.encode_documents(corpus_table(spark, root, "documents"), pieces.read_model())
