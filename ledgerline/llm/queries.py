@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import decontamination, pieces, secrets, simhash, toxicity
+from ledgerline.llm import chat, decontamination, pieces, quality, secrets, simhash, toxicity, warc
 from ledgerline.llm.tables import corpus_table
 
 
@@ -32,3 +32,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def sentencepiece_tokens(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     return pieces.encode_documents(corpus_table(spark, root, "documents"), pieces.read_model())
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload and whether it is stored or a revisit."""
+    return warc.archive_pages(corpus_table(spark, root, "pages"))
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The logged conversations that no longer one continues, as training texts."""
+    return chat.format_conversations(corpus_table(spark, root, "conversations"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score and verdict of every document, learned from the labelled ones outside the held-out part."""
+    return quality.score_documents(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"))
