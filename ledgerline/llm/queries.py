@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, decontamination, pieces, quality, secrets, simhash, toxicity, warc
+from ledgerline.llm import bm25, chat, decontamination, pieces, quality, secrets, simhash, toxicity, warc, wavelet
 from ledgerline.llm.tables import corpus_table
 
 
@@ -47,3 +48,15 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score and verdict of every document, learned from the labelled ones outside the held-out part."""
     return quality.score_documents(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level BPE ids of every document, written as wavelet matrices and read back."""
+    return wavelet.encode_and_index(corpus_table(spark, root, "documents"), wavelet.read_tokenizer())
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents by BM25 for the whole text of every document whose id is divisible by 100."""
+    docs = corpus_table(spark, root, "documents")
+    asked = docs.where(F.col("doc_id") % 100 == 0)
+    return bm25.search(docs, asked.select(F.col("doc_id").alias("query_id"), "text"))
