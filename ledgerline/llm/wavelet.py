@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -33,8 +33,8 @@ END_ID = 2
 #: Ids in a shard, but for a last document that goes beyond it.
 SHARD_IDS = 1_000_000
 
-#: Encoded words a Python worker keeps for later batches.
-CACHED_WORDS = 1_000_000
+#: Encoded words, and runs between spaces, that a Python worker keeps for later batches.
+CACHED_WORDS = 800_000
 
 #: Bytes of a plane between two running counts.
 COUNT_BYTES = 64
@@ -131,34 +131,56 @@ class WaveletMatrix:
 class Encoder:
     """Byte-level BPE with the tokenizers library, each distinct word encoded once.
 
-    Texts are cut before a space that a word follows, where the tokenizer's own rule always cuts too.
+    Texts are cut before a space that a word follows and before a sign that follows a letter or digit,
+    where the tokenizer's own rule always cuts too. Runs between single spaces are kept as well, since
+    looking one up is cheaper than cutting it.
     """
 
     #: White space as the tokenizer's rule has it.
     _GAP = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-    _WORDS = re.compile(f" ?[^{_GAP}]+|[{_GAP}]+(?![^{_GAP}])|[{_GAP}]+")
+    #: Signs that always part from a letter or digit before them.
+    _SIGN = r"!-/:-@\[-`{-~"
+    _WORD = re.compile(rf" ?[^\W_]++(?:(?=[{_SIGN}])|[^{_GAP}]*)| ?[^{_GAP}]+|[{_GAP}]+(?![^{_GAP}])|[{_GAP}]+")
+    _LOOSE_SPACE = re.compile(rf"^ | (?:[{_GAP}]|$)")
 
     def __init__(self, model: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self._cache: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        self._runs: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False))
+        return (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _is_special(self, text: str) -> bool:
+        return any(token in text for token in self.special)
+
+    def _encode_words(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text from those of its words; texts with special tokens are left to the tokenizer."""
+        special = self._is_special("\n".join(texts))
+        cut = [[t] if special and self._is_special(t) else self._WORD.findall(t) for t in texts]
+        words = self._known(self._words, set(chain.from_iterable(cut)), self._encode)
+        return (b"".join(map(words, parts)) for parts in cut)
+
+    @staticmethod
+    def _known(cache: dict[str, bytes], needed: set[str], encode: Callable) -> Callable[[str], bytes]:
+        """Looks up what is ``needed``, once what the cache lacks is encoded."""
+        missing = needed - cache.keys()
+        if len(cache) + len(missing) > CACHED_WORDS:
+            cache.clear()
+            missing = needed
+        missing = list(missing)
+        cache.update(zip(missing, encode(missing)))
+        return cache.__getitem__
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        cut = [[t] if any(s in t for s in self.special) else self._WORDS.findall(t) for t in texts]
-        distinct = set(chain.from_iterable(cut))
-        missing = distinct - self._cache.keys()
-        if len(self._cache) + len(missing) > CACHED_WORDS:
-            self._cache.clear()
-            missing = distinct
-        missing = list(missing)
-        self._cache.update(zip(missing, self._encode(missing)))
-        known = self._cache.__getitem__
-        return [b"".join(map(known, words)) for words in cut]
+        cut = [[t] if self._LOOSE_SPACE.search(t) or self._is_special(t) else t.split(" ") for t in texts]
+        firsts = self._encode_words([runs[0] for runs in cut])
+        rest = [runs[1:] for runs in cut]
+        runs = self._known(self._runs, set().union(*rest), lambda missing: self._encode_words([f" {run}" for run in missing]))
+        return [first + b"".join(map(runs, parts)) for first, parts in zip(firsts, rest)]
 
 
 @lru_cache(maxsize=2)
