@@ -33,5 +33,5 @@ def training_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: in
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # The sample's size is bounded by ``rows``, so it can go to every executor.
-    return (docs.join(F.broadcast(known), docs[id_col] == F.col("_id"))
-            .select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), "label"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(known), "_id").select("text", "label")

@@ -132,15 +132,16 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: in
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each component, the document with the smallest id.
 
-    Rows that share an id are one document; one of them stays. Documents with a NULL id have no name
-    to be kept by and stay only if their component has no other member; then all of them stay.
+    Rows that share an id are one document; one of them stays. Rows with a NULL id cannot be told apart
+    by it and all stay.
     """
     groups = near_duplicates(docs, shingle, distance, id_col, text_col)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(id_col).count()
-    kept = stored(kept, "simhash-kept")
-    single, repeated = kept.where("count = 1 or " + id_col + " is null"), kept.where("count > 1").dropna()
-    on = lambda right: docs[id_col].eqNullSafe(right[id_col])
-    once = docs.join(single, on(single), "left_semi")
-    if repeated.isEmpty():
-        return once
-    return once.union(docs.join(repeated, on(repeated), "left_semi").dropDuplicates([id_col]))
+    kept = stored(groups.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("_id")).count(),
+                  "simhash-kept")
+
+    def chosen(ids: DataFrame) -> DataFrame:
+        return docs.join(ids, docs[id_col] == ids["_id"], "left_semi")
+
+    once = chosen(kept.where("count = 1")).union(docs.where(F.col(id_col).isNull()))
+    repeated = kept.where("count > 1")
+    return once if repeated.isEmpty() else once.union(chosen(repeated).dropDuplicates([id_col]))

@@ -45,8 +45,8 @@ MIN_EXCEPTION_DOCUMENTS = 5
 LOOKALIKES = str.maketrans("авекмнорстухіјѕԁԛԝһαβεικνορτυχωıłøđ", "abekmhopctyxijsdqwhabeikvoptuxwilod")
 
 #: Digits and signs read as letters when a letter follows in the same word.
-LEET = str.maketrans("0134578@$!", "oieastbasi")
-_LEET_RUN = re.compile(r"(?<!\S)[a-z]*[0134578@$!]+(?=[a-z])[a-z0134578@$!]*")
+LEET = str.maketrans("0134578@$", "oieastbas")
+_LEET_RUN = re.compile(r"[0134578@$]+(?=[a-z])")
 _GAP = re.compile(r"[\W_]+")
 
 
@@ -54,17 +54,12 @@ def fold(text: str | None) -> str:
     """The text's words in folded form, each with a space before and after it."""
     text = (text or "").lower()
     if not text.isascii():
-        text = "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c)) \
-            if _needs_decomposing(text) else text
-        text = text.translate(LOOKALIKES)
+        plain = (c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+        text = "".join(plain).translate(LOOKALIKES)
     text = _LEET_RUN.sub(lambda m: m[0].translate(LEET), text)
     return f" {_GAP.sub(' ', text).strip()} "
 
 
-def _needs_decomposing(text: str) -> bool:
-    return not unicodedata.is_normalized("NFKD", text)
-
-
 @dataclass
 class Lexicon:
     """Weighted word beginnings, exception phrases, and the curve that turns hits into a score."""

@@ -4,9 +4,9 @@ A capture is one fetched page: a response (or revisit) record, the request that
 about it. The records refer to each other by ``WARC-Concurrent-To``; ``assemble`` joins them into one
 nested row per capture.
 
-Archives are plain WARC files written and read by Spark's text source, with the record's start line as
-the separator. So they can be split over many tasks, whatever their size, and lie in any store that
-Spark reaches. The first header of each record names its archive's warcinfo record; with that id in the
+Archives are gzipped WARC files, written and read by Spark's text source with the record's start line as
+the separator. So they are read record by record, whatever their size, and lie in any store that Spark
+reaches. The first header of each record names its archive's warcinfo record; with that id in the
 separator no payload can be taken for the start of a record.
 """
 
@@ -58,7 +58,7 @@ def write_archives(records: DataFrame, path: str) -> str:
     head = F.concat(F.lit(_start(archive)), *[F.coalesce(line, F.lit("")) for line in lines],
                     F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit(CRLF * 2))
     records.select(F.concat(head.cast("binary"), block).cast("string").alias("value")) \
-        .write.option("lineSep", CRLF * 2).text(path)
+        .write.option("lineSep", CRLF * 2).option("compression", "gzip").text(path)
     return archive
 
 
