@@ -18,8 +18,8 @@ from ledgerline.operators.common import dedup, top_k
 
 DEFAULT_TOKEN = "USDT"
 TRANSFER_KEY = ("tx_hash", "event_index")
-HEX_HASH = r"^0[xX][0-9a-fA-F]{64}$"
-HEX_ADDRESS = r"^0[xX][0-9a-fA-F]{40}$"
+HEX_HASH = r"^0[xX][0-9a-fA-F]{64}\z"
+HEX_ADDRESS = r"^0[xX][0-9a-fA-F]{40}\z"
 
 
 def in_range(c: Column, start=None, end=None) -> Column:

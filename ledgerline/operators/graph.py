@@ -10,6 +10,7 @@ joins against per-node state are many-to-one and AQE splits the hub's partition.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def connected_components(transfers: DataFrame, token: str = DEFAULT_TOKEN) -> Da
 
 
 def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float = 0.85,
-             tolerance: float = 1e-5, max_rounds: int = 500, checkpoint_every: int = 3) -> DataFrame:
+             tolerance: float = 1e-5, checkpoint_every: int = 3) -> DataFrame:
     """Amount-weighted PageRank of addresses; dangling mass is spread evenly and ranks sum to 1.
 
     Edges are deduplicated transfers with a positive amount, weighted by summed amount (self-loops
@@ -107,7 +108,7 @@ def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float =
              .repartition(parts, "node").transform(_checkpointed))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     cached = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         incoming = (edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                     .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inc")))
         base = (1.0 - damping) / n + damping * dangling_mass / n

@@ -66,11 +66,9 @@ def clean_observations(obs: DataFrame) -> DataFrame:
 def collapse_daily(clean: DataFrame) -> DataFrame:
     """One row per (series_id, date) carrying the largest parsed value as ``raw_value``.
 
-    The shuffle is by ``series_id`` alone, so the forward fill that follows reuses it.
+    Repeats and vintages are merged before the forward fill brings the rows of a series together.
     """
-    return (clean.repartition("series_id")
-            .groupBy("series_id", "date")
-            .agg(F.max("value").alias("raw_value")))
+    return clean.groupBy("series_id", "date").agg(F.max("value").alias("raw_value"))
 
 
 def fill_window() -> Window:
@@ -316,6 +314,8 @@ def spread_columns(wide: DataFrame) -> list[str]:
 def long_spreads(wide: DataFrame) -> DataFrame:
     """The spread columns of a yield curve as rows ``(spread, date, value)``, one per curve row."""
     names = spread_columns(wide)
+    if not names:
+        return wide.where(F.lit(False)).select(F.lit("").alias("spread"), "date", F.lit(0.0).alias("value"))
     stacked = wide.select("date", F.explode(F.array(*[
         F.struct(F.lit(n).alias("spread"), quoted(n).alias("value")) for n in names])).alias("s"))
     return stacked.select("s.spread", "date", "s.value")

@@ -24,7 +24,6 @@ PERIOD_START = datetime(2022, 1, 1, 0, 0, 0)
 PERIOD_END = datetime(2024, 12, 31, 0, 0, 0)
 REGISTRY_LABEL = "CEX"
 PAGE_SIZE = 100_000
-ROW_CAP = 7_000_000
 
 
 def exchange_labels(labels: DataFrame, prefixes: Sequence[str] = DEFAULT_PREFIXES) -> DataFrame:
@@ -72,7 +71,7 @@ def number_wallets(active: DataFrame) -> DataFrame:
     return numbered.select("rownum", "address", "entity", "label")
 
 
-def page_wallets(numbered: DataFrame, page_size: int = PAGE_SIZE, cap: int | None = ROW_CAP) -> DataFrame:
+def page_wallets(numbered: DataFrame, page_size: int = PAGE_SIZE, cap: int | None = None) -> DataFrame:
     """Pages of fixed size over the numbered rows, up to an optional row cap."""
     rows = numbered if cap is None else numbered.where(F.col("rownum") <= F.lit(cap))
     return rows.select(F.floor((F.col("rownum") - 1) / F.lit(page_size)).cast("bigint").alias("page"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +15,7 @@ from ledgerline.functions import clean_tag_text, utc_datetime
 from ledgerline.operators import flows as FL
 from ledgerline.operators import graph as G
 from ledgerline.session import run_dir, use_utc
-from ledgerline.sinks.tables import clustered, write_csv
+from ledgerline.sinks.tables import clustered, export_folder, write_csv
 from ledgerline.sources import tables
 
 DEFAULT_TAG = "usdt_flows"
@@ -90,20 +91,25 @@ def _flow_frame(spark: SparkSession, root: str, tag: str, token: str, start, end
                                tag_value(spark, tag), token, start, end)
 
 
+def partition_name(value: str) -> str:
+    """A partition value as Spark writes it in folder names."""
+    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)
+
+
 def append_flow_table(flows: DataFrame, table: str) -> int:
-    """Append flows to the flow table, partitioned by day; returns the rows written."""
+    """Append flows to the flow table, partitioned by tag and day; returns the rows written."""
     metrics = Observation("flow_append")
     out = flows.to(schemas.FLOW_TABLE).withColumn("day", F.to_date("date"))
-    out = clustered(out, ["day"], ["tx_hash"]).observe(metrics, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("append").partitionBy("day").parquet(table)
+    out = clustered(out, ["label", "day"], ["tx_hash"]).observe(metrics, F.count(F.lit(1)).alias("rows"))
+    out.write.mode("append").partitionBy("label", "day").parquet(table)
     return int(metrics.get["rows"])
 
 
 def stablecoin_flows(spark: SparkSession, root: str, start=None, end=None, tag: str = DEFAULT_TAG,
                      token: str = FL.DEFAULT_TOKEN, export_dir: str | None = None,
                      table: str | None = None, single_file: bool = False) -> DataFrame:
-    """Labelled token transfers of a period: exported as CSV in a folder named for the tag, in date
-    order, and appended to the flow table. A failed write raises.
+    """Labelled token transfers of a period: exported as CSV in a folder named for the tag and period, in
+    date order, and appended to the flow table. A failed write raises.
 
     The export is written as part files in date order (parts read in name order give the rows in
     order); ``single_file`` funnels them into one file for small periods.
@@ -115,7 +121,7 @@ def stablecoin_flows(spark: SparkSession, root: str, start=None, end=None, tag:
     _flow_frame(spark, root, tag, token, start, end).write.parquet(f"{base}/staged")
     flows = spark.read.schema(schemas.FLOW_TABLE).parquet(f"{base}/staged")
     label = tag_value(spark, tag)
-    write_csv(flows, f"{export_dir or base + '/export'}/{label}", order_by=["date", "tx_hash"],
+    write_csv(flows, export_folder(export_dir or f"{base}/export", label, start, end), order_by=["date", "tx_hash"],
               single_file=single_file)
     append_flow_table(flows, table or f"{base}/flow_table")
     return flows
@@ -142,7 +148,7 @@ def stablecoin_flows_daily(spark: SparkSession, root: str, start: datetime | Non
     sliced.select("slice_start", *schemas.FLOW_TABLE.fieldNames()).write.parquet(f"{base}/staged")
     out = spark.read.parquet(f"{base}/staged")
     write_csv(out.withColumn("slice_date", F.date_format("slice_start", "yyyy-MM-dd")).drop("slice_start"),
-              export_dir or f"{base}/export", order_by=["date", "tx_hash"], partition_by=["slice_date"])
+              export_folder(export_dir or f"{base}/export", tag_value(spark, tag), start, end), order_by=["date", "tx_hash"], partition_by=["slice_date"])
     if table is not None:
         append_flow_table(out.drop("slice_start"), table)
     per_slice = {str(r["slice_start"]): r["rows"] for r in rows_per_slice(out).collect()}
@@ -157,19 +163,19 @@ def rows_per_slice(sliced: DataFrame) -> DataFrame:
 
 def flow_table_load(spark: SparkSession, root: str, start=None, end=None, tag: str = DEFAULT_TAG,
                     token: str = FL.DEFAULT_TOKEN, table: str | None = None) -> DataFrame:
-    """Load a tag's flows into the flow table, replacing that tag's earlier rows for the same days.
+    """Load a tag's flows into the flow table, replacing all of that tag's earlier rows.
 
-    The table is partitioned by day and tag; the write overwrites only the (day, tag) partitions it
-    produces (dynamic partition overwrite), so a rerun after a stop or a success leaves exactly one
-    load of the tag and leaves other tags untouched. Returns the table's rows carrying the tag.
+    The table is partitioned by tag and day; the write replaces the tag's partition as a whole, so a
+    rerun after a stop or a success leaves exactly one load of the tag, also where a day has lost its
+    rows, and leaves other tags untouched. Returns the table's rows carrying the tag.
     """
     use_utc(spark)
     table = table or f"{run_dir(spark, 'flow-table')}/flows"
     label = tag_value(spark, tag)
     flows = _flow_frame(spark, root, tag, token, start, end)
-    (clustered(flows.to(schemas.FLOW_TABLE).withColumn("day", F.to_date("date")), ["day", "label"], ["tx_hash"])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "label").parquet(table))
+    (clustered(flows.to(schemas.FLOW_TABLE).drop("label").withColumn("day", F.to_date("date")), ["day"], ["tx_hash"])
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("day").parquet(f"{table}/label={partition_name(label)}"))
     stored_schema = StructType(schemas.FLOW_TABLE.fields + [StructField("day", DateType(), True)])
     stored = spark.read.schema(stored_schema).parquet(table)
     return stored.where(F.col("label") == F.lit(label)).select(*schemas.FLOW_TABLE.fieldNames())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ledgerline import schemas
 from ledgerline.functions import clean_tag, clean_tag_text, default_tag, ts_lit, wall_clock_to_ms
 from ledgerline.operators import markets as M
 from ledgerline.session import run_dir, use_utc
-from ledgerline.sinks.tables import clustered, write_csv
+from ledgerline.sinks.tables import clustered, export_folder, write_csv
 from ledgerline.sources import tables
 
 
@@ -152,7 +152,10 @@ def fiat_market_report(spark: SparkSession, root: str, exchange: str | None = No
             first["start_time"], first["end_time"]
         tag = tag if tag is not None else first["tag"]
     markets = tables.markets(spark, root)
-    resolve_one(spark, markets, exchange, base, quote)
+    symbol = resolve_one(spark, markets, exchange, base, quote)
+    market = (F.col("exchange") == exchange) & (F.col("symbol") == symbol)
+    if start is not None and end is not None:
+        market = market & F.col("timestamp").between(*(int(t.replace(tzinfo=timezone.utc).timestamp() * 1000) for t in (start, end)))
     req = spark.createDataFrame([(0, exchange, base, quote, start, end, tag)],
                                 "request_id long, exchange string, base string, quote string, "
                                 "start_time timestamp_ntz, end_time timestamp_ntz, tag string")
@@ -160,7 +163,8 @@ def fiat_market_report(spark: SparkSession, root: str, exchange: str | None = No
     base_dir = run_dir(spark, "fiat-market-report")
     # The request's bars are built once and staged; the summary, the export, the table append and
     # the returned rows all read the staged bars.
-    M.trades_or_candles(resolved, tables.trades(spark, root), tables.candles(spark, root)) \
+    # Constants of the one market reach both scans.
+    M.trades_or_candles(resolved, tables.trades(spark, root).where(market), tables.candles(spark, root).where(market)) \
         .write.parquet(f"{base_dir}/bars")
     bars = spark.read.parquet(f"{base_dir}/bars")
     summary = M.market_summary(resolved, bars)
@@ -170,7 +174,7 @@ def fiat_market_report(spark: SparkSession, root: str, exchange: str | None = No
     out = spark.read.schema(schemas.MARKET_TABLE).parquet(f"{base_dir}/report")
     if export:
         label = clean_tag_text(tag) if tag is not None else tags.first()["label"]
-        write_csv(out.select("date", *M.BAR_COLUMNS), f"{export_dir or base_dir + '/export'}/{label}",
+        write_csv(out.select("date", *M.BAR_COLUMNS), export_folder(export_dir or f"{base_dir}/export", label, start, end),
                   order_by=["date"], single_file=True)
     (clustered(out, ["exchange"], ["symbol", "date"])
      .write.mode("append").partitionBy("exchange").parquet(market_table or f"{base_dir}/market_table"))
@@ -206,7 +210,7 @@ def candle_export(spark: SparkSession, root: str, exchange: str | None = None, s
         c = c.where(F.col("timestamp") <= wall_clock_to_ms(ts_lit(end)))
     out = c.select(F.timestamp_millis("timestamp").alias("date"), *M.BAR_COLUMNS)
     label = clean_tag_text(tag or f"{exchange}_{symbol.replace('/', '_')}")
-    write_csv(out, f"{export_dir or run_dir(spark, 'candle-export')}/{label}", order_by=["date"], single_file=True)
+    write_csv(out, export_folder(export_dir or run_dir(spark, "candle-export"), label, start, end), order_by=["date"], single_file=True)
     return out
 
 

@@ -18,9 +18,8 @@ from ledgerline.sinks.tables import audit_row, table_exists, write_audit_row, wr
 from ledgerline.sources import tables
 
 _LOG = logging.getLogger(__name__)
-# First date loaded into an empty yields table, and the last date of the default observation range.
+# First date loaded into an empty yields table.
 HISTORY_START = date(1968, 1, 1)
-HISTORY_END = date(2025, 4, 8)
 
 
 def yield_curve(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAULT_SERIES,
@@ -30,6 +29,7 @@ def yield_curve(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAUL
     curve = S.yield_curve(tables.observations(spark, root), series, spreads, start, end)
     if curve.missing:
         _LOG.warning("requested series without rows: %s", ", ".join(curve.missing))
+    _LOG.info("rows left out for invalid dates: %d", curve.invalid_dates())
     return curve.frame.orderBy("date")
 
 
@@ -87,8 +87,8 @@ def observation_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_window_scan(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAULT_SERIES,
-                       start=HISTORY_START, end=HISTORY_END) -> DataFrame:
-    """Raw rows of the chosen series between two dates, both inclusive, as fetched."""
+                       start=HISTORY_START, end=None) -> DataFrame:
+    """Raw rows of the chosen series from ``start`` to ``end``, both inclusive and None for open, as fetched."""
     use_utc(spark)
     return S.window_scan(tables.observations(spark, root), series, start, end)
 
@@ -205,7 +205,7 @@ def incremental_yield_load(spark: SparkSession, root: str, target: str | None =
         audit = audit or f"{base}/load_audit_log"
     today = today or date.today()
     columns = curve_schema_columns(series, spreads)
-    latest = None
+    latest = start = None
     try:
         latest = latest_stored_date(spark, target)
         start, end, status = load_window(latest, today)
@@ -228,10 +228,10 @@ def incremental_yield_load(spark: SparkSession, root: str, target: str | None =
                                          status="success"))
     except Exception as exc:
         write_audit_row(audit, audit_row(spark, project_id=None, dataset_id=None, table_name=target,
-                                         start_date=None, end_date=today, row_count=0, status="failed",
-                                         error_message=str(exc)[:2000]))
+                                         start_date=start, end_date=today, row_count=0, status="failed",
+                                         error_message=str(exc)))
         raise
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(_curve_struct(columns)).parquet(target)
     return stored.where(F.col("date") > F.lit(latest)) if latest is not None else stored
 
 

@@ -50,8 +50,8 @@ def wallet_numbering(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wallet_pages(spark: SparkSession, root: str, page_size: int = W.PAGE_SIZE,
-                 cap: int | None = W.ROW_CAP) -> DataFrame:
-    """The numbered active wallets split into fixed-size pages up to a row cap; page counts are logged."""
+                 cap: int | None = None) -> DataFrame:
+    """The numbered active wallets split into fixed-size pages, all or up to ``cap`` rows; page counts are logged."""
     use_utc(spark)
     pages = W.page_wallets(wallet_numbering(spark, root), page_size, cap)
     report_pages(pages)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,15 @@ def write_audit_row(path: str, row: DataFrame) -> None:
     row.coalesce(1).write.mode("append").parquet(path)
 
 
+def export_folder(base: str, tag: str, start=None, end=None) -> str:
+    """The folder of one export: below its tag, named for its period, so that periods lie side by side.
+
+    ``period=...`` reads back as a column when the tag's folder is read as one table.
+    """
+    first, last = ("open" if t is None else re.sub(r"[^0-9T]", "", str(t).replace(" ", "T")) for t in (start, end))
+    return f"{base}/{tag}/period={first}_{last}"
+
+
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
               partition_by: list[str] | None = None, single_file: bool = False) -> None:
     """CSV with a header; timestamps written as 'yyyy-MM-dd HH:mm:ss' in UTC.
@@ -68,7 +78,7 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
     Rows are range-partitioned and sorted on the partition and order columns, so part files read
     in name order give the rows in order and a large folder is still written by many tasks. With
     ``single_file`` the sorted rows go to one file; with ``partition_by`` each value gets its own
-    folder.
+    folder. A folder that exists is never replaced; the write raises.
     """
     out = df
     keys = [*(partition_by or []), *(order_by or [])]
@@ -76,11 +86,11 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
         out = out.orderBy(*keys)
     if single_file:
         out = out.coalesce(1)
-    writer = (out.write.mode("overwrite").option("header", True)
+    writer = (out.write.mode("errorifexists").option("header", True)
               .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-__all__ = ["write_table", "table_exists", "audit_row", "write_audit_row", "write_csv"]
+__all__ = ["write_table", "table_exists", "audit_row", "write_audit_row", "write_csv", "export_folder"]

@@ -37,10 +37,12 @@ def trade_day():
 
 
 def landing_stream(spark: SparkSession, source_dir: str, schema: StructType,
-                   max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream over a landing folder, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+                   files_per_batch: int | None = None) -> DataFrame:
+    """A stream over a landing folder, oldest files first; a batch takes all new files or the given number."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -86,7 +88,7 @@ def land_new(batch: DataFrame, table: str, key: Sequence[str], day: str = "day")
 
 
 def transfer_dedup_stream(spark: SparkSession, source_dir: str, landed: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Land each transfer once, whatever the delay between its copies; partitioned by day."""
     use_utc(spark)
 
@@ -94,7 +96,7 @@ def transfer_dedup_stream(spark: SparkSession, source_dir: str, landed: str, che
         fresh = land_new(batch.withColumn("day", transfer_day()), landed, FL.TRANSFER_KEY)
         clustered(fresh, ["day"], ["tx_hash"]).write.mode("append").partitionBy("day").parquet(landed)
 
-    stream = landing_stream(spark, source_dir, schemas.TRANSFERS)
+    stream = landing_stream(spark, source_dir, schemas.TRANSFERS, files_per_batch)
     return _start(stream, checkpoint, handle, available_now, "transfer_dedup")
 
 
@@ -103,7 +105,7 @@ def _replace_days(frame: DataFrame, table: str) -> None:
 
 
 def hourly_token_totals_stream(spark: SparkSession, source_dir: str, landed: str, totals: str,
-                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                               checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep hourly per-token totals (rows, usable amount, distinct senders) up to date.
 
     Every batch lands its new transfers, then rebuilds the totals of the days it touched from the
@@ -125,12 +127,12 @@ def hourly_token_totals_stream(spark: SparkSession, source_dir: str, landed: str
             F.count_distinct(F.lower("from_address")).alias("senders"))
         _replace_days(hourly, totals)
 
-    stream = landing_stream(spark, source_dir, schemas.TRANSFERS)
+    stream = landing_stream(spark, source_dir, schemas.TRANSFERS, files_per_batch)
     return _start(stream, checkpoint, handle, available_now, "hourly_token_totals")
 
 
 def trade_candles_stream(spark: SparkSession, source_dir: str, landed: str, bars: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep hourly bars per market up to date from the trade stream; open and close follow
     (timestamp, trade_id), not arrival, because changed days are rebuilt from landed trades."""
     use_utc(spark)
@@ -148,13 +150,13 @@ def trade_candles_stream(spark: SparkSession, source_dir: str, landed: str, bars
         rebuilt = M.hourly_candles(trades).withColumn("day", F.to_date(F.timestamp_millis("timestamp")))
         _replace_days(rebuilt, bars)
 
-    stream = landing_stream(spark, source_dir, schemas.TRADES)
+    stream = landing_stream(spark, source_dir, schemas.TRADES, files_per_batch)
     return _start(stream, checkpoint, handle, available_now, "trade_candles")
 
 
 def labelled_flows_stream(spark: SparkSession, source_dir: str, labels: DataFrame, flow_table: str,
                           checkpoint: str, token: str = FL.DEFAULT_TOKEN,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Label newly landed token transfers with sender and receiver entities and append them.
 
     A transfer already in the flow table (same tx_hash and event_index) is not appended again.
@@ -169,14 +171,14 @@ def labelled_flows_stream(spark: SparkSession, source_dir: str, labels: DataFram
             "to_entity", "amount", "day")
         clustered(labelled, ["day"], ["tx_hash"]).write.mode("append").partitionBy("day").parquet(flow_table)
 
-    stream = landing_stream(spark, source_dir, schemas.TRANSFERS)
+    stream = landing_stream(spark, source_dir, schemas.TRANSFERS, files_per_batch)
     return _start(stream, checkpoint, handle, available_now, "labelled_flows")
 
 
 def registry_insert_stream(spark: SparkSession, source_dir: str, labels: DataFrame, registry: str,
                            checkpoint: str, prefixes: Sequence[str] = W.DEFAULT_PREFIXES,
                            start=W.PERIOD_START, end=W.PERIOD_END,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Insert an exchange wallet into the registry as soon as a qualifying incoming transaction lands.
 
     The entity comes from the wallet's label rows, so it is the same whichever transaction
@@ -190,22 +192,24 @@ def registry_insert_stream(spark: SparkSession, source_dir: str, labels: DataFra
         fresh = W.new_wallets(active, current).to(schemas.WALLET_REGISTRY).checkpoint(eager=True)
         fresh.write.mode("append").parquet(registry)
 
-    stream = landing_stream(spark, source_dir, schemas.CHAIN_TRANSACTIONS)
+    stream = landing_stream(spark, source_dir, schemas.CHAIN_TRANSACTIONS, files_per_batch)
     return _start(stream, checkpoint, handle, available_now, "registry_inserts")
 
 
 def watermarked_flow_windows(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                              token: str = FL.DEFAULT_TOKEN, delay: str = "1 hour", width: str = "1 hour",
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Hourly token totals emitted once per window under an event-time watermark on block time.
 
     Windows are final once the watermark (latest block time seen minus ``delay``) passes their
-    end; rows landing after that are dropped, which bounds the state kept.
+    end; rows landing after that are dropped, which bounds the state kept. A transfer delivered
+    again counts once.
     """
     use_utc(spark)
-    stream = landing_stream(spark, source_dir, schemas.TRANSFERS)
+    stream = landing_stream(spark, source_dir, schemas.TRANSFERS, files_per_batch)
     windows = (stream.where(F.col("symbol") == F.lit(token))
                .withWatermark("block_timestamp", delay)
+               .dropDuplicates([*FL.TRANSFER_KEY, "block_timestamp"])
                .groupBy(F.window("block_timestamp", width).alias("w"))
                .agg(F.count(F.lit(1)).alias("transfers"), sum_usable("amount").alias("amount"))
                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
