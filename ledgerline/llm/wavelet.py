@@ -11,14 +11,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,10 +30,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 #: Ids in a shard, but for a last document that goes beyond it.
-SHARD_IDS = 1_000_000
+SHARD_IDS = 250_000
 
-#: Encoded words, and runs between spaces, that a Python worker keeps for later batches.
-CACHED_WORDS = 800_000
+#: Encoded words that a Python worker keeps for later batches.
+CACHED_WORDS = 1_000_000
 
 #: Bytes of a plane between two running counts.
 COUNT_BYTES = 64
@@ -132,8 +131,7 @@ class Encoder:
     """Byte-level BPE with the tokenizers library, each distinct word encoded once.
 
     Texts are cut before a space that a word follows and before a sign that follows a letter or digit,
-    where the tokenizer's own rule always cuts too. Runs between single spaces are kept as well, since
-    looking one up is cheaper than cutting it.
+    where the tokenizer's own rule always cuts too.
     """
 
     #: White space as the tokenizer's rule has it.
@@ -141,46 +139,27 @@ class Encoder:
     #: Signs that always part from a letter or digit before them.
     _SIGN = r"!-/:-@\[-`{-~"
     _WORD = re.compile(rf" ?[^\W_]++(?:(?=[{_SIGN}])|[^{_GAP}]*)| ?[^{_GAP}]+|[{_GAP}]+(?![^{_GAP}])|[{_GAP}]+")
-    _LOOSE_SPACE = re.compile(rf"^ | (?:[{_GAP}]|$)")
 
     def __init__(self, model: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[str, bytes] = {}
-        self._runs: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         return (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def _is_special(self, text: str) -> bool:
-        return any(token in text for token in self.special)
-
-    def _encode_words(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text from those of its words; texts with special tokens are left to the tokenizer."""
-        special = self._is_special("\n".join(texts))
-        cut = [[t] if special and self._is_special(t) else self._WORD.findall(t) for t in texts]
-        words = self._known(self._words, set(chain.from_iterable(cut)), self._encode)
-        return (b"".join(map(words, parts)) for parts in cut)
-
-    @staticmethod
-    def _known(cache: dict[str, bytes], needed: set[str], encode: Callable) -> Callable[[str], bytes]:
-        """Looks up what is ``needed``, once what the cache lacks is encoded."""
-        missing = needed - cache.keys()
-        if len(cache) + len(missing) > CACHED_WORDS:
-            cache.clear()
-            missing = needed
-        missing = list(missing)
-        cache.update(zip(missing, encode(missing)))
-        return cache.__getitem__
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        cut = [[t] if self._LOOSE_SPACE.search(t) or self._is_special(t) else t.split(" ") for t in texts]
-        firsts = self._encode_words([runs[0] for runs in cut])
-        rest = [runs[1:] for runs in cut]
-        runs = self._known(self._runs, set().union(*rest), lambda missing: self._encode_words([f" {run}" for run in missing]))
-        return [first + b"".join(map(runs, parts)) for first, parts in zip(firsts, rest)]
+        """The ids of each text as little-endian 32-bit integers; texts with special tokens are not cut."""
+        cut = [[t] if any(s in t for s in self.special) else self._WORD.findall(t) for t in texts]
+        found = [list(map(self._words.get, words)) for words in cut]
+        missing = list({word for words, ids in zip(cut, found) if None in ids for word, i in zip(words, ids) if i is None})
+        fresh = dict(zip(missing, self._encode(missing)))
+        if len(self._words) + len(fresh) > CACHED_WORDS:
+            self._words.clear()
+        self._words.update(fresh)
+        return [b"".join(ids) if None not in ids else b"".join([fresh[word] if i is None else i for word, i in zip(words, ids)])
+                for words, ids in zip(cut, found)]
 
 
 @lru_cache(maxsize=2)
@@ -264,8 +243,13 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                     ["part", "shard", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
     docs = shards.mapInArrow(run, "part int, shard int, doc_id long, inside long, n_tokens long, ids_crc32 long")
-    earlier = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per shard
-    bases = shards.select("part", "shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("base"))
+    def before(window) -> Column:
+        return F.coalesce(F.sum("n_ids").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    sizes = shards.select("part", "shard", "n_ids")
+    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n_ids")).select("part", before(Window.orderBy("part")).alias("base"))
+    inside = sizes.select("part", "shard", before(Window.partitionBy("part").orderBy("shard")).alias("offset"))
+    bases = inside.join(parts, "part").select("part", "shard", (F.col("base") + F.col("offset")).alias("base"))
     return docs.join(bases, ["part", "shard"]).select("doc_id", (F.col("base") + F.col("inside")).alias("start"),
                                                       "n_tokens", "ids_crc32")
 
