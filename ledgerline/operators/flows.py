@@ -194,32 +194,38 @@ def cumulative_netflows(daily: DataFrame) -> DataFrame:
                         F.sum("transfers").over(w).alias("transfers_to_date"))
 
 
-def exchange_deposits(transfers: DataFrame, labels: DataFrame, entity: str = "binance",
+def exchange_deposits(transfers: DataFrame, labels: DataFrame, period: Column, entity: str = "binance",
                       token: str = DEFAULT_TOKEN) -> DataFrame:
-    """Deduplicated token transfers into the entity's addresses from addresses outside it."""
+    """Deposits into the entity's addresses from addresses outside it: one row per ``period`` and sender.
+
+    Transfers are summed per period and pair of addresses before they meet the labels, and per period
+    and sender before the entity's own senders are taken out, so a busy address never reaches a join
+    with all its transfers.
+    """
     m = members(labels, entity)
+    totals = [F.sum("amount").alias("amount"), F.sum("transfers").alias("transfers")]
     t = dedup_transfers(token_transfers(transfers, token),
-                        ["block_timestamp", "from_address", "to_address", "amount"]).select(
-        "block_timestamp", F.lower("from_address").alias("sender"), F.lower("to_address").alias("receiver"),
-        "amount")
-    into = t.join(m.withColumnRenamed("address", "receiver"), "receiver", "left_semi")
+                        ["block_timestamp", "from_address", "to_address", "amount"])
+    pairs = t.groupBy(period.alias("period"), F.lower("from_address").alias("sender"),
+                      F.lower("to_address").alias("receiver")).agg(
+        sum_usable("amount").alias("amount"), F.count(F.lit(1)).alias("transfers"))
+    into = (pairs.join(m.withColumnRenamed("address", "receiver"), "receiver", "left_semi")
+            .groupBy("period", "sender").agg(*totals))
     return into.join(m.withColumnRenamed("address", "sender"), "sender", "left_anti")
 
 
 def exchange_deposits_daily(transfers: DataFrame, labels: DataFrame, entity: str = "binance") -> DataFrame:
     """Per UTC day: deposits into the entity, their usable amount and distinct senders."""
-    d = exchange_deposits(transfers, labels, entity)
-    return d.groupBy(F.to_date("block_timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("transfers"), sum_usable("amount").alias("amount"),
-        F.count_distinct("sender").alias("senders"))
+    d = exchange_deposits(transfers, labels, F.to_date("block_timestamp"), entity)
+    return d.groupBy(F.col("period").alias("day")).agg(
+        F.sum("transfers").alias("transfers"), F.sum("amount").alias("amount"), F.count("sender").alias("senders"))
 
 
 def top_exchange_depositors(transfers: DataFrame, labels: DataFrame, entity: str = "binance",
                             k: int = 10) -> DataFrame:
     """Per calendar month, the k senders that sent the most to the entity, ties by sender."""
-    d = exchange_deposits(transfers, labels, entity)
-    per_sender = d.groupBy(F.trunc(F.to_date("block_timestamp"), "month").alias("month"), "sender").agg(
-        sum_usable("amount").alias("amount"), F.count(F.lit(1)).alias("transfers"))
+    month = F.trunc(F.to_date("block_timestamp"), "month")
+    per_sender = exchange_deposits(transfers, labels, month, entity).withColumnRenamed("period", "month")
     ranked = top_k(per_sender, ["month"], [F.col("amount").desc(), F.col("sender").asc()], k,
                    salt_on=F.col("sender"))
     return ranked.select("month", F.col("rank").cast("int").alias("rank"), "sender", "amount", "transfers")
@@ -240,9 +246,10 @@ def unlabelled_heavy_receivers(transfers: DataFrame, labels: DataFrame, k: int =
         .where(F.col("to_address").isNotNull()).select(
         F.lower("to_address").alias("address"), F.lower("from_address").alias("sender"), "amount")
     known = labels.where(F.col("address").isNotNull()).select(F.lower("address").alias("address"))
-    per = (t.join(known, "address", "left_anti").groupBy("address").agg(
+    # Summed before the join, so a busy receiver meets the labels as one row.
+    per = t.groupBy("address").agg(
         sum_usable("amount").alias("amount"), F.count(F.lit(1)).alias("transfers"),
-        F.count_distinct("sender").alias("senders")))
+        F.count_distinct("sender").alias("senders")).join(known, "address", "left_anti")
     ranked = top_k(per, [], [F.col("amount").desc(), F.col("address").asc()], k, salt_on=F.col("address"))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "address", "amount", "transfers", "senders")
 

@@ -111,9 +111,7 @@ def staleness(registry: DataFrame, labels: DataFrame, transactions: DataFrame, a
                .groupBy(F.lower("address").alias("address"))
                .agg(F.min(F.lower("address_name")).alias("label_entity")))
     last = (transactions.where(F.col("to_address").isNotNull())
-            .select(F.lower("to_address").alias("address"), "block_timestamp")
-            .join(reg.select("address"), "address", "left_semi")
-            .groupBy("address").agg(F.max("block_timestamp").alias("last_received")))
+            .groupBy(F.lower("to_address").alias("address")).agg(F.max("block_timestamp").alias("last_received")))
     cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {int(dormant_days)} DAYS")
     out = reg.join(current, "address", "left").join(last, "address", "left")
     return out.select(
@@ -126,11 +124,9 @@ def activity_span(registry: DataFrame, transactions: DataFrame) -> DataFrame:
     """First and last received transaction, and the count received, of every registered address."""
     keys = registry_keys(registry)
     received = (transactions.where(F.col("to_address").isNotNull())
-                .select(F.lower("to_address").alias("address"), "block_timestamp")
-                .join(keys, "address", "left_semi")
-                .groupBy("address").agg(F.min("block_timestamp").alias("first_received"),
-                                        F.max("block_timestamp").alias("last_received"),
-                                        F.count(F.lit(1)).alias("received")))
+                .groupBy(F.lower("to_address").alias("address"))
+                .agg(F.min("block_timestamp").alias("first_received"), F.max("block_timestamp").alias("last_received"),
+                     F.count(F.lit(1)).alias("received")))
     return (keys.join(received, "address", "left")
             .select("address", "first_received", "last_received",
                     F.coalesce("received", F.lit(0)).cast("bigint").alias("received")))

@@ -108,7 +108,8 @@ def load_new_wallets(spark: SparkSession, labels: DataFrame, transactions: DataF
     """
     use_utc(spark)
     registry = spark.read.parquet(registry_path)
-    active = W.active_wallets(labels, transactions, prefixes, start, end)
+    # Kept, since both counting and comparing read it and the transactions are large.
+    active = W.active_wallets(labels, transactions, prefixes, start, end).checkpoint(eager=True)
     fresh = W.new_wallets(active, registry)
     # Materialise the inserts before appending, since the registry being read is also the target.
     batch = fresh.to(schemas.WALLET_REGISTRY).checkpoint(eager=True)
@@ -120,6 +121,12 @@ def load_new_wallets(spark: SparkSession, labels: DataFrame, transactions: DataF
     return RegistryLoad(batch, candidates, inserted)
 
 
+def registry_load(spark: SparkSession, root: str, registry: str) -> DataFrame:
+    """Append the active exchange wallets that the table at ``registry`` lacks; returns the appended rows."""
+    return load_new_wallets(spark, tables.address_labels(spark, root), tables.chain_transactions(spark, root),
+                            registry).inserted
+
+
 # Expected-result SQL (DuckDB) over the landed tables, stating what the jobs above return with their
 # default parameters (prefixes 'binance ' and 'binance-', period 2022-01-01 to 2024-12-31 00:00).
 
@@ -192,6 +199,7 @@ FROM reg r LEFT JOIN cur c USING (address) LEFT JOIN last l USING (address)"""
 
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
 JOBS = (
+    "registry_load",
     "exchange_label_filter",
     "active_wallets",
     "new_wallets",

@@ -91,3 +91,35 @@ def test_registry_activity_reads_only_needed_columns(spark, sf001):
     text = plan_text(wallets.active_wallets(spark, sf001))
     schemas_read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert any("to_address" in s and "value" not in s and "status" not in s for s in schemas_read)
+
+
+ADDRESS_JOBS = {
+    "unlabelled_heavy_receivers": flows.unlabelled_heavy_receivers,
+    "top_exchange_depositors": flows.top_exchange_depositors,
+    "exchange_deposits_daily": flows.exchange_deposits_daily,
+    "wallet_activity_span": wallets.wallet_activity_span,
+    "registry_staleness_report": wallets.registry_staleness_report,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ADDRESS_JOBS))
+def test_busy_addresses_are_summed_before_they_are_joined(spark, sf001, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ADDRESS_JOBS[name](spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    facts = [i for i, line in enumerate(lines) if "Relation" in line and "block_timestamp" in line or
+             "Relation" in line and "tx_hash" in line]
+    assert facts
+    for fact in facts:
+        # The operators above the fact table, from the table upwards.
+        above, level = [], depth[fact]
+        for i in range(fact - 1, -1, -1):
+            if depth[i] < level:
+                above.append(lines[i])
+                level = depth[i]
+        first_join = next(i for i, line in enumerate(above) if "Join" in line)
+        assert any("Aggregate" in line and ("sum(" in line or "max(" in line) for line in above[:first_join])
