@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import flows as FL
 from ledgerline.operators import graph as G
-from ledgerline.plans import flows, rates
+from ledgerline.operators import markets as M
+from ledgerline.plans import flows, markets, rates
 from ledgerline.sources import tables
 
 
@@ -126,6 +127,19 @@ def test_series_quantiles_within_one_percent(spark, sf001):
     assert_rank_within(vals, got, (0.01, 0.25, 0.5, 0.75, 0.99))
 
 
+def test_trade_size_quantiles_within_one_percent(spark, sf001):
+    trades = M.dedup_trades(tables.trades(spark, sf001), ["timestamp", "amount"])
+    values, counts = defaultdict(list), defaultdict(int)
+    day = F.to_date(F.timestamp_millis("timestamp"))
+    for exchange, symbol, when, amount in trades.select("exchange", "symbol", day, "amount").collect():
+        counts[exchange, symbol, when] += 1
+        if amount is not None:
+            values[exchange, symbol, when].append(amount)
+    out = {(r["exchange"], r["symbol"], r["day"]): r for r in markets.trade_size_quantiles(spark, sf001).collect()}
+    assert {key: r["n"] for key, r in out.items()} == counts
+    assert_rank_within(values, {key: (r["p50"], r["p99"]) for key, r in out.items()}, (0.5, 0.99))
+
+
 def test_approx_distinct_senders_within_bounds(spark, sf001):
     t = FL.token_transfers(tables.transfers(spark, sf001))
     exact = {r[0]: (r[1], r[2], r[3]) for r in t.groupBy(F.to_date("block_timestamp")).agg(

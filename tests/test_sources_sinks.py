@@ -92,6 +92,10 @@ def test_candle_export_writes_utc_text(spark, sf001):
     assert text[0][0].startswith("date,open,high,low,close,volume")
     assert len(text) == out.count() + 1
     assert all(len(line[0].split(",")[0]) == 19 for line in text[1:])
+    fields = [line[0].split(",") for line in text[1:]]
+    written = [(date, *[float(x) if x else None for x in rest]) for date, *rest in fields]
+    bars = out.select(F.date_format("date", "yyyy-MM-dd HH:mm:ss"), "open", "high", "low", "close", "volume")
+    assert sorted(map(str, written)) == sorted(str(tuple(r)) for r in bars.collect())
 
 
 def test_write_modes(spark):
