@@ -17,7 +17,6 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Characters stripped from both ends of a tag.
 TAG_STRIP = " \t\r\n"
 HOUR_MS = 3_600_000
-DAY_MS = 86_400_000
 
 
 def _col(c) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
-    DAY_MS, HOUR_MS, floor_to, ms_to_timestamp, nan_to_null, round_half_even, usable, wall_clock_to_ms,
+    HOUR_MS, floor_to, ms_to_timestamp, nan_to_null, round_half_even, usable, wall_clock_to_ms,
 )
 from ledgerline.operators.common import dedup, top_k
 
@@ -84,11 +84,14 @@ def with_request_ms(resolved: DataFrame) -> DataFrame:
             .withColumn("end_ms", wall_clock_to_ms("end_time")))
 
 
-def _request_days(req: DataFrame, last_ms: Column) -> DataFrame:
-    """One row per request and UTC day its range touches, from start_ms up to ``last_ms``."""
-    first_day = F.floor(F.col("start_ms") / F.lit(DAY_MS))
-    last_day = F.floor(last_ms / F.lit(DAY_MS))
-    return req.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+def _request_hours(req: DataFrame, last_ms: Column) -> DataFrame:
+    """One row per request and UTC hour its range touches, from start_ms up to ``last_ms``.
+
+    Hours rather than days, so that a busy market's day is joined by many tasks.
+    """
+    first_hour = F.floor(F.col("start_ms") / F.lit(HOUR_MS))
+    last_hour = F.floor(last_ms / F.lit(HOUR_MS))
+    return req.withColumn("_hour", F.explode(F.sequence(first_hour, last_hour)))
 
 
 def dedup_trades(trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -101,24 +104,24 @@ def dedup_candles(candles: DataFrame, columns: list[str] | None = None) -> DataF
     return dedup(candles, CANDLE_KEY, columns)
 
 
-def _requested(facts: DataFrame, req_days: DataFrame) -> DataFrame:
-    """Fact rows of the (exchange, symbol, day) keys some request touches, before deduplication.
+def _requested(facts: DataFrame, req_hours: DataFrame) -> DataFrame:
+    """Fact rows of the (exchange, symbol, hour) keys some request touches, before deduplication.
 
-    A semi join against the distinct request keys, so only the requested market-days are shuffled
+    A semi join against the distinct request keys, so only the requested market-hours are shuffled
     for deduplication; copies of a row share its key, so none is lost.
     """
-    keys = req_days.select("exchange", "symbol", "_day").distinct()
-    return (facts.withColumn("_day", F.floor(F.col("timestamp") / F.lit(DAY_MS)))
-            .join(keys, ["exchange", "symbol", "_day"], "left_semi"))
+    keys = req_hours.select("exchange", "symbol", "_hour").distinct()
+    return (facts.withColumn("_hour", F.floor(F.col("timestamp") / F.lit(HOUR_MS)))
+            .join(keys, ["exchange", "symbol", "_hour"], "left_semi"))
 
 
 def trade_window(resolved: DataFrame, trades: DataFrame) -> DataFrame:
     """Trades of each resolved request's market with start_ms <= timestamp < end_ms, each once."""
     req = with_request_ms(resolved.where("resolved")).where(F.col("end_ms") > F.col("start_ms"))
-    req = _request_days(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"),
-                        F.col("end_ms") - 1)
-    t = dedup(_requested(trades, req), TRADE_KEY, ["_day", "timestamp", "price", "amount", "side"])
-    j = t.join(req, ["exchange", "symbol", "_day"]).where(
+    req = _request_hours(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"),
+                         F.col("end_ms") - 1)
+    t = dedup(_requested(trades, req), TRADE_KEY, ["_hour", "timestamp", "price", "amount", "side"])
+    j = t.join(req, ["exchange", "symbol", "_hour"]).where(
         (F.col("timestamp") >= F.col("start_ms")) & (F.col("timestamp") < F.col("end_ms")))
     return j.select("request_id", "exchange", "symbol", "trade_id", "timestamp", "price", "amount", "side")
 
@@ -149,9 +152,9 @@ def trades_or_candles(resolved: DataFrame, trades: DataFrame, candles: DataFrame
     with_trades = tw.select("request_id").distinct()
     req = (with_request_ms(resolved.where("resolved")).where(F.col("end_ms") >= F.col("start_ms"))
            .join(with_trades, "request_id", "left_anti"))
-    req = _request_days(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"), F.col("end_ms"))
-    c = dedup(_requested(candles, req), CANDLE_KEY, ["_day", *BAR_COLUMNS])
-    candle_bars = (c.join(req, ["exchange", "symbol", "_day"])
+    req = _request_hours(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"), F.col("end_ms"))
+    c = dedup(_requested(candles, req), CANDLE_KEY, ["_hour", *BAR_COLUMNS])
+    candle_bars = (c.join(req, ["exchange", "symbol", "_hour"])
                    .where((F.col("timestamp") >= F.col("start_ms")) & (F.col("timestamp") <= F.col("end_ms")))
                    .select("request_id", F.lit("candles").alias("source"), "timestamp", *BAR_COLUMNS))
     return trade_bars.unionByName(candle_bars)

@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerline.operators.learn import deposit_wallet_targets
+from ledgerline.operators.markets import trade_window
 from ledgerline.plans import flows, markets, models, rates, wallets
 from ledgerline.sources import tables
 from tests.conftest import data_root
@@ -123,3 +124,21 @@ def test_busy_addresses_are_summed_before_they_are_joined(spark, sf001, name):
                 level = depth[i]
         first_join = next(i for i, line in enumerate(above) if "Join" in line)
         assert any("Aggregate" in line and ("sum(" in line or "max(" in line) for line in above[:first_join])
+
+
+def test_a_busy_market_day_is_spread_over_tasks(spark):
+    start = 1_704_067_200_000  # 2024-01-01 in UTC
+    trades = spark.range(2400).selectExpr(
+        "'kraken' AS exchange", "'USDT/EUR' AS symbol", "id AS trade_id", f"{start} + id * 36000 AS timestamp",
+        "1.0D AS price", "1.0D AS amount", "'buy' AS side")
+    request = spark.sql("""SELECT 1L AS request_id, 'kraken' AS exchange, 'USDT/EUR' AS symbol, true AS resolved,
+        TIMESTAMP '2024-01-01 00:00:00' AS start_time, TIMESTAMP '2024-01-02 00:00:00' AS end_time""")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        tasks = trade_window(request, trades).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sum(n for _, n in tasks) == 2400 and len(tasks) >= 4
