@@ -178,3 +178,55 @@ def deposit_attribution(transfers: DataFrame, labels: DataFrame, min_sweeps: int
     return (per.where((F.col("sweeps") >= min_sweeps) & (F.col("to_hot") == F.col("sweeps"))
                       & (F.col("entity") == F.col("entity_hi")))
             .select("address", "entity", "sweeps", "amount"))
+
+
+def largest_unlabelled_sender(transfers: DataFrame, labels: DataFrame, token: str = DEFAULT_TOKEN) -> str | None:
+    """The unlabelled sender of the token's largest transfer, the smallest address if several; None if none."""
+    known = labels.where(F.col("address").isNotNull()).select(F.lower("address").alias("src"))
+    row = (_payments(transfers, token).groupBy("src").agg(F.max("amount").alias("amount"))
+           .join(known, "src", "left_anti").orderBy(F.desc("amount"), "src").first())
+    return None if row is None else row["src"]
+
+
+def _payments(transfers: DataFrame, token: str) -> DataFrame:
+    """Transfers of the token that move a positive amount between two known addresses."""
+    return (token_transfers(transfers, token)
+            .where(F.col("from_address").isNotNull() & F.col("to_address").isNotNull()
+                   & usable("amount") & (F.col("amount") > 0))
+            .select(F.lower("from_address").alias("src"), F.lower("to_address").alias("dst"),
+                    F.col("block_timestamp").alias("at"), "amount"))
+
+
+def funds_trace(transfers: DataFrame, labels: DataFrame, source: str, token: str = DEFAULT_TOKEN) -> DataFrame:
+    """Addresses that funds of ``source`` could have reached, when at the earliest, and through whom.
+
+    A transfer carries funds on if its sender is the source or was reached strictly before it. Exchange
+    wallets can be reached but carry nothing on, since funds mix there, unless the source is one. Each
+    round follows the transfers of the addresses whose earliest time has just fallen; times only fall, so
+    the rounds end with the earliest time of every reachable address, however many transfers away.
+    """
+    _ensure_checkpoint_dir(transfers)
+    source = source.lower()
+    named = (labels.where(F.col("address").isNotNull()).groupBy(F.lower("address").alias("address"))
+             .agg(F.min(F.lower("label")).alias("entity"),
+                  F.coalesce(F.max(F.col("label_type") == F.lit("cex")), F.lit(False)).alias("exchange")))
+    mixing = named.where(F.col("exchange") & (F.col("address") != F.lit(source))).select(F.col("address").alias("src"))
+    edges = (_payments(transfers, token).where(F.col("dst") != F.lit(source)).select("src", "dst", "at").distinct()
+             .join(mixing, "src", "left_anti").transform(_checkpointed))
+    first = edges.where(F.col("src") == F.lit(source)).groupBy(F.col("dst").alias("node")).agg(F.min("at").alias("at"))
+    reached = first.withColumn("fell", F.lit(True)).transform(_checkpointed)
+    while not reached.where("fell").isEmpty():
+        moved = reached.where("fell").select(F.col("node").alias("src"), F.col("at").alias("since"))
+        offers = (edges.join(moved, "src").where(F.col("at") > F.col("since"))
+                  .groupBy(F.col("dst").alias("node")).agg(F.min("at").alias("offer")))
+        earlier = F.col("at").isNull() | (F.col("offer") < F.col("at"))
+        reached = reached.drop("fell").join(offers, "node", "full").select(
+            "node", F.least("at", "offer").alias("at"), F.coalesce(earlier, F.lit(False)).alias("fell")
+        ).transform(_checkpointed)
+    senders = reached.select(F.col("node").alias("src"), F.col("at").alias("since"))
+    arrivals = edges.join(reached.select(F.col("node").alias("dst"), "at"), ["dst", "at"])
+    carrying = (F.col("src") == F.lit(source)) | (F.col("since") < F.col("at"))
+    found = (arrivals.join(senders, "src", "left").where(carrying)
+             .groupBy(F.col("dst").alias("address"), F.col("at").alias("reached_at")).agg(F.min("src").alias("via")))
+    return found.join(named, "address", "left").select(
+        "address", "reached_at", "via", "entity", F.coalesce("exchange", F.lit(False)).alias("exchange"))

@@ -2,8 +2,8 @@
 
 Trades and candles are fact tables keyed by market; one market per exchange is much busier than
 the rest. Requests select time ranges of a market. Matching a request to its trades is a range
-join, so both sides are binned by UTC day: the join is an equi-join on (exchange, symbol, day) and
-the range test runs only within a day, instead of comparing every request with every trade of a
+join, so both sides are binned by UTC hour: the join is an equi-join on (exchange, symbol, hour) and
+the range test runs only within an hour, instead of comparing every request with every trade of a
 busy market.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
-    HOUR_MS, floor_to, ms_to_timestamp, nan_to_null, round_half_even, usable, wall_clock_to_ms,
+    HOUR_MS, floor_to, ms_to_timestamp, nan_to_null, round_half_even, sum_usable, usable,
+    wall_clock_to_ms,
 )
 from ledgerline.operators.common import dedup, top_k
 
@@ -115,15 +116,20 @@ def _requested(facts: DataFrame, req_hours: DataFrame) -> DataFrame:
             .join(keys, ["exchange", "symbol", "_hour"], "left_semi"))
 
 
+def in_periods(periods: DataFrame, facts: DataFrame, key: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """Fact rows of each period's market with start_ms <= timestamp <= last_ms, each once per period."""
+    hours = _request_hours(periods, F.col("last_ms"))
+    rows = dedup(_requested(facts, hours), key, ["_hour", "timestamp", *columns])
+    return rows.join(hours, ["exchange", "symbol", "_hour"]).where(
+        F.col("timestamp").between(F.col("start_ms"), F.col("last_ms")))
+
+
 def trade_window(resolved: DataFrame, trades: DataFrame) -> DataFrame:
     """Trades of each resolved request's market with start_ms <= timestamp < end_ms, each once."""
     req = with_request_ms(resolved.where("resolved")).where(F.col("end_ms") > F.col("start_ms"))
-    req = _request_hours(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"),
-                         F.col("end_ms") - 1)
-    t = dedup(_requested(trades, req), TRADE_KEY, ["_hour", "timestamp", "price", "amount", "side"])
-    j = t.join(req, ["exchange", "symbol", "_hour"]).where(
-        (F.col("timestamp") >= F.col("start_ms")) & (F.col("timestamp") < F.col("end_ms")))
-    return j.select("request_id", "exchange", "symbol", "trade_id", "timestamp", "price", "amount", "side")
+    periods = req.select("request_id", "exchange", "symbol", "start_ms", (F.col("end_ms") - 1).alias("last_ms"))
+    return in_periods(periods, trades, TRADE_KEY, ["price", "amount", "side"]).select(
+        "request_id", "exchange", "symbol", "trade_id", "timestamp", "price", "amount", "side")
 
 
 def _bar_aggregates() -> list[Column]:
@@ -152,14 +158,53 @@ def trades_or_candles(resolved: DataFrame, trades: DataFrame, candles: DataFrame
     with_trades = tw.select("request_id").distinct()
     req = (with_request_ms(resolved.where("resolved")).where(F.col("end_ms") >= F.col("start_ms"))
            .join(with_trades, "request_id", "left_anti"))
-    req = _request_hours(req.select("request_id", "exchange", "symbol", "start_ms", "end_ms"), F.col("end_ms"))
-    c = dedup(_requested(candles, req), CANDLE_KEY, ["_hour", *BAR_COLUMNS])
-    candle_bars = (c.join(req, ["exchange", "symbol", "_hour"])
-                   .where((F.col("timestamp") >= F.col("start_ms")) & (F.col("timestamp") <= F.col("end_ms")))
-                   .select("request_id", F.lit("candles").alias("source"), "timestamp", *BAR_COLUMNS))
+    periods = req.select("request_id", "exchange", "symbol", "start_ms", F.col("end_ms").alias("last_ms"))
+    candle_bars = in_periods(periods, candles, CANDLE_KEY, list(BAR_COLUMNS)).select(
+        "request_id", F.lit("candles").alias("source"), "timestamp", *BAR_COLUMNS)
     return trade_bars.unionByName(candle_bars)
 
 
+def period_changes(resolved: DataFrame, trades: DataFrame, candles: DataFrame) -> DataFrame:
+    """Volume and VWAP of each request's period beside the equally long period right before it.
+
+    Both periods are read in one pass over trades and one over candles. Bars come from the trades if the
+    request's own period has any, else from its stored candles, and the prior period uses the same source.
+    A candle at the request's start belongs to the request only. Requests without bars are left out.
+    """
+    req = with_request_ms(resolved.where("resolved")).where(F.col("end_ms") > F.col("start_ms"))
+    periods = req.select("request_id", "exchange", "symbol", F.col("start_ms").alias("event_ms"), "end_ms",
+                         (2 * F.col("start_ms") - F.col("end_ms")).alias("start_ms"))
+    prior = F.col("timestamp") < F.col("event_ms")
+    traded = in_periods(periods.withColumn("last_ms", F.col("end_ms") - 1), trades, TRADE_KEY, ["price", "amount"])
+    trade_bars = (traded.groupBy("request_id", prior.alias("prior"), floor_to("timestamp", HOUR_MS).alias("hour"))
+                  .agg(*_bar_aggregates()))
+    candle_bars = in_periods(periods.withColumn("last_ms", F.col("end_ms")), candles, CANDLE_KEY,
+                             ["close", "volume"]).withColumn("prior", prior)
+
+    def totals(bars: DataFrame, source: str) -> DataFrame:
+        both = usable("volume") & usable("close")
+        measures = []
+        for name, side in (("", ~F.col("prior")), ("prior_", F.col("prior"))):
+            volume = F.sum(F.when(side, F.coalesce(nan_to_null("volume"), F.lit(0.0))))
+            quote = F.sum(F.when(side & both, F.col("volume") * F.col("close")).when(side, F.lit(0.0)))
+            measures += [volume.alias(f"{name}volume"),
+                         F.try_divide(quote, F.nullif(volume, F.lit(0.0))).alias(f"{name}vwap")]
+        # The volume is NULL only where the period has no bars.
+        return bars.groupBy("request_id").agg(*measures).where(F.col("volume").isNotNull()).select(
+            "request_id", F.struct(F.lit(source).alias("source"), "volume", "prior_volume", "vwap",
+                                   "prior_vwap").alias(source))
+
+    found = totals(trade_bars, "trades").join(totals(candle_bars, "candles"), "request_id", "full").select(
+        "request_id", F.coalesce("trades", "candles").alias("_t")).select("request_id", "_t.*")
+
+    def change(name: str) -> Column:
+        return F.try_divide(F.col(name), F.nullif(F.col(f"prior_{name}"), F.lit(0.0))) - 1
+
+    return req.select("request_id", "exchange", "symbol").join(found, "request_id").select(
+        "request_id", "exchange", "symbol", "source", "volume", "prior_volume", change("volume").alias("volume_change"),
+        "vwap", "prior_vwap", change("vwap").alias("vwap_change"))
+
+
 def summarize_bars(bars: DataFrame) -> DataFrame:
     """Per request: base volume, quote volume and close-weighted VWAP, rounded half to even.
 
@@ -325,17 +370,39 @@ def candle_coverage(candles: DataFrame) -> DataFrame:
         (F.col("_rows") - F.col("bars")).alias("repeated"), "unusable")
 
 
+def stablecoin_trades(trades: DataFrame) -> DataFrame:
+    """Trades of fiat/stablecoin symbols, each once, with their UTC ``day`` and stablecoin ``volume``."""
+    t = classify_pair(dedup_trades(trades, ["timestamp", "price", "amount", "side"]))
+    volume = F.when(F.col("stable_base"), F.col("amount")).otherwise(F.col("price") * F.col("amount"))
+    return t.withColumn("day", F.to_date(ms_to_timestamp("timestamp"))).withColumn("volume", volume)
+
+
 def stablecoin_share(trades: DataFrame) -> DataFrame:
     """Daily share of each stablecoin in the volume traded against each fiat, per exchange."""
     from pyspark.sql import Window
-    t = classify_pair(dedup_trades(trades, ["timestamp", "price", "amount"]))
-    stable_volume = F.when(F.col("stable_base"), F.col("amount")).otherwise(F.col("price") * F.col("amount"))
-    per = t.groupBy("exchange", "fiat", "stablecoin", F.to_date(ms_to_timestamp("timestamp")).alias("day")).agg(
-        F.sum(stable_volume).alias("volume"))
+    per = stablecoin_trades(trades).groupBy("exchange", "fiat", "stablecoin", "day").agg(
+        F.sum("volume").alias("volume"))
     total = F.sum("volume").over(Window.partitionBy("exchange", "fiat", "day"))
     return per.withColumn("share", F.try_divide(F.col("volume"), total))
 
 
+def fiat_stablecoin_demand(trades: DataFrame) -> DataFrame:
+    """Per fiat and UTC day: stablecoin bought and sold with it, and the net amount bought.
+
+    ``side`` says what happened to the base, so a sale of the base buys the stablecoin where that is the
+    quote. Volume of trades without a known side is kept apart.
+    """
+    t = stablecoin_trades(trades)
+    known = F.coalesce(F.col("side").isin("buy", "sell"), F.lit(False))
+    buys = (F.col("side") == F.lit("buy")) == F.col("stable_base")
+    return t.groupBy("fiat", "day").agg(
+        sum_usable(F.when(known & buys, F.col("volume"))).alias("bought"),
+        sum_usable(F.when(known & ~buys, F.col("volume"))).alias("sold"),
+        sum_usable(F.when(~known, F.col("volume"))).alias("unknown"),
+        F.count(F.lit(1)).alias("trades")).select(
+        "fiat", "day", "bought", "sold", "unknown", (F.col("bought") - F.col("sold")).alias("net"), "trades")
+
+
 def trade_size_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 99th percentile of trade size per market and UTC day."""
     t = dedup_trades(trades, ["timestamp", "amount"])

@@ -266,6 +266,20 @@ def exchange_upstream_hops(spark: SparkSession, root: str, entity: str = "binanc
     return G.upstream_hops(tables.transfers(spark, root), tables.address_labels(spark, root), entity)
 
 
+def usdt_funds_trace(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """Where USDT of an address could have gone: addresses reached, when, through whom, at which exchanges.
+
+    Without a source, the unlabelled sender of the largest transfer is followed.
+    """
+    use_utc(spark)
+    transfers, labels = tables.transfers(spark, root), tables.address_labels(spark, root)
+    source = source or G.largest_unlabelled_sender(transfers, labels)
+    if source is None:
+        return spark.createDataFrame(
+            [], "address string, reached_at timestamp, via string, entity string, exchange boolean")
+    return G.funds_trace(transfers, labels, source)
+
+
 def deposit_wallet_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Unlabelled senders whose USDT all goes to one entity's hot wallets, attributed to it."""
     use_utc(spark)
@@ -523,3 +537,26 @@ JOBS = (
     "exchange_upstream_hops",
     "deposit_wallet_attribution",
 )
+
+USDT_FUNDS_TRACE_SQL = r"""
+WITH RECURSIVE paid AS (
+  SELECT lower(from_address) AS s, lower(to_address) AS d, block_timestamp AS ts, amount FROM transfers
+  WHERE symbol = 'USDT' AND from_address IS NOT NULL AND to_address IS NOT NULL AND amount > 0 AND NOT isnan(amount)
+),
+named AS (
+  SELECT lower(address) AS a, min(lower(label)) AS entity, COALESCE(bool_or(label_type = 'cex'), false) AS exchange
+  FROM address_labels WHERE address IS NOT NULL GROUP BY 1
+),
+source AS (SELECT s FROM paid WHERE s NOT IN (SELECT a FROM named) ORDER BY amount DESC, s LIMIT 1),
+e AS (
+  SELECT DISTINCT s, d, ts FROM paid
+  WHERE s NOT IN (SELECT a FROM named WHERE exchange) AND d NOT IN (SELECT s FROM source)
+),
+reach AS (
+  SELECT s, d, ts FROM e WHERE s IN (SELECT s FROM source)
+  UNION SELECT e.s, e.d, e.ts FROM reach r JOIN e ON e.s = r.d AND e.ts > r.ts
+),
+earliest AS (SELECT d, min(ts) AS ts FROM reach GROUP BY d)
+SELECT r.d AS address, r.ts AS reached_at, min(r.s) AS via, n.entity, COALESCE(n.exchange, false) AS exchange
+FROM reach r JOIN earliest f ON f.d = r.d AND f.ts = r.ts LEFT JOIN named n ON n.a = r.d
+GROUP BY r.d, r.ts, n.entity, n.exchange"""

@@ -250,6 +250,20 @@ def stablecoin_share_by_fiat(spark: SparkSession, root: str) -> DataFrame:
     return M.stablecoin_share(tables.trades(spark, root))
 
 
+def fiat_stablecoin_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Daily net amount of stablecoin bought with each fiat currency."""
+    use_utc(spark)
+    return M.fiat_stablecoin_demand(tables.trades(spark, root))
+
+
+def market_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested market period: how volume and price moved against the equally long period before it."""
+    use_utc(spark)
+    changes = M.period_changes(_resolved(spark, root), tables.trades(spark, root), tables.candles(spark, root))
+    return changes.join(tag_requests(tables.market_requests(spark, root)), "request_id").select(
+        "request_id", "tag", *[c for c in changes.columns if c != "request_id"])
+
+
 def trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate daily median and 99th percentile of trade size per market."""
     use_utc(spark)
@@ -490,3 +504,52 @@ JOBS = (
     "trade_time_fields",
     "request_bar_coverage",
 )
+
+FIAT_STABLECOIN_DEMAND_SQL = r"""
+WITH tr AS (SELECT DISTINCT ON (exchange, symbol, trade_id) *, string_split(symbol, '/')[1] AS b,
+                   string_split(symbol, '/')[2] AS q FROM trades WHERE """ + _PAIR_CLASS + r"""),
+v AS (
+  SELECT CASE WHEN b IN """ + _STABLES + r""" THEN q ELSE b END AS fiat, CAST(epoch_ms(timestamp) AS DATE) AS day,
+         CASE WHEN b IN """ + _STABLES + r""" THEN amount ELSE price * amount END AS sv,
+         CASE WHEN side = 'buy' THEN b IN """ + _STABLES + r"""
+              WHEN side = 'sell' THEN q IN """ + _STABLES + r""" END AS buys
+  FROM tr
+)
+SELECT fiat, day, COALESCE(sum(sv) FILTER (WHERE buys AND NOT isnan(sv)), 0) AS bought,
+       COALESCE(sum(sv) FILTER (WHERE NOT buys AND NOT isnan(sv)), 0) AS sold,
+       COALESCE(sum(sv) FILTER (WHERE buys IS NULL AND NOT isnan(sv)), 0) AS unknown,
+       COALESCE(sum(CASE WHEN buys THEN sv WHEN NOT buys THEN -sv END) FILTER (WHERE NOT isnan(sv)), 0) AS net,
+       count(*) AS trades
+FROM v GROUP BY fiat, day"""
+
+MARKET_EVENT_STUDY_SQL = "WITH " + _RESOLVED_CTE + r""",
+events AS (
+  SELECT q.request_id, q.exchange, q.symbol, q.start_ms, q.end_ms, 2 * q.start_ms - q.end_ms AS prior_ms, b.source
+  FROM resolved q JOIN (SELECT DISTINCT request_id, source FROM bars) b USING (request_id)
+  WHERE q.end_ms > q.start_ms
+),
+prior_bars AS (
+  SELECT e.request_id, arg_max(t.price, (t.timestamp, t.trade_id)) AS close, sum(t.amount) AS volume
+  FROM events e JOIN tr t ON t.exchange = e.exchange AND t.symbol = e.symbol
+  WHERE e.source = 'trades' AND t.timestamp >= e.prior_ms AND t.timestamp < e.start_ms
+  GROUP BY e.request_id, t.timestamp - t.timestamp % 3600000
+  UNION ALL
+  SELECT e.request_id, c.close, c.volume FROM events e JOIN cd c ON c.exchange = e.exchange AND c.symbol = e.symbol
+  WHERE e.source = 'candles' AND c.timestamp >= e.prior_ms AND c.timestamp < e.start_ms
+),
+sides AS (
+  SELECT request_id, false AS prior, close, volume FROM bars
+  UNION ALL SELECT request_id, true, close, volume FROM prior_bars
+),
+totals AS (
+  SELECT request_id, prior, COALESCE(sum(volume) FILTER (WHERE NOT isnan(volume)), 0) AS volume,
+         COALESCE(sum(volume * close) FILTER (WHERE NOT isnan(volume) AND NOT isnan(close)), 0) AS quote
+  FROM sides GROUP BY request_id, prior
+),
+rates AS (SELECT request_id, prior, volume, quote / nullif(volume, 0) AS vwap FROM totals),
+tags AS (""" + REQUEST_TAGS_SQL + r""")
+SELECT e.request_id, g.tag, e.exchange, e.symbol, e.source, a.volume, p.volume AS prior_volume,
+       a.volume / nullif(p.volume, 0) - 1 AS volume_change, a.vwap, p.vwap AS prior_vwap,
+       a.vwap / nullif(p.vwap, 0) - 1 AS vwap_change
+FROM events e JOIN tags g USING (request_id) JOIN rates a ON a.request_id = e.request_id AND NOT a.prior
+LEFT JOIN rates p ON p.request_id = e.request_id AND p.prior"""
