@@ -17,7 +17,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import flows, markets, models, rates, wallets
+from ledgerline.plans import demand, flows, markets, models, rates, wallets
 from ledgerline.session import recommended_conf
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -26,7 +26,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes a session and a folder of tables, by name."""
     found: dict[str, Job] = {}
-    for module in (rates, flows, wallets, markets, models):
+    for module in (rates, flows, wallets, markets, demand, models):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

@@ -285,6 +285,19 @@ def normalize_candle_time(candles: DataFrame, for_table: bool = False) -> DataFr
     return out
 
 
+def merge_bars(earlier: DataFrame, fetched: DataFrame) -> DataFrame:
+    """One bar per market and instant from two sources, whose times may come in different forms.
+
+    Where both hold a bar, the fetched one counts, since an earlier export may have caught an unfinished
+    hour. Bars whose time cannot be read have no place in a history and are left out.
+    """
+    key = ["exchange", "symbol", "date"]
+    sides = [normalize_candle_time(bars, for_table=True).select(*key, *BAR_COLUMNS, F.lit(rank).alias("_rank"))
+             for rank, bars in enumerate((earlier, fetched))]
+    both = sides[0].unionByName(sides[1]).where(F.col("date").isNotNull())
+    return both.groupBy(*key).agg(F.max_by(F.struct(*BAR_COLUMNS), "_rank").alias("_bar")).select(*key, "_bar.*")
+
+
 def recent_trades(trades: DataFrame, k: int = 5) -> DataFrame:
     """The k latest trades of every market by (timestamp, trade_id) descending."""
     t = dedup_trades(trades, ["timestamp", "price", "amount"])

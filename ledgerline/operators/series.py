@@ -162,6 +162,14 @@ def yield_curve(obs: DataFrame, series: Sequence[str] = DEFAULT_SERIES,
     return YieldCurve(wide, present, missing, quarantine)
 
 
+def vintage_curve(obs: DataFrame, series: Sequence[str] = DEFAULT_SERIES,
+                  spreads: Iterable[tuple[str, str]] = DEFAULT_SPREADS) -> DataFrame:
+    """The yield curve from the most recently published value of each series and date."""
+    values = latest_vintage(obs.where(F.col("series_id").isin(list(series))))
+    filled = forward_fill(values.select("series_id", "date", F.col("value").alias("raw_value")))
+    return add_spreads(align_series(filled, series), spreads)
+
+
 def missing_series(obs: DataFrame, series: Sequence[str], start=None, end=None) -> DataFrame:
     """Requested series with no row with a valid date in [start, end]."""
     spark = obs.sparkSession

@@ -95,3 +95,8 @@ SELECT date, DGS10, DGS2, FEDFUNDS, DGS10 - DGS2 AS DGS10_DGS2_spread, DGS10 - F
        COALESCE(inflow, 0) AS exchange_inflow, COALESCE(outflow, 0) AS exchange_outflow,
        COALESCE(volume, 0) AS stablecoin_volume
 FROM days JOIN rates USING (date)"""
+
+JOBS = (
+    "trade_flow_reconciliation",
+    "macro_market_panel",
+)

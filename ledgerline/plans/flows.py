@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline import schemas
-from ledgerline.functions import clean_tag_text, utc_datetime
+from ledgerline.functions import clean_tag_text, utc_datetime, utc_text
 from ledgerline.operators import flows as FL
 from ledgerline.operators import graph as G
 from ledgerline.session import run_dir, use_utc
 from ledgerline.sinks.tables import clustered, export_folder, write_csv
 from ledgerline.sources import tables
+from ledgerline.sources.payloads import read_exports
 
 DEFAULT_TAG = "usdt_flows"
 _LOG = logging.getLogger(__name__)
@@ -171,16 +172,47 @@ def flow_table_load(spark: SparkSession, root: str, start=None, end=None, tag: s
     """
     use_utc(spark)
     table = table or f"{run_dir(spark, 'flow-table')}/flows"
-    label = tag_value(spark, tag)
-    flows = _flow_frame(spark, root, tag, token, start, end)
+    return replace_tag(_flow_frame(spark, root, tag, token, start, end), tag_value(spark, tag), table)
+
+
+def replace_tag(flows: DataFrame, label: str, table: str) -> DataFrame:
+    """Make the flows the only rows of their tag in the flow table; returns the tag's stored rows."""
     (clustered(flows.to(schemas.FLOW_TABLE).drop("label").withColumn("day", F.to_date("date")), ["day"], ["tx_hash"])
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(f"{table}/label={partition_name(label)}"))
     stored_schema = StructType(schemas.FLOW_TABLE.fields + [StructField("day", DateType(), True)])
-    stored = spark.read.schema(stored_schema).parquet(table)
+    stored = flows.sparkSession.read.schema(stored_schema).parquet(table)
     return stored.where(F.col("label") == F.lit(label)).select(*schemas.FLOW_TABLE.fieldNames())
 
 
+def export_months(flows: DataFrame, archive: str, tag: str) -> None:
+    """Export flows as CSV, one folder per UTC calendar month below their tag; existing exports are kept.
+
+    The tag and the period show in where an export lies, so its rows hold neither.
+    """
+    month = F.trunc(F.to_date("date"), "month")
+    rows = flows.drop("date_UTC", "label")
+    # One row per calendar month.
+    for first in sorted(r[0] for r in flows.select(month).distinct().collect()):
+        following = (first + timedelta(days=31)).replace(day=1)
+        period = rows.where((F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(following)))
+        write_csv(period, export_folder(archive, tag, first, following - DAY), order_by=["date", "tx_hash"])
+
+
+def reload_exports(spark: SparkSession, archive: str, tag: str, table: str | None = None) -> DataFrame:
+    """Rebuild a tag's rows of the flow table from its exported CSV files of all periods.
+
+    Every exported row is loaded once, repeats included, in place of the tag's earlier rows, so a rerun
+    leaves exactly one load. Returns the tag's stored rows.
+    """
+    use_utc(spark)
+    label = tag_value(spark, tag)
+    rows = read_exports(spark, f"{archive}/{label}", schemas.FLOW_TABLE)
+    flows = rows.withColumn("date_UTC", utc_text("date")).withColumn("label", F.lit(label))
+    return replace_tag(flows.select(*schemas.FLOW_TABLE.fieldNames()), label,
+                       table or f"{run_dir(spark, 'flow-table')}/flows")
+
+
 def daily_entity_netflows(spark: SparkSession, root: str) -> DataFrame:
     """Daily USDT inflow, outflow and net flow per labelled entity."""
     use_utc(spark)
@@ -510,6 +542,29 @@ SELECT entity, day, net,
        sum(transfers) OVER (PARTITION BY entity ORDER BY day ROWS UNBOUNDED PRECEDING) AS transfers_to_date
 FROM daily"""
 
+USDT_FUNDS_TRACE_SQL = r"""
+WITH RECURSIVE paid AS (
+  SELECT lower(from_address) AS s, lower(to_address) AS d, block_timestamp AS ts, amount FROM transfers
+  WHERE symbol = 'USDT' AND from_address IS NOT NULL AND to_address IS NOT NULL AND amount > 0 AND NOT isnan(amount)
+),
+named AS (
+  SELECT lower(address) AS a, min(lower(label)) AS entity, COALESCE(bool_or(label_type = 'cex'), false) AS exchange
+  FROM address_labels WHERE address IS NOT NULL GROUP BY 1
+),
+source AS (SELECT s FROM paid WHERE s NOT IN (SELECT a FROM named) ORDER BY amount DESC, s LIMIT 1),
+e AS (
+  SELECT DISTINCT s, d, ts FROM paid
+  WHERE s NOT IN (SELECT a FROM named WHERE exchange) AND d NOT IN (SELECT s FROM source)
+),
+reach AS (
+  SELECT s, d, ts FROM e WHERE s IN (SELECT s FROM source)
+  UNION SELECT e.s, e.d, e.ts FROM reach r JOIN e ON e.s = r.d AND e.ts > r.ts
+),
+earliest AS (SELECT d, min(ts) AS ts FROM reach GROUP BY d)
+SELECT r.d AS address, r.ts AS reached_at, min(r.s) AS via, n.entity, COALESCE(n.exchange, false) AS exchange
+FROM reach r JOIN earliest f ON f.d = r.d AND f.ts = r.ts LEFT JOIN named n ON n.a = r.d
+GROUP BY r.d, r.ts, n.entity, n.exchange"""
+
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
 JOBS = (
     "transfer_window_scan",
@@ -536,27 +591,5 @@ JOBS = (
     "flow_pagerank",
     "exchange_upstream_hops",
     "deposit_wallet_attribution",
+    "usdt_funds_trace",
 )
-
-USDT_FUNDS_TRACE_SQL = r"""
-WITH RECURSIVE paid AS (
-  SELECT lower(from_address) AS s, lower(to_address) AS d, block_timestamp AS ts, amount FROM transfers
-  WHERE symbol = 'USDT' AND from_address IS NOT NULL AND to_address IS NOT NULL AND amount > 0 AND NOT isnan(amount)
-),
-named AS (
-  SELECT lower(address) AS a, min(lower(label)) AS entity, COALESCE(bool_or(label_type = 'cex'), false) AS exchange
-  FROM address_labels WHERE address IS NOT NULL GROUP BY 1
-),
-source AS (SELECT s FROM paid WHERE s NOT IN (SELECT a FROM named) ORDER BY amount DESC, s LIMIT 1),
-e AS (
-  SELECT DISTINCT s, d, ts FROM paid
-  WHERE s NOT IN (SELECT a FROM named WHERE exchange) AND d NOT IN (SELECT s FROM source)
-),
-reach AS (
-  SELECT s, d, ts FROM e WHERE s IN (SELECT s FROM source)
-  UNION SELECT e.s, e.d, e.ts FROM reach r JOIN e ON e.s = r.d AND e.ts > r.ts
-),
-earliest AS (SELECT d, min(ts) AS ts FROM reach GROUP BY d)
-SELECT r.d AS address, r.ts AS reached_at, min(r.s) AS via, n.entity, COALESCE(n.exchange, false) AS exchange
-FROM reach r JOIN earliest f ON f.d = r.d AND f.ts = r.ts LEFT JOIN named n ON n.a = r.d
-GROUP BY r.d, r.ts, n.entity, n.exchange"""

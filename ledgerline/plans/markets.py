@@ -13,6 +13,7 @@ from ledgerline.operators import markets as M
 from ledgerline.session import run_dir, use_utc
 from ledgerline.sinks.tables import clustered, export_folder, write_csv
 from ledgerline.sources import tables
+from ledgerline.sources.payloads import read_exports
 
 
 class UnresolvedPair(ValueError):
@@ -214,6 +215,18 @@ def candle_export(spark: SparkSession, root: str, exchange: str | None = None, s
     return out
 
 
+def merge_candle_history(spark: SparkSession, exports: str, fetched: DataFrame, history: str) -> DataFrame:
+    """One continuous bar history per market from earlier CSV exports and newly fetched candles.
+
+    The merged history is written as a new table at ``history``, partitioned by exchange, and returned.
+    """
+    use_utc(spark)
+    merged = M.merge_bars(read_exports(spark, exports, schemas.BARS), fetched)
+    (clustered(merged, ["exchange"], ["symbol", "date"])
+     .write.mode("errorifexists").partitionBy("exchange").parquet(history))
+    return spark.read.schema(schemas.BARS).parquet(history).select(*schemas.BARS.fieldNames())
+
+
 def daily_market_vwap(spark: SparkSession, root: str) -> DataFrame:
     """Daily volume, quote volume, VWAP, trade count, first and last price per market."""
     use_utc(spark)
@@ -481,30 +494,6 @@ SELECT exchange, stablecoin, symbol, hour AS timestamp,
        CASE WHEN stable_base THEN close ELSE 1.0 / nullif(close, 0) END - 1.0 AS deviation, volume
 FROM bars"""
 
-# Jobs runnable by name from the command line, each taking (spark, tables folder).
-JOBS = (
-    "fiat_pair_listing",
-    "resolve_pairs",
-    "trade_window_scan",
-    "hourly_candles",
-    "trades_or_candles",
-    "market_summary",
-    "fiat_market_report",
-    "fiat_market_batch_report",
-    "recent_trades",
-    "candle_export",
-    "daily_market_vwap",
-    "cross_exchange_rate_gaps",
-    "stablecoin_peg_deviation",
-    "candle_volume_anomalies",
-    "candle_coverage_report",
-    "stablecoin_share_by_fiat",
-    "trade_size_quantiles",
-    "request_tags",
-    "trade_time_fields",
-    "request_bar_coverage",
-)
-
 FIAT_STABLECOIN_DEMAND_SQL = r"""
 WITH tr AS (SELECT DISTINCT ON (exchange, symbol, trade_id) *, string_split(symbol, '/')[1] AS b,
                    string_split(symbol, '/')[2] AS q FROM trades WHERE """ + _PAIR_CLASS + r"""),
@@ -553,3 +542,29 @@ SELECT e.request_id, g.tag, e.exchange, e.symbol, e.source, a.volume, p.volume A
        a.vwap / nullif(p.vwap, 0) - 1 AS vwap_change
 FROM events e JOIN tags g USING (request_id) JOIN rates a ON a.request_id = e.request_id AND NOT a.prior
 LEFT JOIN rates p ON p.request_id = e.request_id AND p.prior"""
+
+# Jobs runnable by name from the command line, each taking (spark, tables folder).
+JOBS = (
+    "fiat_pair_listing",
+    "resolve_pairs",
+    "trade_window_scan",
+    "hourly_candles",
+    "trades_or_candles",
+    "market_summary",
+    "fiat_market_report",
+    "fiat_market_batch_report",
+    "recent_trades",
+    "candle_export",
+    "daily_market_vwap",
+    "cross_exchange_rate_gaps",
+    "stablecoin_peg_deviation",
+    "candle_volume_anomalies",
+    "candle_coverage_report",
+    "stablecoin_share_by_fiat",
+    "trade_size_quantiles",
+    "request_tags",
+    "trade_time_fields",
+    "request_bar_coverage",
+    "fiat_stablecoin_demand",
+    "market_event_study",
+)

@@ -235,6 +235,46 @@ def incremental_yield_load(spark: SparkSession, root: str, target: str | None =
     return stored.where(F.col("date") > F.lit(latest)) if latest is not None else stored
 
 
+def repair_yields(spark: SparkSession, root: str, stored: str, repaired: str, audit: str,
+                  series: Sequence[str] = S.DEFAULT_SERIES, spreads=S.DEFAULT_SPREADS,
+                  table_name: str = "daily_treasury_yields") -> DataFrame:
+    """Bring a yields table up to date with values revised or published late; returns what changed.
+
+    Dates up to the latest stored one are rebuilt from the most recently published values; later dates are
+    left to the incremental load. The result is written as a new table at ``repaired`` and the stored one is
+    kept, so a stopped run loses nothing and can be repeated. Dates without observations keep their row. The
+    audit row counts the changed and inserted dates. One row per changed date and column is returned.
+    """
+    use_utc(spark)
+    columns = curve_schema_columns(series, spreads)
+    latest = None
+    try:
+        latest = latest_stored_date(spark, stored)
+        old = spark.read.schema(_curve_struct(columns)).parquet(stored).select(
+            "date", F.struct(*[S.quoted(c) for c in columns[1:]]).alias("old"))
+        new = S.vintage_curve(tables.observations(spark, root), series, spreads).where(
+            F.col("date") <= F.lit(latest)).select("date", F.struct(*[S.quoted(c) for c in columns[1:]]).alias("new"))
+        # One row per calendar date, staged so that the table and the report agree.
+        base = run_dir(spark, "yield-repair")
+        old.join(new, "date", "full").write.parquet(f"{base}/compared")
+        compared = spark.read.parquet(f"{base}/compared")
+        compared.select("date", F.coalesce("new", "old").alias("row")).select("date", "row.*").orderBy("date") \
+            .write.mode("errorifexists").parquet(repaired)
+        touched = compared.where(F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))).count()
+        write_audit_row(audit, audit_row(spark, project_id=None, dataset_id=None, table_name=table_name,
+                                         start_date=None, end_date=latest, row_count=touched, status="success"))
+    except Exception as exc:
+        write_audit_row(audit, audit_row(spark, project_id=None, dataset_id=None, table_name=table_name,
+                                         start_date=None, end_date=latest, row_count=0, status="failed",
+                                         error_message=str(exc)))
+        raise
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("old")[c].alias("old_value"), F.col("new")[c].alias("new_value"))
+        for c in columns[1:]]))
+    return (compared.where(F.col("new").isNotNull()).select("date", cells.alias("c")).select("date", "c.*")
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
 def _curve_struct(columns: Sequence[str]):
     from pyspark.sql.types import DateType, DoubleType, StructField, StructType
     return StructType([StructField(columns[0], DateType(), True)]

@@ -25,6 +25,11 @@ FLOW_TABLE = _struct(
     ("to_entity", StringType()), ("usdt_amount", DoubleType()), ("label", StringType()),
 )
 
+BARS = _struct(
+    ("exchange", StringType()), ("symbol", StringType()), ("date", TimestampType()), ("open", DoubleType()),
+    ("high", DoubleType()), ("low", DoubleType()), ("close", DoubleType()), ("volume", DoubleType()),
+)
+
 MARKET_TABLE = _struct(
     ("date", TimestampType()), ("open", DoubleType()), ("high", DoubleType()), ("low", DoubleType()),
     ("close", DoubleType()), ("volume", DoubleType()), ("vwap", DoubleType()),
@@ -56,6 +61,6 @@ OBSERVATIONS = _struct(
 )
 
 __all__ = [
-    "AUDIT_LOG", "FLOW_TABLE", "MARKET_TABLE", "WALLET_REGISTRY", "TRANSFERS", "TRADES",
+    "AUDIT_LOG", "FLOW_TABLE", "BARS", "MARKET_TABLE", "WALLET_REGISTRY", "TRANSFERS", "TRADES",
     "CHAIN_TRANSACTIONS", "OBSERVATIONS",
 ]

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from ledgerline import schemas
 
+# CSV that reads back unchanged: quotes are doubled, so backslashes stand for themselves, and outer spaces stay.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 
@@ -73,7 +75,7 @@ def export_folder(base: str, tag: str, start=None, end=None) -> str:
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
               partition_by: list[str] | None = None, single_file: bool = False) -> None:
-    """CSV with a header; timestamps written as 'yyyy-MM-dd HH:mm:ss' in UTC.
+    """CSV with a header; timestamps written as 'yyyy-MM-dd HH:mm:ss' in UTC, with a fraction if they have one.
 
     Rows are range-partitioned and sorted on the partition and order columns, so part files read
     in name order give the rows in order and a large folder is still written by many tasks. With
@@ -86,8 +88,8 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
         out = out.orderBy(*keys)
     if single_file:
         out = out.coalesce(1)
-    writer = (out.write.mode("errorifexists").option("header", True)
-              .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
+    text = {c: F.col(c).cast("string") for c, kind in out.dtypes if kind.startswith("timestamp")}
+    writer = out.withColumns(text).write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

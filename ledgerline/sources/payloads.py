@@ -11,8 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.functions import ms_to_timestamp, parse_date
+from ledgerline.sinks.tables import CSV_OPTIONS
 
 OBSERVATION_PAYLOAD = ("series_id string, "
                        "observations array<struct<date: string, value: string, realtime_start: string>>")
@@ -58,10 +60,15 @@ def candle_payloads(spark: SparkSession, path: str) -> DataFrame:
     return out.withColumn("datetime", ms_to_timestamp("timestamp"))
 
 
-def read_exports(spark: SparkSession, folder: str, schema) -> DataFrame:
+def read_exports(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All CSV chunks under an export folder as one frame (a union of the chunks, repeats kept).
 
+    Columns are found by their header and typed by ``schema``; those that the exports lack are left out.
     Folder names such as ``slice_date=2024-01-01`` become columns.
     """
-    return (spark.read.schema(schema).option("header", True)
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(folder))
+    # An empty field is NULL and a quoted empty one is empty text, if no text can stand for NULL.
+    text = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, nullValue="\0").csv(folder)
+    declared = {f.name: f.dataType for f in schema.fields}
+    known = [n for n in declared if n in text.columns]
+    return text.select(*[F.col(n).cast(declared[n]).alias(n) for n in known],
+                       *[c for c in text.columns if c not in declared])
