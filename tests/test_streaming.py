@@ -58,7 +58,7 @@ def test_trade_bars_stream_matches_batch(spark, odd):
     t = tables.trades(spark, odd)
     base = split_run(spark, t, "trade_id",
                      lambda src, b: jobs.trade_candles_stream(spark, src, f"{b}/landed", f"{b}/bars", f"{b}/ck"))
-    got = spark.read.parquet(f"{base}/bars").drop("day")
+    got = spark.read.parquet(f"{base}/bars").drop("day", "hour_of_day")
     assert_same(rows_of_spark(got.select(*M.hourly_candles(t).columns)), rows_of_spark(M.hourly_candles(t)))
 
 
@@ -107,3 +107,27 @@ def test_read_days_lists_only_existing_requested_days(spark):
     got = jobs.read_days(spark, table, [dt.date(2024, 1, 1), dt.date(2024, 1, 3), dt.date(2024, 1, 9)])
     assert sorted((r["day"], r["v"]) for r in got.collect()) == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 3), 3)]
     assert jobs.read_days(spark, table, []) is None
+
+
+def test_batches_rebuild_only_the_hours_they_touch(spark):
+    base = tempfile.mkdtemp()
+
+    def land(*rows):
+        # Made-up trades: hour of the day, id and price.
+        spark.createDataFrame([("e", "A/B", i, h * 3_600_000, p, 1.0, "buy") for h, i, p in rows], schemas.TRADES) \
+            .coalesce(1).write.mode("append").parquet(f"{base}/in")
+        jobs.run_to_end(jobs.trade_candles_stream(spark, f"{base}/in", f"{base}/landed", f"{base}/bars", f"{base}/ck"))
+        return {r["timestamp"] // 3_600_000: (r["trades"], r["high"], r["f"]) for r in
+                spark.read.parquet(f"{base}/bars").withColumn("f", F.input_file_name()).collect()}
+
+    first = land((1, 1, 5.0), (2, 2, 6.0), (5, 3, 7.0))
+    second = land((2, 4, 9.0), (2, 2, 6.0))
+    assert second[1] == first[1] and second[5] == first[5]
+    assert second[2][:2] == (2, 9.0)
+
+
+def test_scattered_hours_are_covered_by_few_ranges(spark):
+    times = spark.createDataFrame([(h * 3_600_000,) for h in (1, 2, 9, 11, 40, 400)], "timestamp long")
+    assert jobs.hour_spans(times, "timestamp") == [(1, 3), (9, 10), (11, 12), (40, 41), (400, 401)]
+    few = jobs.hour_spans(times, "timestamp", most=3)
+    assert len(few) <= 3 and jobs.in_spans(times, "timestamp", few).count() == 6
