@@ -20,6 +20,8 @@ from ledgerline.operators.flows import DEFAULT_TOKEN, dedup_transfers, members,
 from ledgerline.session import shared_dir
 
 _LOG = logging.getLogger(__name__)
+#: Edges of one sender that PageRank keeps together; a sender with more is spread over several tasks.
+SHARE_EDGES = 100_000
 
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
@@ -77,7 +79,7 @@ def connected_components(transfers: DataFrame, token: str = DEFAULT_TOKEN) -> Da
 
 
 def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float = 0.85,
-             tolerance: float = 1e-5, checkpoint_every: int = 3) -> DataFrame:
+             tolerance: float = 1e-5, checkpoint_every: int = 3, share_edges: int = SHARE_EDGES) -> DataFrame:
     """Amount-weighted PageRank of addresses; dangling mass is spread evenly and ranks sum to 1.
 
     Edges are deduplicated transfers with a positive amount, weighted by summed amount (self-loops
@@ -90,30 +92,25 @@ def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float =
                 & usable("amount") & (F.col("amount") > 0)))
     weights = (t.groupBy(F.lower("from_address").alias("src"), F.lower("to_address").alias("dst"))
                .agg(F.sum("amount").alias("w")))
-    out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
-    # Edges by source and ranks by node share one hash partitioning, so each round joins them
-    # without a shuffle; the only shuffle of a round is the sum by destination.
+    senders = weights.groupBy("src").agg(
+        F.sum("w").alias("out_w"), F.ceil(F.count(F.lit(1)) / F.lit(share_edges)).cast("int").alias("shares"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-             .repartition(parts, "src").transform(_checkpointed))
+    edges = shared_edges(weights, senders).transform(_checkpointed).repartition(parts, "src", "share").persist()
     nodes = (weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node")))
-             .distinct().join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
-                              "node", "left")
-             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+             .distinct().join(senders.select(F.col("src").alias("node"), "shares"), "node", "left")
+             .select("node", F.col("shares").isNull().alias("dangling"), F.coalesce("shares", F.lit(1)).alias("shares"))
              .transform(_checkpointed))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "address string, rank double")
-    ranks = (nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
-             .repartition(parts, "node").transform(_checkpointed))
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     cached = []
     for round_no in count(1):
-        incoming = (edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inc")))
+        incoming = passed_ranks(edges, ranks)
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (ranks.join(incoming, "node", "left")
-               .select("node", "dangling", F.col("rank").alias("old"),
+               .select("node", "dangling", "shares", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank")))
         # Each round's plan holds the previous round twice, so rounds are cached and the lineage is
         # cut by a checkpoint every few rounds; a lost executor recomputes at most those rounds.
@@ -133,7 +130,31 @@ def pagerank(transfers: DataFrame, token: str = DEFAULT_TOKEN, damping: float =
         if stats["delta"] < tolerance:
             break
     _LOG.info("pagerank stopped after %d rounds", round_no)
-    return ranks.select(F.col("node").alias("address"), "rank")
+    result = ranks.select(F.col("node").alias("address"), "rank").transform(_checkpointed)
+    for df in (edges, *cached):
+        df.unpersist()
+    return result
+
+
+def shared_edges(weights: DataFrame, senders: DataFrame) -> DataFrame:
+    """Edges ``(src, share, dst, p)``: ``p`` is the part of the sender's amount that goes to ``dst``.
+
+    The edges of a sender with very many receivers are dealt over its ``shares``.
+    """
+    return weights.join(senders, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("shares")).cast("int").alias("share"), "dst",
+        (F.col("w") / F.col("out_w")).alias("p"))
+
+
+def passed_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The rank that each node receives over the edges: ``(node, inc)``.
+
+    The edges are cached by sender and share, so only the ranks, once per share, are shuffled to them.
+    """
+    given = ranks.select(F.col("node").alias("src"), "rank",
+                         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    return (edges.join(given, ["src", "share"]).groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("rank") * F.col("p")).alias("inc")))
 
 
 def upstream_hops(transfers: DataFrame, labels: DataFrame, entity: str = "binance", max_hops: int = 3,

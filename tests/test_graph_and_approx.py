@@ -8,6 +8,8 @@ from collections import defaultdict, deque
 import numpy as np
 from pyspark.sql import functions as F
 
+import pytest
+
 from ledgerline.operators import flows as FL
 from ledgerline.operators import graph as G
 from ledgerline.operators import markets as M
@@ -151,3 +153,34 @@ def test_approx_distinct_senders_within_bounds(spark, sf001):
         assert got[day][0] == n
         errors += [abs(got[day][1] - s) / s, abs(got[day][2] - rcv) / rcv]
     assert max(errors) <= 0.10 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_pagerank_rounds_leave_the_edges_in_place(spark):
+    edges = spark.createDataFrame([("hub", i % 4, f"n{i}", 0.01) for i in range(100)],
+                                  "src string, share int, dst string, p double")
+    edges = edges.checkpoint().repartition(8, "src", "share").persist()
+    assert edges.count() == 100
+    ranks = spark.createDataFrame([("hub", 4, 1.0)], "node string, shares int, rank double")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        passed = G.passed_ranks(edges, ranks)
+        plan = passed._jdf.queryExecution().executedPlan().toString().splitlines()
+        # The join shuffles one side only, the ranks.
+        assert sum("Exchange hashpartitioning(src" in line and "ENSURE_REQUIREMENTS" in line for line in plan) == 1
+        assert passed.agg(F.sum("inc")).first()[0] == pytest.approx(1.0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        edges.unpersist()
+
+
+def test_pagerank_is_the_same_with_a_spread_hub(spark):
+    # Made-up payments of one sender to many receivers, some of which pay on.
+    rows = [(f"0x{i}", 0, "hub", f"n{i}", "USDT", 1.0 + i) for i in range(30)] + \
+           [(f"1x{i}", 0, f"n{i}", "hub" if i % 2 else "n1", "USDT", 2.0) for i in range(0, 30, 3)]
+    transfers = spark.createDataFrame(rows, "tx_hash string, event_index int, from_address string, to_address string, "
+                                            "symbol string, amount double")
+    whole, spread = ({r["address"]: r["rank"] for r in G.pagerank(transfers, tolerance=1e-3, share_edges=n).collect()}
+                     for n in (1000, 4))
+    assert whole.keys() == spread.keys() and sum(spread.values()) == pytest.approx(1.0)
+    assert all(spread[a] == pytest.approx(r) for a, r in whole.items())
