@@ -39,7 +39,10 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_BREAK = re.compile(r"(?:\r\n?|\n)[ \t]*")
+#: A base64 part may be wrapped; what precedes it on its first line can leave that line short.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{1,15}BREAK)?[A-Za-z0-9+/_-]{16,}(?:BREAK[A-Za-z0-9+/_-]+)*={0,2}"
+                     .replace("BREAK", _BREAK.pattern))
 
 #: Characters a decompressed layer is scanned in at a time, and how much consecutive pieces share.
 PIECE_CHARS = 4_000_000
@@ -115,22 +118,50 @@ def _escape(code: re.Match) -> list[tuple[str, int, int]]:
 
 
 def _base64_layers(layer: Layer, start: int, end: int) -> Iterator[Layer]:
-    """The text in a base64 part, or the pieces of the text that is compressed in it."""
-    part = layer.text[start:end].rstrip("=")
+    """The texts in a base64 part, whose lines are joined.
+
+    Ordinary words on the lines before or after look like base64 too, and a list of short parts looks like
+    a wrapped one. So the part is read from the first line on, from each further line that is out of step
+    with the groups of four read so far, and each long line is also read alone.
+    """
+    whole = Layer(layer.text[start:end], layer.starts[start:end], layer.ends[start:end])
+    joined = _without_codes(whole, _BREAK, lambda code: [])
+    lines = [0, *accumulate(map(len, _BREAK.split(whole.text)))]
+    steps, inflated = set(), 0
+    for begin, until in zip(lines, lines[1:]):
+        if begin >= inflated and _is_compressed(_bytes(joined.text[begin:begin + 4])):
+            data = _bytes(joined.text[begin:])
+            used = _compressed_length(data)
+            # Byte i has its bits in the characters from 8 * i // 6 to (8 * i + 7) // 6.
+            last = begin + (8 * (used or len(data)) - 1) // 6 + 1
+            last = last if joined.text[last:].strip("=") else len(joined.text)
+            inflated = last if used else inflated
+            first, last = joined.place(begin, last)
+            for text in _texts(_inflated(data)):
+                yield Layer(text, [first] * len(text), [last] * len(text))
+        elif begin >= inflated:
+            if begin % 4 not in steps:
+                steps.add(begin % 4)
+                yield from _plain_layer(joined, begin, len(joined.text))
+            if len(lines) > 2 and until - begin >= 16:
+                yield from _plain_layer(joined, begin, until)
+
+
+def _bytes(part: str) -> bytes:
+    """What base64 characters stand for, without a last one that completes no byte."""
+    part = part.rstrip("=")
     part = part[:len(part) - (len(part) % 4 == 1)].replace("-", "+").replace("_", "/")
-    data = base64.b64decode(part + "=" * (-len(part) % 4))
-    if _is_compressed(data):
-        first, last = layer.place(start, end)
-        for text in _texts(_inflated(data)):
-            yield Layer(text, [first] * len(text), [last] * len(text))
-        return
+    return base64.b64decode(part + "=" * (-len(part) % 4))
+
+
+def _plain_layer(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """The text that the base64 characters from ``start`` to ``end`` stand for."""
     try:
-        text = data.decode()
+        text = _bytes(layer.text[start:end]).decode()
     except UnicodeDecodeError:
         return
     if not text.isprintable() and not all(c.isprintable() or c in "\t\r\n" for c in text):
         return
-    # Byte i has its bits in the characters from 8 * i // 6 to (8 * i + 7) // 6.
     offsets = [0, *accumulate(len(c.encode()) for c in text)]
     yield Layer(text, [layer.starts[start + 8 * i // 6] for i in offsets[:-1]],
                 [layer.ends[start + (8 * i - 1) // 6] for i in offsets[1:]])
@@ -141,6 +172,20 @@ def _is_compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0
 
 
+def _compressed_length(data: bytes) -> int:
+    """The bytes that the compressed data at the beginning takes; 0 if it is damaged or not complete."""
+    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    left = data
+    try:
+        while not stream.eof:
+            if not stream.decompress(left, PIECE_CHARS) and not stream.eof:
+                return 0
+            left = stream.unconsumed_tail
+    except zlib.error:
+        return 0
+    return len(data) - len(stream.unused_data)
+
+
 def _inflated(data: bytes) -> Iterator[bytes]:
     """The decompressed bytes piece by piece, so a small part that grows vastly needs no more memory."""
     stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
