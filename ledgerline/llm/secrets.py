@@ -139,7 +139,8 @@ def _base64_layers(layer: Layer, start: int, end: int) -> Iterator[Layer]:
             first, last = joined.place(begin, last)
             for text in _texts(_inflated(data)):
                 yield Layer(text, [first] * len(text), [last] * len(text))
-        elif begin >= inflated:
+        # What only begins like compressed data is text.
+        if begin >= inflated:
             if begin % 4 not in steps:
                 steps.add(begin % 4)
                 yield from _plain_layer(joined, begin, len(joined.text))
@@ -155,16 +156,14 @@ def _bytes(part: str) -> bytes:
 
 
 def _plain_layer(layer: Layer, start: int, end: int) -> Iterator[Layer]:
-    """The text that the base64 characters from ``start`` to ``end`` stand for."""
-    try:
-        text = _bytes(layer.text[start:end]).decode()
-    except UnicodeDecodeError:
-        return
-    if not text.isprintable() and not all(c.isprintable() or c in "\t\r\n" for c in text):
-        return
-    offsets = [0, *accumulate(len(c.encode()) for c in text)]
-    yield Layer(text, [layer.starts[start + 8 * i // 6] for i in offsets[:-1]],
-                [layer.ends[start + (8 * i - 1) // 6] for i in offsets[1:]])
+    """The text that the base64 characters from ``start`` to ``end`` stand for, one character a byte.
+
+    Secrets and codes are ASCII, so they read the same in UTF-8, Latin-1 and between bytes that are no text.
+    """
+    text = _bytes(layer.text[start:end]).decode("latin-1")
+    if text:
+        yield Layer(text, [layer.starts[start + 8 * i // 6] for i in range(len(text))],
+                    [layer.ends[start + (8 * i + 7) // 6] for i in range(len(text))])
 
 
 def _is_compressed(data: bytes) -> bool:
