@@ -11,12 +11,11 @@ characters that carry it.
 from __future__ import annotations
 
 import base64
-import codecs
 import hashlib
 import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pandas as pd
 import pyarrow as pa
@@ -43,8 +42,10 @@ _BREAK = re.compile(r"(?:\r\n?|\n)[ \t]*")
 #: A base64 part may be wrapped; what precedes it on its first line can leave that line short.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{1,15}BREAK)?[A-Za-z0-9+/_-]{16,}(?:BREAK[A-Za-z0-9+/_-]+)*={0,2}"
                      .replace("BREAK", _BREAK.pattern))
+#: In a reversed text, the value or encoded part, wrapped or not, that may go on behind the text's end.
+_UNFINISHED = re.compile(r"[A-Za-z0-9+/_.=%\\&#;-]*+(?:[ \t]*+[\r\n]++[A-Za-z0-9+/_.=%\\&#;-]*+)*+[ \t]*+")
 
-#: Characters a decompressed layer is scanned in at a time, and how much consecutive pieces share.
+#: Characters a decompressed layer is scanned in at a time, and how much before an unfinished part is scanned with it.
 PIECE_CHARS = 4_000_000
 PIECE_OVERLAP = 4_000
 
@@ -67,10 +68,20 @@ def in_order(spans: Sequence[Span]) -> list[Span]:
     return sorted(set(spans), key=lambda s: (s[1], _ORDER[s[0]], s[2]))
 
 
+class Shared:
+    """One place for all characters of a text, however long it is."""
+
+    def __init__(self, place: int) -> None:
+        self.place = place
+
+    def __getitem__(self, at: int | slice) -> int | Shared:
+        return self if isinstance(at, slice) else self.place
+
+
 class Layer:
     """A decoded text; character i came from characters starts[i] to ends[i] of the original text."""
 
-    def __init__(self, text: str, starts: Sequence[int], ends: Sequence[int]) -> None:
+    def __init__(self, text: str, starts: Sequence[int] | Shared, ends: Sequence[int] | Shared) -> None:
         self.text, self.starts, self.ends = text, starts, ends
 
     def place(self, start: int, end: int) -> tuple[int, int]:
@@ -79,6 +90,9 @@ class Layer:
 
 def _without_codes(layer: Layer, codes: re.Pattern, decode: Callable[[re.Match], list[tuple[str, int, int]]]) -> Layer:
     """The layer with every code replaced by its characters (character, start, end in the layer)."""
+    if isinstance(layer.starts, Shared):
+        text = codes.sub(lambda code: "".join(char for char, *_ in decode(code)), layer.text)
+        return Layer(text, layer.starts, layer.ends)
     chars: list[str] = []
     starts: list[int] = []
     ends: list[int] = []
@@ -138,7 +152,7 @@ def _base64_layers(layer: Layer, start: int, end: int) -> Iterator[Layer]:
             inflated = last if used else inflated
             first, last = joined.place(begin, last)
             for text in _texts(_inflated(data)):
-                yield Layer(text, [first] * len(text), [last] * len(text))
+                yield Layer(text, Shared(first), Shared(last))
         # What only begins like compressed data is text.
         if begin >= inflated:
             if begin % 4 not in steps:
@@ -161,7 +175,9 @@ def _plain_layer(layer: Layer, start: int, end: int) -> Iterator[Layer]:
     Secrets and codes are ASCII, so they read the same in UTF-8, Latin-1 and between bytes that are no text.
     """
     text = _bytes(layer.text[start:end]).decode("latin-1")
-    if text:
+    if isinstance(layer.starts, Shared):
+        yield Layer(text, layer.starts, layer.ends)
+    elif text:
         yield Layer(text, [layer.starts[start + 8 * i // 6] for i in range(len(text))],
                     [layer.ends[start + (8 * i + 7) // 6] for i in range(len(text))])
 
@@ -171,46 +187,66 @@ def _is_compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0
 
 
-def _compressed_length(data: bytes) -> int:
-    """The bytes that the compressed data at the beginning takes; 0 if it is damaged or not complete."""
-    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+def _members(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """The decompressed bytes of all members piece by piece, so a small part that grows vastly needs no more memory.
+
+    With a piece that completes a member comes the number of bytes read until then, with others 0.
+    """
     left = data
     try:
-        while not stream.eof:
-            if not stream.decompress(left, PIECE_CHARS) and not stream.eof:
-                return 0
-            left = stream.unconsumed_tail
+        while left:
+            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            while not stream.eof:
+                piece = stream.decompress(left, PIECE_CHARS)
+                left = stream.unconsumed_tail
+                if not piece and not stream.eof:
+                    return
+                yield piece, len(data) - len(stream.unused_data) if stream.eof else 0
+            # Members may be padded with zeros.
+            left = stream.unused_data.lstrip(b"\0")
     except zlib.error:
-        return 0
-    return len(data) - len(stream.unused_data)
+        return
+
+
+def _compressed_length(data: bytes) -> int:
+    """The bytes that the compressed members at the beginning take; 0 if the last one is damaged or not complete."""
+    length = 0
+    for _, length in _members(data):
+        pass
+    return length
 
 
 def _inflated(data: bytes) -> Iterator[bytes]:
-    """The decompressed bytes piece by piece, so a small part that grows vastly needs no more memory."""
-    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        while data and not stream.eof:
-            piece = stream.decompress(data, PIECE_CHARS)
-            data = stream.unconsumed_tail
-            if not piece:
-                return
-            yield piece
-    except zlib.error:
-        return
+    """The decompressed bytes of all members, in pieces."""
+    return (piece for piece, _ in _members(data) if piece)
 
 
 def _texts(pieces: Iterator[bytes]) -> Iterator[str]:
-    """The pieces as text; each begins with the last ``PIECE_OVERLAP`` characters of the one before.
+    """The bytes as text, one character a byte, in stretches of at least ``PIECE_CHARS`` characters.
 
-    Bytes that are compressed once more are decompressed again.
+    A value or encoded part that reaches the end of a stretch may go on, so the next stretch begins
+    ``PIECE_OVERLAP`` characters before its start. One that is longer than a piece is kept in memory until it
+    ends. Bytes that are compressed once more are decompressed again.
     """
-    decoder, kept = codecs.getincrementaldecoder("utf-8")("replace"), ""
-    for i, piece in enumerate(pieces):
-        if i == 0 and _is_compressed(piece):
-            yield from _texts(_inflated(b"".join([piece, *pieces])))
+    first = next(pieces, b"")
+    if _is_compressed(first):
+        data = b"".join([first, *pieces])
+        yield from _texts(_inflated(data))
+        if _compressed_length(data):
             return
-        kept = kept[-PIECE_OVERLAP:] + decoder.decode(piece)
-        yield kept
+        # What only begins like compressed data is text.
+        first, pieces = b"", (data[i:i + PIECE_CHARS] for i in range(0, len(data), PIECE_CHARS))
+    kept, fresh = [], 0
+    for piece in chain([first], pieces):
+        kept.append(piece.decode("latin-1"))
+        fresh += len(piece)
+        unfinished = _UNFINISHED.match(kept[-1][::-1]).end()
+        if fresh >= PIECE_CHARS and unfinished < len(piece):
+            text = "".join(kept)
+            yield text
+            kept, fresh = [text[-unfinished - PIECE_OVERLAP:]], 0
+    if fresh:
+        yield "".join(kept)
 
 
 def all_spans(text: str, base: list[Span] | None = None) -> list[Span]:
