@@ -118,7 +118,8 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     The payload is the HTML in UTF-8, empty for NULL. Of pages with equal payloads of at least
     ``MIN_REVISIT_BYTES`` bytes the one with the largest id has a response; the others revisit it.
-    A page's records are named by its id and payload, so a row that comes twice is one capture.
+    A page's records are named by its id and payload, without an id also by its URL, so a row that comes
+    twice is one capture.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     facts = pages.select("page_id", F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("size"))
@@ -129,8 +130,9 @@ def page_records(pages: DataFrame) -> DataFrame:
         .join(shared, "sha1", "left")
 
     def name(page: Column, kind: str) -> Column:
+        address = F.when(page.isNull(), F.concat(F.lit(":"), F.sha1(F.col("url").cast("binary"))))
         return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"), F.col("sha1"),
-                        F.lit(f":{kind}>"))
+                        F.coalesce(address, F.lit("")), F.lit(f":{kind}>"))
 
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     response = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),

@@ -71,6 +71,15 @@ def test_pages_come_back_from_archives(spark):
     assert warc.archive_pages(pages.limit(0)).count() == 0
 
 
+def test_pages_without_id_are_told_apart_by_url(spark):
+    big = "<p>text</p>" * 200
+    rows = [(None, url, html) for html in (None, big) for url in ("http://a.example/", "http://b.example/", None)]
+    pages = spark.createDataFrame([*rows, rows[0], (4, "http://c.example/", big)], "page_id long, url string, html string")
+    found = [(r["page_id"], r["url"], r["payload_bytes"], r["refers_to"]) for r in warc.archive_pages(pages).collect()]
+    expected = [(None, url, len(html or ""), 4 if html else None) for _, url, html in rows] + [(4, "http://c.example/", len(big), None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_captures_gather_records_in_either_direction(spark):
     rows = [("r1", "response", None), ("q1", "request", "r1"), ("m1", "metadata", "r1"), ("m2", "metadata", "q1"), ("m2", "metadata", "q1"),
             ("r2", "revisit", "q2"), ("q2", "request", None), ("m3", "metadata", "q2"), ("q3", "request", "lost"), ("r4", "response", None)]
