@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -132,8 +133,8 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: in
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each component, the document with the smallest id.
 
-    Rows that share an id are one document; one of them stays. Rows with a NULL id cannot be told apart
-    by it and all stay.
+    Rows that share an id are one document; one of them stays. A row with a NULL id stays only if its whole
+    component has no id; of such a component the row with the smallest fingerprint, then text, stays.
     """
     groups = near_duplicates(docs, shingle, distance, id_col, text_col)
     kept = stored(groups.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("_id")).count(),
@@ -142,6 +143,24 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: in
     def chosen(ids: DataFrame) -> DataFrame:
         return docs.join(ids, docs[id_col] == ids["_id"], "left_semi")
 
-    once = chosen(kept.where("count = 1")).union(docs.where(F.col(id_col).isNull()))
+    once = chosen(kept.where("count = 1"))
+    nameless = stored(groups.where(F.col(id_col).isNull() & F.col("component_id").isNull())
+                      .select(F.conv("fingerprint", 16, -10).cast("long").alias("fp")).distinct(), "simhash-nameless")
+    if not nameless.isEmpty():
+        once = once.union(_one_without_id(docs.where(F.col(id_col).isNull()), nameless, shingle, distance, text_col))
     repeated = kept.where("count > 1")
     return once if repeated.isEmpty() else once.union(chosen(repeated).dropDuplicates([id_col]))
+
+
+def _one_without_id(docs: DataFrame, fps: DataFrame, shingle: int, distance: int, text_col: str) -> DataFrame:
+    """One row of ``docs`` for each component of the fingerprints ``fps``."""
+    @F.pandas_udf("long")
+    def signed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+
+    # A component is labelled with its smallest fingerprint.
+    others = component_labels(fingerprint_links(fps, distance)).where("node != label").select(F.col("node").alias("fp"))
+    heads = fps.join(others, "fp", "left_anti")
+    rows = docs.select(signed(text_col).alias("fp"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.join(heads, "fp", "left_semi").groupBy("fp") \
+        .agg(F.min_by("row", F.struct(F.col("row")[text_col])).alias("row")).select("row.*")

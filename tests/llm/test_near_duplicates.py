@@ -52,5 +52,15 @@ def test_groups_and_what_stays(spark):
     assert groups == {(5, 3), (3, 3), (9, 8), (8, 8), (7, 6 if close else 7), (6, 6), (None, None), (None, 3)}
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(["3", "8", "6", "None", "None"] + ([] if close else ["7"]))
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(["3", "8", "6", "None"] + ([] if close else ["7"]))
     assert simhash.near_duplicates(docs.limit(0)).count() == 0 == simhash.keep_one_of_each(docs.limit(0)).count()
+
+
+def test_one_row_stays_of_a_group_without_ids(spark):
+    long = [" ".join(f"w{i}" for i in range(3000)) + end for end in ("", " end", " x")]
+    close = [t for t in long if (simhash.fingerprint(long[0]) ^ simhash.fingerprint(t)).bit_count() <= 2]
+    texts = ["no id at all", "No id AT all", "no id at all", None, "", "kept by its id", *close]
+    docs = spark.createDataFrame([*((None, t) for t in texts), (1, "kept by its id")], "doc_id long, text string")
+    first = min(close, key=lambda t: (simhash.fingerprint(t) ^ 1 << 63, t))
+    kept = simhash.keep_one_of_each(docs).collect()
+    assert sorted(kept, key=str) == sorted([(None, "No id AT all"), (None, None), (None, first), (1, "kept by its id")], key=str)
