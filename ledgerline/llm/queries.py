@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bm25, chat, decontamination, pieces, quality, secrets, simhash, toxicity, warc, wavelet
-from ledgerline.llm.tables import corpus_table
+from ledgerline.llm import (bm25, chat, decontamination, perplexity, pieces, quality, secrets, simhash, toxicity, tree_search, vector_codes, warc,
+                            wavelet)
+from ledgerline.llm.tables import corpus_table, stored
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -60,3 +61,22 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = corpus_table(spark, root, "documents")
     asked = docs.where(F.col("doc_id") % 100 == 0)
     return bm25.search(docs, asked.select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents of all that rank highest for each benchmark item."""
+    return tree_search.search(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document and whether it passes the rules for length, repetition and perplexity."""
+    return perplexity.judge(corpus_table(spark, root, "documents"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding as a short code, with its error and the summed error of all embeddings of its label."""
+    coded, books = vector_codes.code_vectors(corpus_table(spark, root, "embeddings"), keep=["label"])
+    coded = stored(coded, "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.checksum(books)).alias("codebooks_sha256"))

@@ -10,6 +10,9 @@ from ledgerline.sources.tables import read_table
 #: Rows of one Arrow batch. Texts can be long, so batches are kept small enough for a worker's memory.
 BATCH_ROWS = 1000
 
+#: Bytes of one Arrow batch, beyond which a batch ends early.
+BATCH_BYTES = 32_000_000
+
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``, with Arrow batches sized for long texts."""
@@ -18,8 +21,9 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Send texts to Python workers in batches of ``BATCH_ROWS`` rows."""
+    """Send texts to Python workers in batches of ``BATCH_ROWS`` rows or ``BATCH_BYTES`` bytes at most."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
