@@ -2,9 +2,9 @@
 
 Trades and candles are fact tables keyed by market; one market per exchange is much busier than
 the rest. Requests select time ranges of a market. Matching a request to its trades is a range
-join, so both sides are binned by UTC hour: the join is an equi-join on (exchange, symbol, hour) and
-the range test runs only within an hour, instead of comparing every request with every trade of a
-busy market.
+join. Each request is covered by a handful of equal stretches of time, whose width is a power of two hours
+that suits its length; a trade meets requests on one key for each width that its market's requests use. So the
+join is an equi-join, and a request takes a few rows whether it spans an hour or is open until the year 9999.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ STABLECOINS = ("USDT", "USDC", "BUSD", "TUSD", "DAI", "GUSD", "USDP")
 TRADE_KEY = ("exchange", "symbol", "trade_id")
 CANDLE_KEY = ("exchange", "symbol", "timestamp")
 BAR_COLUMNS = ("open", "high", "low", "close", "volume")
+# Stretches of time that cover a requested period, give or take one.
+STRETCHES = 4
 
 
 def symbol_parts(symbol: Column) -> tuple[Column, Column, Column]:
@@ -85,14 +87,15 @@ def with_request_ms(resolved: DataFrame) -> DataFrame:
             .withColumn("end_ms", wall_clock_to_ms("end_time")))
 
 
-def _request_hours(req: DataFrame, last_ms: Column) -> DataFrame:
-    """One row per request and UTC hour its range touches, from start_ms up to ``last_ms``.
+def _covered(periods: DataFrame) -> DataFrame:
+    """Add ``_level``: stretches of 2^level hours, of which at most ``STRETCHES`` + 1 cover the period."""
+    hours = (F.col("last_ms") - F.col("start_ms")) / F.lit(HOUR_MS)
+    return periods.withColumn("_level", F.ceil(F.log2(F.greatest(hours / F.lit(STRETCHES), F.lit(1.0)))))
 
-    Hours rather than days, so that a busy market's day is joined by many tasks.
-    """
-    first_hour = F.floor(F.col("start_ms") / F.lit(HOUR_MS))
-    last_hour = F.floor(last_ms / F.lit(HOUR_MS))
-    return req.withColumn("_hour", F.explode(F.sequence(first_hour, last_hour)))
+
+def _stretch(ms: Column) -> Column:
+    """Number of the stretch of the row's ``_level`` that holds a time."""
+    return F.floor(ms / (F.lit(HOUR_MS) * F.pow(F.lit(2.0), F.col("_level"))))
 
 
 def dedup_trades(trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -105,22 +108,23 @@ def dedup_candles(candles: DataFrame, columns: list[str] | None = None) -> DataF
     return dedup(candles, CANDLE_KEY, columns)
 
 
-def _requested(facts: DataFrame, req_hours: DataFrame) -> DataFrame:
-    """Fact rows of the (exchange, symbol, hour) keys some request touches, before deduplication.
+def in_periods(periods: DataFrame, facts: DataFrame, key: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """Fact rows of each period's market with start_ms <= timestamp <= last_ms, each once per period.
 
-    A semi join against the distinct request keys, so only the requested market-hours are shuffled
-    for deduplication; copies of a row share its key, so none is lost.
+    Facts first meet one row for each requested market, which drops those of other markets and times before
+    copies are removed, and names the widths that the market's periods use.
     """
-    keys = req_hours.select("exchange", "symbol", "_hour").distinct()
-    return (facts.withColumn("_hour", F.floor(F.col("timestamp") / F.lit(HOUR_MS)))
-            .join(keys, ["exchange", "symbol", "_hour"], "left_semi"))
-
-
-def in_periods(periods: DataFrame, facts: DataFrame, key: tuple[str, ...], columns: list[str]) -> DataFrame:
-    """Fact rows of each period's market with start_ms <= timestamp <= last_ms, each once per period."""
-    hours = _request_hours(periods, F.col("last_ms"))
-    rows = dedup(_requested(facts, hours), key, ["_hour", "timestamp", *columns])
-    return rows.join(hours, ["exchange", "symbol", "_hour"]).where(
+    covered = _covered(periods)
+    # One bit for each level: the levels of a market fit into one number.
+    asked = covered.groupBy("exchange", "symbol").agg(
+        F.min("start_ms").alias("_first"), F.max("last_ms").alias("_last"),
+        F.bit_or(F.pow(F.lit(2.0), F.col("_level")).cast("bigint")).alias("_levels"))
+    wanted = facts.join(asked, ["exchange", "symbol"]).where(F.col("timestamp").between(F.col("_first"), F.col("_last")))
+    used = F.filter(F.sequence(F.lit(0), F.lit(62)), lambda level: F.getbit("_levels", level) == 1)
+    rows = (dedup(wanted, key, ["_levels", "timestamp", *columns]).withColumn("_level", F.explode(used))
+            .withColumn("_stretch", _stretch(F.col("timestamp"))).drop("_levels"))
+    stretches = covered.withColumn("_stretch", F.explode(F.sequence(_stretch(F.col("start_ms")), _stretch(F.col("last_ms")))))
+    return rows.join(stretches, ["exchange", "symbol", "_level", "_stretch"]).where(
         F.col("timestamp").between(F.col("start_ms"), F.col("last_ms")))
 
 
@@ -373,13 +377,17 @@ def candle_coverage(candles: DataFrame) -> DataFrame:
     """Per market: span of bars, missing hours inside it, repeated rows and unusable bars."""
     rows = candles.groupBy("exchange", "symbol").agg(F.count(F.lit(1)).alias("_rows"))
     bad = (F.col("volume").isNull() | F.isnan("open") | F.isnan("high") | F.isnan("low") | F.isnan("close"))
-    bars = dedup_candles(candles).groupBy("exchange", "symbol").agg(
-        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
-        F.count(F.lit(1)).alias("bars"), F.count_if(bad).alias("unusable"))
+    # Hours count from a market's first bar; bars that lie between them fill none, so bars are first summed by offset.
+    by_offset = dedup_candles(candles).groupBy("exchange", "symbol", F.pmod("timestamp", F.lit(HOUR_MS)).alias("_offset")).agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.count_if(bad).alias("_bad"))
+    bars = by_offset.groupBy("exchange", "symbol").agg(
+        F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"), F.sum("_n").alias("bars"),
+        F.sum("_bad").alias("unusable"), F.min_by("_n", "_first").alias("_hours"))
     steps = F.floor((F.col("last_ts") - F.col("first_ts")) / F.lit(HOUR_MS)) + 1
     return bars.join(rows, ["exchange", "symbol"]).select(
         "exchange", "symbol", "first_ts", "last_ts", "bars",
-        (steps - F.col("bars")).cast("bigint").alias("missing_hours"),
+        (steps - F.col("_hours")).cast("bigint").alias("missing_hours"),
         (F.col("_rows") - F.col("bars")).alias("repeated"), "unusable")
 
 

@@ -144,19 +144,26 @@ def fiat_market_report(spark: SparkSession, root: str, exchange: str | None = No
                        market_table: str | None = None, export: bool = True) -> DataFrame:
     """One market request end to end: resolve (raising when unresolved), build bars, summarise,
     optionally export the bars as CSV in a folder named for the tag, and append the tagged bars with
-    the summary to the exchange's market table. Without a request, the first resolvable request of
-    the request table is reported."""
+    the summary to the exchange's market table.
+
+    A report needs a market (``exchange``, ``base`` and ``quote``) and a period (``start`` and ``end``). Without
+    a market, that of the first resolvable request of the request table is reported, over the given period or else
+    over that request's own. Anything else that is missing raises ValueError."""
     use_utc(spark)
-    if exchange is None:
+    given = {"exchange": exchange, "base": base, "quote": quote, "start": start, "end": end}
+    needed = [n for n in given if given[n] is None]
+    if exchange is base is quote is None and len(needed) in (3, 5):
         first = _first_request(spark, root)
-        exchange, base, quote, start, end = first["exchange"], first["base"], first["quote"], \
-            first["start_time"], first["end_time"]
-        tag = tag if tag is not None else first["tag"]
+        exchange, base, quote = first["exchange"], first["base"], first["quote"]
+        if start is None:
+            start, end = first["start_time"], first["end_time"]
+            tag = tag if tag is not None else first["tag"]
+    elif needed:
+        raise ValueError(f"a market report lacks: {', '.join(needed)}")
     markets = tables.markets(spark, root)
     symbol = resolve_one(spark, markets, exchange, base, quote)
     market = (F.col("exchange") == exchange) & (F.col("symbol") == symbol)
-    if start is not None and end is not None:
-        market = market & F.col("timestamp").between(*(int(t.replace(tzinfo=timezone.utc).timestamp() * 1000) for t in (start, end)))
+    market = market & F.col("timestamp").between(*(int(t.replace(tzinfo=timezone.utc).timestamp() * 1000) for t in (start, end)))
     req = spark.createDataFrame([(0, exchange, base, quote, start, end, tag)],
                                 "request_id long, exchange string, base string, quote string, "
                                 "start_time timestamp_ntz, end_time timestamp_ntz, tag string")
@@ -421,15 +428,18 @@ scored AS (
 SELECT exchange, symbol, timestamp, volume, mean, stddev, z, n FROM scored WHERE z > 3"""
 
 CANDLE_COVERAGE_REPORT_SQL = r"""
-WITH cd AS (SELECT DISTINCT ON (exchange, symbol, timestamp) * FROM candles),
+WITH cd AS (
+  SELECT DISTINCT ON (exchange, symbol, timestamp) *, min(timestamp) OVER (PARTITION BY exchange, symbol) AS started FROM candles
+),
 rows AS (SELECT exchange, symbol, count(*) AS n FROM candles GROUP BY 1, 2),
 bars AS (
   SELECT exchange, symbol, min(timestamp) AS first_ts, max(timestamp) AS last_ts, count(*) AS bars,
+         count(*) FILTER (WHERE (timestamp - started) % 3600000 = 0) AS on_hour,
          count(*) FILTER (WHERE volume IS NULL OR isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)) AS unusable
   FROM cd GROUP BY 1, 2
 )
 SELECT b.exchange, b.symbol, b.first_ts, b.last_ts, b.bars,
-       CAST(floor((b.last_ts - b.first_ts) / 3600000) + 1 - b.bars AS BIGINT) AS missing_hours,
+       CAST(floor((b.last_ts - b.first_ts) / 3600000) + 1 - b.on_hour AS BIGINT) AS missing_hours,
        r.n - b.bars AS repeated, b.unusable
 FROM bars b JOIN rows r USING (exchange, symbol)"""
 
