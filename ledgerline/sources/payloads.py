@@ -60,6 +60,21 @@ def candle_payloads(spark: SparkSession, path: str) -> DataFrame:
     return out.withColumn("datetime", ms_to_timestamp("timestamp"))
 
 
+def payload_documents(spark: SparkSession, path: str, places: Sequence[str], payload: str) -> DataFrame:
+    """Raw documents below ``path``, one per line, parsed as the type ``payload``.
+
+    ``places`` are the parts of their folders' names (``name=value``), kept as text. ``payload`` is NULL
+    for a document that is no whole JSON text of that kind; nothing of it is used. ``text`` and ``file`` have every
+    document as it came and where it lies.
+    """
+    docs = spark.read.schema(", ".join(["value string", *(f"`{p}` string" for p in places)])).text(path)
+    # The text goes into an object of its own, so that lists are parsed as strictly as objects.
+    parsed = F.from_json(F.concat(F.lit('{"payload":'), "value", F.lit("}")), f"payload {payload}, damaged string",
+                         {"columnNameOfCorruptRecord": "damaged"})
+    return docs.select(*places, F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"), parsed.alias("_p")).select(
+        *places, "text", "file", F.when(F.col("_p.damaged").isNull(), F.col("_p.payload")).alias("payload"))
+
+
 def read_exports(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All CSV chunks under an export folder as one frame (a union of the chunks, repeats kept).
 
