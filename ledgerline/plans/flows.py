@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import logging
-import re
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.functions import clean_tag_text, utc_datetime, utc_text
 from ledgerline.operators import flows as FL
 from ledgerline.operators import graph as G
 from ledgerline.session import run_dir, use_utc
-from ledgerline.sinks.tables import clustered, export_folder, write_csv
+from ledgerline.sinks.loads import export_once, finish_export, read_loads, write_load
+from ledgerline.sinks.tables import export_folder, write_csv
 from ledgerline.sources import tables
 from ledgerline.sources.payloads import read_exports
 
@@ -92,18 +91,14 @@ def _flow_frame(spark: SparkSession, root: str, tag: str, token: str, start, end
                                tag_value(spark, tag), token, start, end)
 
 
-def partition_name(value: str) -> str:
-    """A partition value as Spark writes it in folder names."""
-    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)
+def append_flow_table(flows: DataFrame, table: str, name: str | None = None) -> int:
+    """Add flows to the flow table as one load; returns the rows written. A named load is added only once."""
+    return write_load(flows.to(schemas.FLOW_TABLE), table, name=name)
 
 
-def append_flow_table(flows: DataFrame, table: str) -> int:
-    """Append flows to the flow table, partitioned by tag and day; returns the rows written."""
-    metrics = Observation("flow_append")
-    out = flows.to(schemas.FLOW_TABLE).withColumn("day", F.to_date("date"))
-    out = clustered(out, ["label", "day"], ["tx_hash"]).observe(metrics, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("append").partitionBy("label", "day").parquet(table)
-    return int(metrics.get["rows"])
+def read_flow_table(spark: SparkSession, table: str) -> DataFrame:
+    """The flow table's rows: of every tag those loaded since it was last replaced."""
+    return read_loads(spark, table, schemas.FLOW_TABLE)
 
 
 def stablecoin_flows(spark: SparkSession, root: str, start=None, end=None, tag: str = DEFAULT_TAG,
@@ -113,7 +108,8 @@ def stablecoin_flows(spark: SparkSession, root: str, start=None, end=None, tag:
     date order, and appended to the flow table. A failed write raises.
 
     The export is written as part files in date order (parts read in name order give the rows in
-    order); ``single_file`` funnels them into one file for small periods.
+    order); ``single_file`` funnels them into one file for small periods. A rerun with the same folder and table after a
+    stop does what is missing: a finished export is kept, and its rows are appended only once.
     """
     use_utc(spark)
     base = run_dir(spark, "stablecoin-flows")
@@ -121,40 +117,56 @@ def stablecoin_flows(spark: SparkSession, root: str, start=None, end=None, tag:
     # table append and the returned frame all read the staged table.
     _flow_frame(spark, root, tag, token, start, end).write.parquet(f"{base}/staged")
     flows = spark.read.schema(schemas.FLOW_TABLE).parquet(f"{base}/staged")
-    label = tag_value(spark, tag)
-    write_csv(flows, export_folder(export_dir or f"{base}/export", label, start, end), order_by=["date", "tx_hash"],
-              single_file=single_file)
-    append_flow_table(flows, table or f"{base}/flow_table")
+    folder = export_folder(export_dir or f"{base}/export", tag_value(spark, tag), start, end)
+    export = export_once(flows, folder, ["date", "tx_hash"], single_file)
+    append_flow_table(flows, table or f"{base}/flow_table", name=export)
     return flows
 
 
+def sliced_flows(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None,
+                 tag: str = DEFAULT_TAG, token: str = FL.DEFAULT_TOKEN, width: timedelta = DAY) -> tuple[DataFrame, datetime, datetime]:
+    """Labelled flows of a period with the start of their slice, staged in slice order, and the period itself.
+
+    Without a start or end, the period is that of the token's transfers.
+    """
+    use_utc(spark)
+    if start is None or end is None:
+        lo, hi = token_time_range(spark, root, token)
+        start, end = start or lo, end or hi
+    path = f"{run_dir(spark, 'sliced-flows')}/staged"
+    if start is None:
+        return spark.createDataFrame([], schemas.FLOW_TABLE).select(F.lit(None).cast("timestamp").alias("slice_start"), "*"), start, end
+    sliced = FL.with_slices(_flow_frame(spark, root, tag, token, start, end), "date", start, end, width)
+    sliced.select("slice_start", *schemas.FLOW_TABLE.fieldNames()).repartitionByRange("slice_start", "tx_hash").write.parquet(path)
+    return spark.read.parquet(path), start, end
+
+
 def stablecoin_flows_daily(spark: SparkSession, root: str, start: datetime | None = None,
                            end: datetime | None = None, tag: str = DEFAULT_TAG,
                            token: str = FL.DEFAULT_TOKEN, width: timedelta = DAY,
                            export_dir: str | None = None, table: str | None = None) -> DataFrame:
     """Labelled flows cut into slices counted from ``start``; one CSV folder per non-empty slice,
-    named for the slice's start date, and optionally an append of every slice to the flow table."""
-    use_utc(spark)
-    if start is None or end is None:
-        lo, hi = token_time_range(spark, root, token)
-        start, end = start or lo, end or hi
+    named for the slice's start date, and optionally an append of every slice to the flow table.
+
+    A rerun with the same folder after a stop writes only the slices that are missing.
+    """
+    flows, start, end = sliced_flows(spark, root, start, end, tag, token, width)
     if start is None:
-        return spark.createDataFrame([], schemas.FLOW_TABLE).select(
-            F.lit(None).cast("timestamp").alias("slice_start"), "*")
-    flows = _flow_frame(spark, root, tag, token, start, end)
-    sliced = FL.with_slices(flows, "date", start, end, width)
-    base = run_dir(spark, "stablecoin-flows-daily")
-    # Staged once in the run's shared folder; the exports, the optional append, the slice report
-    # and the returned frame all read the staged table.
-    sliced.select("slice_start", *schemas.FLOW_TABLE.fieldNames()).write.parquet(f"{base}/staged")
-    out = spark.read.parquet(f"{base}/staged")
-    write_csv(out.withColumn("slice_date", F.date_format("slice_start", "yyyy-MM-dd")).drop("slice_start"),
-              export_folder(export_dir or f"{base}/export", tag_value(spark, tag), start, end), order_by=["date", "tx_hash"], partition_by=["slice_date"])
+        return flows
+    folder = export_folder(export_dir or run_dir(spark, "stablecoin-flows-daily"), tag_value(spark, tag), start, end)
+    record = finish_export(flows, folder, ["date", "tx_hash"])
     if table is not None:
-        append_flow_table(out.drop("slice_start"), table)
-    per_slice = {str(r["slice_start"]): r["rows"] for r in rows_per_slice(out).collect()}
+        append_flow_table(flows.drop("slice_start"), table, name=folder)
+    per_slice = {str(r["slice_start"]): r["rows"] for r in record.collect()}
     _LOG.info("%d non-empty slices: %s", len(per_slice), per_slice)
-    return out
+    return flows
+
+
+def flow_export_resume(spark: SparkSession, root: str, export_dir: str, start: datetime | None = None, end: datetime | None = None,
+                       tag: str = DEFAULT_TAG, token: str = FL.DEFAULT_TOKEN, width: timedelta = DAY) -> DataFrame:
+    """Finish a sliced export that stopped midway, and report its slices and which of them this run wrote."""
+    flows, start, end = sliced_flows(spark, root, start, end, tag, token, width)
+    return finish_export(flows, export_folder(export_dir, tag_value(spark, tag), start, end), ["date", "tx_hash"])
 
 
 def rows_per_slice(sliced: DataFrame) -> DataFrame:
@@ -166,9 +178,9 @@ def flow_table_load(spark: SparkSession, root: str, start=None, end=None, tag: s
                     token: str = FL.DEFAULT_TOKEN, table: str | None = None) -> DataFrame:
     """Load a tag's flows into the flow table, replacing all of that tag's earlier rows.
 
-    The table is partitioned by tag and day; the write replaces the tag's partition as a whole, so a
-    rerun after a stop or a success leaves exactly one load of the tag, also where a day has lost its
-    rows, and leaves other tags untouched. Returns the table's rows carrying the tag.
+    The new rows count from the moment that all of them are written, and the earlier ones until then. So a stopped
+    load leaves the tag as it was, a rerun leaves exactly one load, and other tags are untouched. Returns the
+    table's rows carrying the tag.
     """
     use_utc(spark)
     table = table or f"{run_dir(spark, 'flow-table')}/flows"
@@ -177,12 +189,8 @@ def flow_table_load(spark: SparkSession, root: str, start=None, end=None, tag: s
 
 def replace_tag(flows: DataFrame, label: str, table: str) -> DataFrame:
     """Make the flows the only rows of their tag in the flow table; returns the tag's stored rows."""
-    (clustered(flows.to(schemas.FLOW_TABLE).drop("label").withColumn("day", F.to_date("date")), ["day"], ["tx_hash"])
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("day").parquet(f"{table}/label={partition_name(label)}"))
-    stored_schema = StructType(schemas.FLOW_TABLE.fields + [StructField("day", DateType(), True)])
-    stored = flows.sparkSession.read.schema(stored_schema).parquet(table)
-    return stored.where(F.col("label") == F.lit(label)).select(*schemas.FLOW_TABLE.fieldNames())
+    write_load(flows.to(schemas.FLOW_TABLE), table, replaced=label)
+    return read_flow_table(flows.sparkSession, table).where(F.col("label") == F.lit(label))
 
 
 def export_months(flows: DataFrame, archive: str, tag: str) -> None:
@@ -576,6 +584,7 @@ JOBS = (
     "stablecoin_flows",
     "stablecoin_flows_daily",
     "flow_table_load",
+    "flow_export_resume",
     "daily_entity_netflows",
     "entity_cumulative_netflow",
     "exchange_deposits_daily",

@@ -37,7 +37,7 @@ def test_exports_reload_unchanged_and_once(spark):
         back = flows.reload_exports(spark, f"{base}/archive", "t", f"{base}/table")
         assert keyed(back) == keyed(made)
     assert back.where("date_UTC <> date_format(date, 'yyyy-MM-dd HH:mm:ss') or label <> 't'").isEmpty()
-    assert spark.read.parquet(f"{base}/table").count() == made.count() + 1
+    assert flows.read_flow_table(spark, f"{base}/table").count() == made.count() + 1
 
 
 def test_fetched_bars_replace_exported_ones(spark):

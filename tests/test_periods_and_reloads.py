@@ -33,7 +33,7 @@ def test_all_flow_jobs_share_one_table(spark, sf001):
     flows.stablecoin_flows(spark, sf001, end=MIDDLE, tag="other", table=table)
     flows.stablecoin_flows_daily(spark, sf001, start=dt.datetime(2024, 1, 1), end=MIDDLE, tag="daily", table=table)
     second = flows.flow_table_load(spark, sf001, start=MIDDLE + dt.timedelta(seconds=1), tag="load: a", table=table).count()
-    counts = {r["label"]: r["count"] for r in spark.read.parquet(table).groupBy("label").count().collect()}
+    counts = {r["label"]: r["count"] for r in flows.read_flow_table(spark, table).groupBy("label").count().collect()}
     assert first and second and counts == {"load:_a": second, "other": first, "daily": first}
     assert flows.flow_table_load(spark, sf001, start=dt.datetime(2031, 1, 1), tag="load: a", table=table).count() == 0
 

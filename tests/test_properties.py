@@ -110,7 +110,7 @@ def test_flow_table_rerun_replaces_the_tag(spark, sf001):
                           start=dt.datetime(2024, 2, 1), end=dt.datetime(2024, 2, 10))
     again = flows.flow_table_load(spark, sf001, tag="run a", table=table).count()
     assert again == a
-    stored = spark.read.parquet(table)
+    stored = flows.read_flow_table(spark, table)
     assert stored.where("label = 'run_a'").count() == a and stored.where("label = 'run_b'").count() > 0
 
 

@@ -69,8 +69,8 @@ def test_flow_export_reads_back_as_the_flows(spark, sf001):
     folder = tempfile.mkdtemp()
     out = flows.stablecoin_flows(spark, sf001, tag=" q1 review ", export_dir=folder, table=f"{folder}/table")
     back = payloads.read_exports(spark, f"{folder}/q1_review", schemas.FLOW_TABLE)
-    assert_same(rows_of_spark(back.drop("period")), rows_of_spark(out))
-    stored = spark.read.parquet(f"{folder}/table")
+    assert_same(rows_of_spark(back.drop("period", "load")), rows_of_spark(out))
+    stored = flows.read_flow_table(spark, f"{folder}/table")
     assert stored.count() == out.count() and {r[0] for r in stored.select("label").distinct().collect()} == {"q1_review"}
 
 
@@ -79,7 +79,7 @@ def test_daily_export_chunks_union_to_the_range(spark, sf001):
     daily = flows.stablecoin_flows_daily(spark, sf001, export_dir=folder)
     back = payloads.read_exports(spark, f"{folder}/usdt_flows", schemas.FLOW_TABLE)
     assert "slice_date" in back.columns
-    assert_same(rows_of_spark(back.drop("slice_date", "period")), rows_of_spark(daily.drop("slice_start")))
+    assert_same(rows_of_spark(back.drop("slice_date", "period", "load")), rows_of_spark(daily.drop("slice_start")))
     days = {str(r[0]) for r in back.select("slice_date").distinct().collect()}
     starts = {r[0].strftime("%Y-%m-%d") for r in daily.select("slice_start").distinct().collect()}
     assert days == starts
