@@ -330,3 +330,35 @@ def validate_transfers(transfers: DataFrame) -> DataFrame:
     """Every transfer row with ``reason`` (first failing check) and ``valid``; all columns kept."""
     return transfers.withColumn("reason", validation_reason(transfers)).withColumn(
         "valid", F.col("reason").isNull())
+
+
+def wallet_counterparties(transfers: DataFrame, registry: DataFrame, token: str = DEFAULT_TOKEN) -> DataFrame:
+    """Addresses outside the registry that dealt in a token directly with a registered wallet, and how.
+
+    Transfers are first summed per sender and receiver, so a busy wallet has one row for each partner. The first
+    wallet is that of the earliest contact, the smallest address if several share its time.
+    """
+    once = dedup_transfers(token_transfers(transfers, token), ["block_timestamp", "from_address", "to_address", "amount"])
+    pairs = once.groupBy(F.lower("from_address").alias("sender"), F.lower("to_address").alias("receiver")).agg(
+        F.min("block_timestamp").alias("first"), F.max("block_timestamp").alias("last"), sum_usable("amount").alias("amount"))
+    known = (registry.where(F.col("address").isNotNull()).groupBy(F.lower("address").alias("wallet"))
+             .agg(F.min(F.lower("entity")).alias("entity")))
+    marked = pairs
+    for side in ("sender", "receiver"):
+        marked = marked.join(known.select(F.col("wallet").alias(side), F.lit(True).alias(f"{side}_known")), side, "left")
+    to_wallet = F.col("receiver_known").isNotNull()
+    contacts = marked.where(to_wallet != F.col("sender_known").isNotNull()).select(
+        F.when(to_wallet, F.col("sender")).otherwise(F.col("receiver")).alias("address"),
+        F.when(to_wallet, F.col("receiver")).otherwise(F.col("sender")).alias("wallet"), to_wallet.alias("out"), "first", "last", "amount")
+    # One row for each address and wallet before the last grouping, so that wallets can be counted.
+    each = contacts.where(F.col("address").isNotNull()).groupBy("address", "wallet").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum(F.when(F.col("out"), F.col("amount")).otherwise(0.0)).alias("sent"),
+        F.sum(F.when(F.col("out"), F.lit(0.0)).otherwise(F.col("amount"))).alias("received"))
+    found = each.groupBy("address").agg(
+        F.min(F.struct("first", "wallet")).alias("_f"), F.max("last").alias("last_contact"), F.count(F.lit(1)).alias("wallets"),
+        F.sum("sent").alias("sent"), F.sum("received").alias("received"))
+    sent = pairs.groupBy(F.col("sender").alias("address")).agg(F.sum("amount").alias("_all"))
+    return (found.withColumn("wallet", F.col("_f.wallet")).join(known, "wallet").join(sent, "address", "left").select(
+        "address", F.col("_f.first").alias("first_contact"), "last_contact", F.col("wallet").alias("first_wallet"), "entity", "wallets",
+        "sent", "received", F.try_divide("sent", F.nullif(F.coalesce("_all", F.lit(0.0)), F.lit(0.0))).alias("sent_share")))

@@ -9,7 +9,7 @@ join is an equi-join, and a request takes a few rows whether it spans an hour or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -360,7 +360,6 @@ def candle_volume_anomalies(candles: DataFrame, hours: int = 168, min_n: int = 2
                             threshold: float = 3.0) -> DataFrame:
     """Candles whose volume is more than ``threshold`` standard deviations above the market's
     trailing week. Each market's bars are hourly, so its window is calendar-bounded."""
-    from pyspark.sql import Window
     c = dedup_candles(candles)
     w = (Window.partitionBy("exchange", "symbol").orderBy("timestamp")
          .rangeBetween(-hours * HOUR_MS, -1))
@@ -400,7 +399,6 @@ def stablecoin_trades(trades: DataFrame) -> DataFrame:
 
 def stablecoin_share(trades: DataFrame) -> DataFrame:
     """Daily share of each stablecoin in the volume traded against each fiat, per exchange."""
-    from pyspark.sql import Window
     per = stablecoin_trades(trades).groupBy("exchange", "fiat", "stablecoin", "day").agg(
         F.sum("volume").alias("volume"))
     total = F.sum("volume").over(Window.partitionBy("exchange", "fiat", "day"))
@@ -440,3 +438,46 @@ def trade_time_fields(trades: DataFrame) -> DataFrame:
                          F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("ts_text"),
                          floor_to("timestamp", HOUR_MS).alias("hour_ms"),
                          F.unix_millis(ts).alias("back_ms"))
+
+
+def implied_fx_rates(trades: DataFrame) -> DataFrame:
+    """Per fiat and UTC day: its price of a stablecoin, and from that its rate to the US dollar.
+
+    Trades count by their amounts on either side, so the listed orientation doesn't matter. ``usd_rate`` is NULL on
+    days on which no stablecoin was traded against the dollar.
+    """
+    real = F.lit(True)
+    for c in ("price", "amount"):
+        real = real & usable(c) & (F.col(c) > 0)
+    fiat_amount = F.when(F.col("stable_base"), F.col("price") * F.col("amount")).otherwise(F.col("amount"))
+    daily = stablecoin_trades(trades.where(real)).groupBy("fiat", "day").agg(
+        F.sum(fiat_amount).alias("_fiat"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
+    priced = daily.withColumn("coin_price", F.try_divide("_fiat", "volume"))
+    dollar = priced.where(F.col("fiat") == F.lit("USD")).select("day", F.col("coin_price").alias("_usd"))
+    return priced.join(dollar, "day", "left").select(
+        "fiat", "day", "coin_price", F.try_divide("coin_price", "_usd").alias("usd_rate"), "volume", "trades")
+
+
+def trade_shortfalls(trades: DataFrame, candles: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Periods in which a market's trades fall short of its stored bars, to be fetched again.
+
+    A bar is short if its volume, less the tolerance, exceeds the traded amount of the hour from its time on. Bars an
+    hour apart that are all short form a period. Trades are summed by hours that begin as the market's bars do,
+    so they meet bars on equal keys and a busy hour is one row.
+    """
+    market = ["exchange", "symbol"]
+    offset = F.pmod("timestamp", F.lit(HOUR_MS))
+    bars = dedup_candles(candles, ["volume"]).withColumn("_offset", offset)
+    starts = candles.select(*market, offset.alias("_offset")).distinct()
+    start = F.col("timestamp") - F.pmod(F.col("timestamp") - F.col("_offset"), F.lit(HOUR_MS))
+    once = dedup_trades(trades, ["timestamp", "amount"])
+    traded = (once.join(starts, market).groupBy(*market, start.alias("timestamp")).agg(sum_usable("amount").alias("_traded")))
+    both = bars.join(trades.select(*market).distinct(), market, "left_semi").join(traded, [*market, "timestamp"], "left")
+    amount = F.coalesce("_traded", F.lit(0.0))
+    short = both.where(usable("volume") & (amount < F.col("volume") * F.lit(1.0 - tolerance)))
+    # Consecutive hours share the difference between their time and their number.
+    number = F.row_number().over(Window.partitionBy(*market, "_offset").orderBy("timestamp"))
+    return (short.withColumn("_run", F.col("timestamp") - number * F.lit(HOUR_MS))
+            .groupBy(*market, "_run").agg(
+                F.min("timestamp").alias("start_ms"), (F.max("timestamp") + F.lit(HOUR_MS)).alias("end_ms"),
+                F.count(F.lit(1)).alias("hours"), F.sum(F.col("volume") - amount).alias("missing_volume")).drop("_run"))

@@ -388,3 +388,45 @@ def seeded_fill(obs: DataFrame, cut) -> DataFrame:
     filled = forward_fill(batch)
     return (filled.join(seed, "series_id", "left")
             .select("series_id", "date", F.coalesce("value", "seed").alias("value")))
+
+
+# Days are numbered from before the first date that a text can name, and end before the last level's second stretch.
+_DAY_SHIFT, _LEVELS = 1_000_000, 22
+
+
+def curve_as_known(obs: DataFrame, series: Sequence[str] = DEFAULT_SERIES,
+                   spreads: Iterable[tuple[str, str]] = DEFAULT_SPREADS) -> DataFrame:
+    """The wide curve with, on each date, only what was published by then.
+
+    A published value holds for its date until the next publication for that date. This span of days is cut into
+    stretches of doubling width, at most two of each. A stretch keeps the value of its latest date; a day looks up one
+    stretch of each width and takes the latest date among them. So neither spans nor days are compared pairwise.
+    A publication date that isn't in the calendar counts from the next month on; rows without any are left out.
+    """
+    rows = clean_observations(obs.where(F.col("series_id").isin(list(series))))
+    month = F.try_to_date(F.concat(F.substring("realtime_start", 1, 7), F.lit("-01")), "yyyy-MM-dd")
+    published = F.coalesce(parse_date("realtime_start"), F.add_months(month, 1))
+    versions = rows.groupBy("series_id", "date", published.alias("published")).agg(
+        F.max_by("value", F.struct("realtime_start", F.coalesce(F.col("value"), F.lit(float("-inf"))))).alias("value"))
+    following = F.lead("published").over(Window.partitionBy("series_id", "date").orderBy("published"))
+    day = F.unix_date(F.greatest("date", "published")) + _DAY_SHIFT
+    spans = (versions.where(F.col("published").isNotNull()).withColumn("_from", day)
+             .withColumn("_to", F.coalesce(F.unix_date(following) + _DAY_SHIFT, F.lit(1 << _LEVELS)))
+             .where(F.col("value").isNotNull() & (F.col("_from") < F.col("_to"))))
+
+    def cut(level: Column) -> Column:
+        width = F.pow(F.lit(2.0), level)
+        first, last = F.ceil(F.col("_from") / width), F.floor(F.col("_to") / width)
+        ends = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 1, last - 1))
+        return F.when(first < last, F.transform(F.array_distinct(F.array_compact(ends)), lambda n: F.struct(level.alias("level"), n.alias("stretch"))))
+
+    levels = F.sequence(F.lit(0), F.lit(_LEVELS))
+    stretches = (spans.withColumn("_s", F.explode(F.flatten(F.array_compact(F.transform(levels, cut)))))
+                 .groupBy("series_id", "_s.level", "_s.stretch").agg(F.max(F.struct("date", "value")).alias("latest")))
+    days = rows.select(F.col("date").alias("day")).distinct()
+    asked = days.withColumn("level", F.explode(levels)).withColumn(
+        "stretch", F.floor((F.unix_date("day") + _DAY_SHIFT) / F.pow(F.lit(2.0), F.col("level"))))
+    known = asked.join(stretches, ["level", "stretch"]).groupBy("day", "series_id").agg(F.max("latest").alias("latest"))
+    values = days.join(known, "day", "left").select(F.col("day").alias("date"), "series_id", F.col("latest.value").alias("value"))
+    wide = values.groupBy("date").agg(*[F.max(F.when(F.col("series_id") == F.lit(s), F.col("value"))).alias(s) for s in series])
+    return add_spreads(wide, spreads)

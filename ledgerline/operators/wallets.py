@@ -35,6 +35,35 @@ def exchange_labels(labels: DataFrame, prefixes: Sequence[str] = DEFAULT_PREFIXE
     return labels.where(F.coalesce(cond, F.lit(False)))
 
 
+def named_exchanges(labels: DataFrame) -> DataFrame:
+    """Label rows whose name belongs to an exchange: lower-cased ``address`` and ``name``, and the ``exchange``.
+
+    Exchanges are the labels of type 'cex'. A name belongs to an exchange that it starts with, followed by a space or
+    hyphen, and of several to the longest. Names meet exchanges on equal prefixes, one for each length that
+    exchanges have and the name can be parted at, so no name is compared with every exchange.
+    """
+    exchanges = (labels.where((F.col("label_type") == F.lit("cex")) & (F.trim("label") != F.lit("")))
+                 .select(F.lower("label").alias("exchange")).distinct())
+    # One row with a few numbers.
+    lengths = exchanges.agg(F.collect_set(F.length("exchange")).alias("_lengths"))
+    names = (labels.where(F.col("address").isNotNull() & F.col("address_name").isNotNull())
+             .select(F.lower("address").alias("address"), F.lower("address_name").alias("name")).distinct())
+    parted = F.filter("_lengths", lambda n: F.substring("name", n + F.lit(1), F.lit(1)).isin(" ", "-"))
+    prefixes = names.join(F.broadcast(lengths)).withColumn("_length", F.explode(parted)).drop("_lengths")
+    return (prefixes.join(exchanges, F.substring("name", F.lit(1), F.col("_length")) == F.col("exchange"))
+            .groupBy("address", "name").agg(F.max_by("exchange", "_length").alias("exchange")))
+
+
+def active_exchange_wallets(labels: DataFrame, transactions: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """One row per lower-cased address of any exchange that received a transaction in the period.
+
+    ``entity`` is the smallest of the address's names that belong to an exchange, and ``exchange`` the one it names.
+    """
+    active = named_exchanges(labels).join(receivers_in_period(transactions, start, end), "address", "left_semi")
+    return active.groupBy("address").agg(F.min(F.struct("name", "exchange")).alias("_n")).select(
+        "address", F.col("_n.exchange").alias("exchange"), F.col("_n.name").alias("entity"), F.lit(REGISTRY_LABEL).alias("label"))
+
+
 def receivers_in_period(transactions: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Distinct lower-cased receiving addresses of transactions in [start, end]."""
     return (transactions

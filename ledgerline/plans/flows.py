@@ -221,6 +221,12 @@ def reload_exports(spark: SparkSession, archive: str, tag: str, table: str | Non
                        table or f"{run_dir(spark, 'flow-table')}/flows")
 
 
+def kyc_wallet_counterparties(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that dealt in USDT directly with a registered exchange wallet, where their owner may be identified."""
+    use_utc(spark)
+    return FL.wallet_counterparties(tables.transfers(spark, root), tables.wallet_registry(spark, root))
+
+
 def daily_entity_netflows(spark: SparkSession, root: str) -> DataFrame:
     """Daily USDT inflow, outflow and net flow per labelled entity."""
     use_utc(spark)
@@ -574,7 +580,29 @@ FROM reach r JOIN earliest f ON f.d = r.d AND f.ts = r.ts LEFT JOIN named n ON n
 GROUP BY r.d, r.ts, n.entity, n.exchange"""
 
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
+KYC_WALLET_COUNTERPARTIES_SQL = r"""
+WITH w AS (SELECT lower(address) AS wallet, min(lower(entity)) AS entity FROM wallet_registry WHERE address IS NOT NULL GROUP BY 1),
+t AS (
+  SELECT DISTINCT ON (tx_hash, event_index) block_timestamp AS seen, lower(from_address) AS s, lower(to_address) AS r,
+         CASE WHEN isnan(amount) THEN 0 ELSE coalesce(amount, 0) END AS amount
+  FROM transfers WHERE symbol = 'USDT'
+),
+c AS (
+  SELECT s AS address, r AS wallet, seen, amount AS sent, 0 AS received FROM t WHERE r IN (SELECT wallet FROM w) AND s NOT IN (SELECT wallet FROM w)
+  UNION ALL
+  SELECT r, s, seen, 0, amount FROM t WHERE s IN (SELECT wallet FROM w) AND r IS NOT NULL AND r NOT IN (SELECT wallet FROM w)
+),
+a AS (
+  SELECT address, min(seen) AS first_contact, max(seen) AS last_contact, arg_min(wallet, (seen, wallet)) AS first_wallet,
+         count(DISTINCT wallet) AS wallets, sum(sent) AS sent, sum(received) AS received
+  FROM c GROUP BY address
+)
+SELECT a.address, first_contact, last_contact, first_wallet, entity, wallets, sent, received,
+       sent / nullif((SELECT sum(amount) FROM t WHERE s = a.address), 0) AS sent_share
+FROM a JOIN w ON w.wallet = first_wallet"""
+
 JOBS = (
+    "kyc_wallet_counterparties",
     "transfer_window_scan",
     "label_transfers",
     "normalize_flows",

@@ -276,6 +276,18 @@ def fiat_stablecoin_demand(spark: SparkSession, root: str) -> DataFrame:
     return M.fiat_stablecoin_demand(tables.trades(spark, root))
 
 
+def implied_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rate of each fiat currency to the US dollar, as implied by stablecoin trading."""
+    use_utc(spark)
+    return M.implied_fx_rates(tables.trades(spark, root))
+
+
+def trade_refetch_plan(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
+    """Periods in which the collected trades fall short of the exchange's own hourly bars."""
+    use_utc(spark)
+    return M.trade_shortfalls(tables.trades(spark, root), tables.candles(spark, root), tolerance)
+
+
 def market_event_study(spark: SparkSession, root: str) -> DataFrame:
     """Per requested market period: how volume and price moved against the equally long period before it."""
     use_utc(spark)
@@ -554,7 +566,39 @@ FROM events e JOIN tags g USING (request_id) JOIN rates a ON a.request_id = e.re
 LEFT JOIN rates p ON p.request_id = e.request_id AND p.prior"""
 
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
+IMPLIED_FX_RATES_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT ON (exchange, symbol, trade_id) *, string_split(symbol, '/')[1] AS b, string_split(symbol, '/')[2] AS q
+  FROM trades WHERE """ + _PAIR_CLASS + r"""
+),
+d AS (
+  SELECT CASE WHEN b IN """ + _FIATS + r""" THEN b ELSE q END AS fiat, CAST(epoch_ms(timestamp) AS DATE) AS day,
+         sum(CASE WHEN b IN """ + _FIATS + r""" THEN amount ELSE price * amount END) AS fiat_amount,
+         sum(CASE WHEN b IN """ + _FIATS + r""" THEN price * amount ELSE amount END) AS volume, count(*) AS trades
+  FROM t WHERE price > 0 AND amount > 0 AND NOT isnan(price) AND NOT isnan(amount) GROUP BY 1, 2
+)
+SELECT d.fiat, d.day, d.fiat_amount / d.volume AS coin_price, d.fiat_amount / d.volume / (u.fiat_amount / u.volume) AS usd_rate,
+       d.volume, d.trades
+FROM d LEFT JOIN d u ON u.day = d.day AND u.fiat = 'USD'"""
+
+TRADE_REFETCH_PLAN_SQL = r"""
+WITH t AS (SELECT DISTINCT exchange, symbol, trade_id, timestamp, amount FROM trades),
+c AS (SELECT DISTINCT ON (exchange, symbol, timestamp) * FROM candles SEMI JOIN trades USING (exchange, symbol)),
+s AS (
+  SELECT c.exchange, c.symbol, c.timestamp, any_value(c.volume) AS volume, coalesce(sum(t.amount), 0) AS traded
+  FROM c LEFT JOIN t ON t.exchange = c.exchange AND t.symbol = c.symbol AND t.timestamp >= c.timestamp AND t.timestamp < c.timestamp + 3600000
+  GROUP BY 1, 2, 3
+),
+n AS (
+  SELECT *, timestamp - 3600000 * row_number() OVER (PARTITION BY exchange, symbol, timestamp % 3600000 ORDER BY timestamp) AS run
+  FROM s WHERE volume IS NOT NULL AND NOT isnan(volume) AND traded < volume * 0.99
+)
+SELECT exchange, symbol, min(timestamp) AS start_ms, max(timestamp) + 3600000 AS end_ms, count(*) AS hours, sum(volume - traded) AS missing_volume
+FROM n GROUP BY exchange, symbol, run"""
+
 JOBS = (
+    "implied_fx_rates",
+    "trade_refetch_plan",
     "fiat_pair_listing",
     "resolve_pairs",
     "trade_window_scan",

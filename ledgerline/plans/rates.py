@@ -33,6 +33,12 @@ def yield_curve(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAUL
     return curve.frame.orderBy("date")
 
 
+def yields_as_known(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAULT_SERIES, spreads=S.DEFAULT_SPREADS) -> DataFrame:
+    """Daily yields and spreads as they were known on each day, for backtests free of hindsight."""
+    use_utc(spark)
+    return S.curve_as_known(tables.observations(spark, root), series, spreads)
+
+
 def yield_curve_build(spark: SparkSession, root: str, series: Sequence[str] = S.DEFAULT_SERIES,
                       spreads=S.DEFAULT_SPREADS, start=None, end=None) -> S.YieldCurve:
     """The yield curve with its report: series without rows and rows left out for bad dates."""
@@ -456,7 +462,34 @@ FROM per_vintage WINDOW w AS (PARTITION BY series_id, date ORDER BY realtime_sta
 
 
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
+YIELDS_AS_KNOWN_SQL = r"""
+WITH c AS (
+  SELECT series_id, CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) AS date, realtime_start,
+         CASE WHEN regexp_full_match(trim(value), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(value) AS DOUBLE) END AS value
+  FROM observations
+  WHERE series_id IN ('DGS10', 'DGS2', 'FEDFUNDS') AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND TRY_STRPTIME(date, '%Y-%m-%d') IS NOT NULL
+),
+v AS (
+  SELECT series_id, date, realtime_start, max(value) AS value,
+         lead(realtime_start) OVER (PARTITION BY series_id, date ORDER BY realtime_start) AS replaced
+  FROM c GROUP BY series_id, date, realtime_start
+),
+k AS (
+  SELECT d.day, v.series_id, arg_max(v.value, v.date) AS value
+  FROM (SELECT DISTINCT date AS day FROM c) d LEFT JOIN v
+    ON v.date <= d.day AND v.realtime_start <= strftime(d.day, '%Y-%m-%d')
+   AND (v.replaced IS NULL OR v.replaced > strftime(d.day, '%Y-%m-%d')) AND v.value IS NOT NULL
+  GROUP BY 1, 2
+),
+w AS (
+  SELECT day, max(value) FILTER (WHERE series_id = 'DGS10') AS a, max(value) FILTER (WHERE series_id = 'DGS2') AS b,
+         max(value) FILTER (WHERE series_id = 'FEDFUNDS') AS f FROM k GROUP BY day
+)
+SELECT day AS date, a AS DGS10, b AS DGS2, f AS FEDFUNDS, a - b AS DGS10_DGS2_spread, a - f AS DGS10_FEDFUNDS_spread FROM w"""
+
 JOBS = (
+    "yields_as_known",
     "yield_curve",
     "clean_observations",
     "forward_fill_series",

@@ -107,20 +107,45 @@ def load_new_wallets(spark: SparkSession, labels: DataFrame, transactions: DataF
     candidates and the number of inserted rows are reported.
     """
     use_utc(spark)
+    return _insert(W.active_wallets(labels, transactions, prefixes, start, end), registry_path)
+
+
+def load_all_exchanges(spark: SparkSession, labels: DataFrame, transactions: DataFrame, registry_path: str,
+                       start=W.PERIOD_START, end=W.PERIOD_END) -> RegistryLoad:
+    """As :func:`load_new_wallets`, for the wallets of all exchanges that the labels know, in one run.
+
+    The inserted rows name their exchange too, and candidates and inserted rows are logged for each exchange.
+    """
+    use_utc(spark)
+    return _insert(W.active_exchange_wallets(labels, transactions, start, end), registry_path)
+
+
+def _insert(active: DataFrame, registry_path: str) -> RegistryLoad:
+    spark = active.sparkSession
     registry = spark.read.parquet(registry_path)
     # Kept, since both counting and comparing read it and the transactions are large.
-    active = W.active_wallets(labels, transactions, prefixes, start, end).checkpoint(eager=True)
-    fresh = W.new_wallets(active, registry)
+    active = active.checkpoint(eager=True)
     # Materialise the inserts before appending, since the registry being read is also the target.
-    batch = fresh.to(schemas.WALLET_REGISTRY).checkpoint(eager=True)
+    batch = W.new_wallets(active, registry).checkpoint(eager=True)
     metrics = Observation("registry_inserts")
-    batch.observe(metrics, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(registry_path)
+    batch.to(schemas.WALLET_REGISTRY).observe(metrics, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(registry_path)
     candidates = active.count()
     inserted = int(metrics.get["rows"])
     _LOG.info("registry load: %d candidate rows, %d inserted", candidates, inserted)
+    if "exchange" in active.columns:
+        counts = active.groupBy("exchange").agg(F.count(F.lit(1)).alias("candidates")).join(
+            batch.groupBy("exchange").agg(F.count(F.lit(1)).alias("inserted")), "exchange", "left")
+        # One row for each exchange.
+        for row in counts.orderBy("exchange").collect():
+            _LOG.info("%s: %d candidate rows, %d inserted", row["exchange"], row["candidates"], row["inserted"] or 0)
     return RegistryLoad(batch, candidates, inserted)
 
 
+def all_exchanges_registry_load(spark: SparkSession, root: str, registry: str) -> DataFrame:
+    """Append the active wallets of all exchanges that the table at ``registry`` lacks; returns them with their exchange."""
+    return load_all_exchanges(spark, tables.address_labels(spark, root), tables.chain_transactions(spark, root), registry).inserted
+
+
 def registry_load(spark: SparkSession, root: str, registry: str) -> DataFrame:
     """Append the active exchange wallets that the table at ``registry`` lacks; returns the appended rows."""
     return load_new_wallets(spark, tables.address_labels(spark, root), tables.chain_transactions(spark, root),
@@ -198,8 +223,23 @@ FROM reg r LEFT JOIN cur c USING (address) LEFT JOIN last l USING (address)"""
 
 
 # Jobs runnable by name from the command line, each taking (spark, tables folder).
+ALL_EXCHANGES_REGISTRY_LOAD_SQL = r"""
+WITH exchanges AS (SELECT DISTINCT lower(label) AS exchange FROM address_labels WHERE label_type = 'cex' AND trim(label) <> ''),
+named AS (
+  SELECT lower(address) AS address, lower(address_name) AS name, arg_max(exchange, length(exchange)) AS exchange
+  FROM address_labels JOIN exchanges
+    ON starts_with(lower(address_name), exchange || ' ') OR starts_with(lower(address_name), exchange || '-')
+  WHERE address IS NOT NULL GROUP BY 1, 2
+)
+SELECT address, arg_min(exchange, name) AS exchange, min(name) AS entity, 'CEX' AS label FROM named
+WHERE address IN (SELECT lower(to_address) FROM chain_transactions
+                  WHERE block_timestamp BETWEEN TIMESTAMPTZ '2022-01-01 00:00:00+00' AND TIMESTAMPTZ '2024-12-31 00:00:00+00')
+  AND address NOT IN (SELECT lower(address) FROM wallet_registry WHERE address IS NOT NULL)
+GROUP BY address"""
+
 JOBS = (
     "registry_load",
+    "all_exchanges_registry_load",
     "exchange_label_filter",
     "active_wallets",
     "new_wallets",

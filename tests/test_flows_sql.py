@@ -28,6 +28,7 @@ CASES = {
     "address_activity_summary": (flows.address_activity_summary, flows.ADDRESS_ACTIVITY_SUMMARY_SQL),
     "exchange_upstream_hops": (flows.exchange_upstream_hops, flows.EXCHANGE_UPSTREAM_HOPS_SQL),
     "deposit_wallet_attribution": (flows.deposit_wallet_attribution, flows.DEPOSIT_WALLET_ATTRIBUTION_SQL),
+    "kyc_wallet_counterparties": (flows.kyc_wallet_counterparties, flows.KYC_WALLET_COUNTERPARTIES_SQL),
     "entity_cumulative_netflow": (flows.entity_cumulative_netflow, flows.ENTITY_CUMULATIVE_NETFLOW_SQL),
 }
 

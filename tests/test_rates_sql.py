@@ -9,6 +9,7 @@ from tests.compare import assert_same, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
 CASES = {
+    "yields_as_known": (rates.yields_as_known, rates.YIELDS_AS_KNOWN_SQL),
     "yield_curve": (rates.yield_curve, rates.YIELD_CURVE_SQL),
     "clean_observations": (rates.clean_observations, rates.CLEAN_OBSERVATIONS_SQL),
     "forward_fill_series": (rates.forward_fill_series, rates.FORWARD_FILL_SERIES_SQL),

@@ -33,6 +33,8 @@ CASES = {
     "request_tags": (markets.request_tags, markets.REQUEST_TAGS_SQL),
     "trade_time_fields": (markets.trade_time_fields, markets.TRADE_TIME_FIELDS_SQL),
     "request_bar_coverage": (markets.request_bar_coverage, markets.REQUEST_BAR_COVERAGE_SQL),
+    "implied_fx_rates": (markets.implied_fx_rates, markets.IMPLIED_FX_RATES_SQL),
+    "trade_refetch_plan": (markets.trade_refetch_plan, markets.TRADE_REFETCH_PLAN_SQL),
     "stablecoin_peg_deviation": (markets.stablecoin_peg_deviation, markets.STABLECOIN_PEG_DEVIATION_SQL),
 }
 
