@@ -1,10 +1,12 @@
 """Exact top-k search by BM25 over inverted index shards.
 
-A shard holds the postings of some documents, sorted by term, with the documents in blocks. For a query
-the best possible score of every block is summed from the terms' highest scores in it. The most promising
-blocks are scored first; of the others only those whose bound reaches the k-th best score so far. What
-is pruned cannot be among the best k, so the merged result of all shards is exact. Document frequencies
-and the mean length are those of all documents.
+A shard holds the postings of some documents, sorted by term, with the documents in blocks, and each term's
+highest score in every block (block-max WAND). A query's terms walk through the blocks together. The next pivot is the
+first block in which their highest scores add up to the k-th best score so far; all terms skip to it, its
+documents are scored, and the bar rises. What is skipped cannot be among the best k, so the merged result of all shards
+is exact. Document frequencies and the mean length are those of all documents.
+
+Queries are packed into rows as well, and Spark lets every packed row of queries meet every shard.
 """
 
 from __future__ import annotations
@@ -27,13 +29,15 @@ from ledgerline.operators.common import top_k
 K = 10
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
-#: Documents and postings in a shard, documents in a block, share of blocks that are scored first.
-SHARD_DOCUMENTS, SHARD_POSTINGS = 65_536, 4_000_000
+#: Documents and postings in a shard, and documents in a block.
+SHARD_DOCUMENTS, SHARD_POSTINGS = 65_536, 1_500_000
 BLOCK_DOCUMENTS = 64
-FIRST_SHARE = 1 / 16
 
-#: Query terms that tasks hold at a time.
-QUERY_BLOCK_TERMS = 2_000_000
+#: Pivots scored before the bar is raised for the first time, and how much that number grows with each step.
+FIRST_PIVOTS, PIVOT_GROWTH = 16, 16
+
+#: Query terms in a packed row.
+QUERY_BLOCK_TERMS = 100_000
 
 INDEX = "doc_ids binary, lengths binary, terms binary, starts binary, docs binary, counts binary, n_docs long, n_words long"
 
@@ -137,14 +141,17 @@ class Shard:
         block = self.blocks[stretch]
         # A margin keeps rounding from pruning a document that ties.
         bounds = np.bincount(block, weight * self.highest[stretch], len(self.doc_ids) // BLOCK_DOCUMENTS + 1) * (1 + 1e-9)
-        first = np.zeros(len(bounds), bool)
-        first[np.argsort(-bounds)[:max(2, int(len(bounds) * FIRST_SHARE))]] = True
-        scores = self._scores(stretch, weight, first[block])
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        rest = ~first & (bounds >= least) & (bounds > 0)
-        if rest.any():
-            scores += self._scores(stretch, weight, rest[block])
+        scores, least, cursor, step = np.zeros(len(self.doc_ids)), 0.0, 0, FIRST_PIVOTS
+        while cursor < len(bounds):
+            ahead = bounds[cursor:]
+            pivots = cursor + np.flatnonzero((ahead >= least) & (ahead > 0))[:step]
+            if not len(pivots):
+                break
+            chosen = np.zeros(len(bounds), bool)
+            chosen[pivots] = True
+            scores += self._scores(stretch, weight, chosen[block])
             least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+            cursor, step = int(pivots[-1]) + 1, PIVOT_GROWTH * step
         best = np.flatnonzero((scores >= least) & (scores > 0))
         best = best[np.lexsort((self.doc_ids[best], -scores[best]))[:k]]
         return list(zip(self.doc_ids[best].tolist(), scores[best].tolist()))
@@ -185,29 +192,28 @@ def search(docs: DataFrame, queries: DataFrame, k: int = K, id_col: str = "doc_i
     known = index.select("terms", "starts").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     weighted = stored(asked.join(known, "term").select(
         "query_id", "term", F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("weight")), "bm25-queries")
+    # Blocks hold about as many terms each; a query is never split, since its id decides.
     blocks = -(-weighted.count() // QUERY_BLOCK_TERMS)
-    found = docs.sparkSession.createDataFrame([], "query_id long, doc_id long, score double")
-    for block in range(blocks):
-        part = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
-        found = found.union(index.mapInArrow(_searcher(docs, part, mean_length, k), found.schema))
-    best = top_k(stored(found, "bm25-found"), ["query_id"], [F.desc("score"), F.asc("doc_id")], k)
-    return best.select("query_id", "rank", "doc_id", "score")
-
-
-def _searcher(docs: DataFrame, part: pa.Table, mean_length: float, k: int):
-    """Runs a block of queries on every shard that comes in."""
-    part = part.sort_by([("query_id", "ascending"), ("term", "ascending")])
-    shipped = docs.sparkSession.sparkContext.broadcast([part[c].to_numpy() for c in ("query_id", "term", "weight")])
+    packed = stored(weighted.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(max(blocks, 1))).alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("query_id", "term", "weight"))).alias("asked")).select("asked"), "bm25-query-blocks")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, terms, weights = shipped.value
-        ids, starts = np.unique(query_ids, return_index=True)
+        name, shard = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                shard = Shard(batch.slice(i, 1).to_pylist()[0], mean_length)
+                row = batch.slice(i, 1)
+                # The rows of a shard follow each other, one for each block of queries.
+                if name is None or not row.column("doc_ids").equals(name):
+                    name = row.column("doc_ids")
+                    shard = Shard(row.drop_columns(["asked"]).to_pylist()[0], mean_length)
+                queries, terms, weights = (column.to_numpy() for column in row.column("asked").flatten().flatten())
+                ids, starts = np.unique(queries, return_index=True)
                 rows = [(query, *hit) for query, start, end in zip(ids.tolist(), starts, [*starts[1:], len(terms)])
                         for hit in shard.search(terms[start:end], weights[start:end], k)]
                 columns = zip(*rows) if rows else ([], [], [])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                                                  ["query_id", "doc_id", "score"])
-    return run
+
+    found = stored(index.crossJoin(packed).mapInArrow(run, "query_id long, doc_id long, score double"), "bm25-found")
+    best = top_k(found, ["query_id"], [F.desc("score"), F.asc("doc_id")], k)
+    return best.select("query_id", "rank", "doc_id", "score")

@@ -40,14 +40,18 @@ def words_of(text: str | None) -> list[str]:
 
 
 def rolling_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hash of every run of ``length`` numbers, modulo 2**64."""
-    count = len(numbers) - length + 1
-    if count <= 0:
+    """Karp-Rabin hash of every run of ``length`` numbers, modulo 2**64.
+
+    Hashes of long runs are put together from those of runs half as long.
+    """
+    if len(numbers) < length or not length:
         return np.empty(0, np.uint64)
-    hashes = np.zeros(count, np.uint64)
-    for i in range(length):
-        hashes = hashes * _BASE + numbers[i:i + count]
-    return hashes
+    if length == 1:
+        return numbers.astype(np.uint64)
+    half = length // 2
+    first, count = rolling_hashes(numbers, half), len(numbers) - length + 1
+    second = first if length % 2 == 0 else rolling_hashes(numbers, length - half)
+    return first[:count] * np.uint64(pow(int(_BASE), length - half, 1 << 64)) + second[half:half + count]
 
 
 def tiles(text: np.ndarray, item: np.ndarray, min_match: int = MIN_MATCH) -> list[tuple[int, int, int]]:
@@ -59,16 +63,28 @@ def tiles(text: np.ndarray, item: np.ndarray, min_match: int = MIN_MATCH) -> lis
     found = []
     length = _longest(text, item, free_text, free_item, min_match)
     while length >= min_match:
-        for i, j in _common_runs(text, item, free_text, free_item, length):
-            if free_text[i:i + length].all() and free_item[j:j + length].all():
+        starts, places = _common_runs(text, item, free_text, free_item, length)
+        for i, hashed in starts:
+            left = places[hashed]
+            # Places that are taken stay taken, so each is passed over once, however often its words repeat.
+            while left and not free_item[left[-1]:left[-1] + length].all():
+                left.pop()
+            if not left or not free_text[i:i + length].all():
+                continue
+            j = next((j for j in reversed(left) if np.array_equal(text[i:i + length], item[j:j + length])
+                      and free_item[j:j + length].all()), None)
+            if j is not None:
                 free_text[i:i + length] = free_item[j:j + length] = False
                 found.append((i, j, length))
         length = min(length - 1, _longest(text, item, free_text, free_item, min_match))
     return found
 
 
-def _common_runs(text, item, free_text, free_item, length: int) -> list[tuple[int, int]]:
-    """Places of equal, wholly unmarked runs of ``length`` words."""
+def _common_runs(text, item, free_text, free_item, length: int) -> tuple[list[tuple[int, int]], dict[int, list[int]]]:
+    """Wholly unmarked runs of ``length`` words whose hash both sides have.
+
+    Places in the text with their hashes, and for each hash the places in the item, the last one first.
+    """
     def open_runs(numbers, free):
         taken = np.concatenate([[0], np.cumsum(~free)])
         starts = np.flatnonzero(taken[length:] == taken[:-length]) if len(numbers) >= length else np.empty(0, int)
@@ -76,20 +92,23 @@ def _common_runs(text, item, free_text, free_item, length: int) -> list[tuple[in
 
     places, hashes = open_runs(item, free_item)
     by_hash = defaultdict(list)
-    for j, h in zip(places.tolist(), hashes.tolist()):
+    for j, h in zip(places[::-1].tolist(), hashes[::-1].tolist()):
         by_hash[h].append(j)
     starts, hashes = open_runs(text, free_text)
     known = np.isin(hashes, np.fromiter(by_hash, np.uint64, len(by_hash)))
-    return [(i, j) for i, h in zip(starts[known].tolist(), hashes[known].tolist()) for j in by_hash[h]
-            if np.array_equal(text[i:i + length], item[j:j + length])]
+    return list(zip(starts[known].tolist(), hashes[known].tolist())), by_hash
 
 
 def _longest(text, item, free_text, free_item, min_match: int) -> int:
     """Length of the longest common unmarked run, by bisection; 0 if it is below ``min_match``."""
+    def shared(length: int) -> bool:
+        starts, places = _common_runs(text, item, free_text, free_item, length)
+        return any(np.array_equal(text[i:i + length], item[j:j + length]) for i, h in starts for j in places[h])
+
     low, high = min_match - 1, min(len(text), len(item))
     while low < high:
         middle = (low + high + 1) // 2
-        if _common_runs(text, item, free_text, free_item, middle):
+        if shared(middle):
             low = middle
         else:
             high = middle - 1

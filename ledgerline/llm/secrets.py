@@ -36,8 +36,13 @@ _ORDER = {kind: i for i, (kind, *_) in enumerate(KINDS)}
 #: Strings one of which every find of the first kind holds, to pass over texts without them quickly.
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+#: A percent sign may itself be encoded, any number of times; such a chain stands for one byte.
+_PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+_PERCENT_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+_SIGN = re.compile(r"[+/_-]")
+#: The first bytes of gzip data in base64.
+_GZIP = re.compile("H4sI")
 _BREAK = re.compile(r"(?:\r\n?|\n)[ \t]*")
 #: A base64 part may be wrapped; what precedes it on its first line can leave that line short.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{1,15}BREAK)?[A-Za-z0-9+/_-]{16,}(?:BREAK[A-Za-z0-9+/_-]+)*={0,2}"
@@ -49,6 +54,12 @@ _UNFINISHED = re.compile(r"[A-Za-z0-9+/_.=%\\&#;-]*+(?:[ \t]*+[\r\n]++[A-Za-z0-9
 PIECE_CHARS = 4_000_000
 PIECE_OVERLAP = 4_000
 
+#: An unfinished part of a decompressed layer is kept up to this length; what goes beyond is scanned in stretches.
+UNFINISHED_CHARS = 8_000_000
+
+#: Characters that decide whether a place within a base64 part begins compressed data.
+PROBE_CHARS = 1_000
+
 Span = tuple[str, int, int]
 
 
@@ -113,14 +124,16 @@ def _without_codes(layer: Layer, codes: re.Pattern, decode: Callable[[re.Match],
 
 def _percent(code: re.Match) -> list[tuple[str, int, int]]:
     """A run of percent codes: UTF-8 if it is valid, else one character a byte."""
-    data, out, at = bytes.fromhex(code[0].replace("%", "")), [], code.start()
+    codes = [*_PERCENT_BYTE.finditer(code[0])]
+    data, out, at = bytes(int(c[1], 16) for c in codes), [], 0
     try:
-        text, size = data.decode(), lambda c: 3 * len(c.encode())
+        text, size = data.decode(), lambda c: len(c.encode())
     except UnicodeDecodeError:
-        text, size = data.decode("latin-1"), lambda c: 3
+        text, size = data.decode("latin-1"), lambda c: 1
     for char in text:
-        out.append((char, at, at + size(char)))
-        at += size(char)
+        last = at + size(char) - 1
+        out.append((char, code.start() + codes[at].start(), code.start() + codes[last].end()))
+        at = last + 1
     return out
 
 
@@ -135,14 +148,18 @@ def _base64_layers(layer: Layer, start: int, end: int) -> Iterator[Layer]:
     """The texts in a base64 part, whose lines are joined.
 
     Ordinary words on the lines before or after look like base64 too, and a list of short parts looks like
-    a wrapped one. So the part is read from the first line on, from each further line that is out of step
-    with the groups of four read so far, and each long line is also read alone.
+    a wrapped one, and a path or name can run into it without a gap. So the part is read in all four steps of its
+    groups of four characters, and each long line is also read alone. Compressed data is looked for where a line
+    begins, in the other steps, behind every sign that can part a name from it, and where gzip's first bytes are.
     """
     whole = Layer(layer.text[start:end], layer.starts[start:end], layer.ends[start:end])
     joined = _without_codes(whole, _BREAK, lambda code: [])
     lines = [0, *accumulate(map(len, _BREAK.split(whole.text)))]
-    steps, inflated = set(), 0
-    for begin, until in zip(lines, lines[1:]):
+    inflated = 0
+    for step in range(min(4, len(joined.text))):
+        yield from _plain_layer(joined, step, len(joined.text))
+    likely = chain(range(1, 4), (sign.end() for sign in _SIGN.finditer(joined.text)), (gzip.start() for gzip in _GZIP.finditer(joined.text)))
+    for begin in sorted({*lines[:-1], *(place for place in likely if _begins_compressed(joined.text, place))}):
         if begin >= inflated and _is_compressed(_bytes(joined.text[begin:begin + 4])):
             data = _bytes(joined.text[begin:])
             used = _compressed_length(data)
@@ -153,15 +170,17 @@ def _base64_layers(layer: Layer, start: int, end: int) -> Iterator[Layer]:
             first, last = joined.place(begin, last)
             for text in _texts(_inflated(data)):
                 yield Layer(text, Shared(first), Shared(last))
-        # What only begins like compressed data is text.
-        if begin >= inflated:
-            if begin % 4 not in steps:
-                steps.add(begin % 4)
-                yield from _plain_layer(joined, begin, len(joined.text))
-            if len(lines) > 2 and until - begin >= 16:
+    if len(lines) > 2:
+        for begin, until in zip(lines, lines[1:]):
+            if until - begin >= 16:
                 yield from _plain_layer(joined, begin, until)
 
 
+def _begins_compressed(text: str, at: int) -> bool:
+    """Whether base64 characters from a place on stand for data that can be decompressed."""
+    return _is_compressed(_bytes(text[at:at + 4])) and next(_inflated(_bytes(text[at:at + PROBE_CHARS])), None) is not None
+
+
 def _bytes(part: str) -> bytes:
     """What base64 characters stand for, without a last one that completes no byte."""
     part = part.rstrip("=")
@@ -225,8 +244,8 @@ def _texts(pieces: Iterator[bytes]) -> Iterator[str]:
     """The bytes as text, one character a byte, in stretches of at least ``PIECE_CHARS`` characters.
 
     A value or encoded part that reaches the end of a stretch may go on, so the next stretch begins
-    ``PIECE_OVERLAP`` characters before its start. One that is longer than a piece is kept in memory until it
-    ends. Bytes that are compressed once more are decompressed again.
+    ``PIECE_OVERLAP`` characters before its start. One longer than ``UNFINISHED_CHARS`` is scanned in stretches that
+    share ``PIECE_OVERLAP`` characters, so memory stays bounded. Bytes that are compressed once more are decompressed again.
     """
     first = next(pieces, b"")
     if _is_compressed(first):
@@ -241,10 +260,10 @@ def _texts(pieces: Iterator[bytes]) -> Iterator[str]:
         kept.append(piece.decode("latin-1"))
         fresh += len(piece)
         unfinished = _UNFINISHED.match(kept[-1][::-1]).end()
-        if fresh >= PIECE_CHARS and unfinished < len(piece):
+        if fresh >= PIECE_CHARS and (unfinished < len(piece) or fresh >= UNFINISHED_CHARS):
             text = "".join(kept)
             yield text
-            kept, fresh = [text[-unfinished - PIECE_OVERLAP:]], 0
+            kept, fresh = [text[-(unfinished if unfinished < len(piece) else 0) - PIECE_OVERLAP:]], 0
     if fresh:
         yield "".join(kept)
 

@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ SHARD_IDS = 250_000
 #: Encoded words that a Python worker keeps for later batches.
 CACHED_WORDS = 1_000_000
 
+#: Words that are encoded as lines of one text.
+LINES = 50
+
 #: Bytes of a plane between two running counts.
 COUNT_BYTES = 64
 
@@ -59,7 +63,8 @@ class WaveletMatrix:
         for level in range(bits):
             ones = (rest & rest.dtype.type(1 << (bits - 1 - level))).astype(bool)
             planes[level] = np.packbits(ones, bitorder="little")
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            if level < bits - 1:
+                rest = np.concatenate([rest.compress(~ones), rest.compress(ones)])
         return cls(len(ids), planes)
 
     def rank(self, level: int, place: int) -> int:
@@ -145,21 +150,44 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[str, bytes] = {}
+        parting = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.parting = parting[0] if len(parting) == 1 else None
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         return (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of parts of texts.
+
+        Words are encoded many at a time, as lines of one text, since a line break is a token of its own between them.
+        Parts that begin with more white space than one space, or hold line breaks or special tokens, are encoded alone.
+        """
+        if self.parting is None:
+            return dict(zip(words, self._encode(words)))
+        alone = [w for w in words if not w.strip() or w[0] != " " and w[0].isspace() or w[:1] == " " and w[1].isspace()
+                 or "\n" in w or any(s in w for s in self.special)]
+        found = dict(zip(alone, self._encode(alone)))
+        lines = [w for w in words if w not in found]
+        for start in range(0, len(lines), LINES):
+            part = lines[start:start + LINES]
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = [*np.flatnonzero(ids == self.parting).tolist(), len(ids)]
+            octets, begin = ids.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                found[word] = octets[4 * begin:4 * end]
+                begin = end + 1
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; texts with special tokens are not cut."""
         cut = [[t] if any(s in t for s in self.special) else self._WORD.findall(t) for t in texts]
-        found = [list(map(self._words.get, words)) for words in cut]
-        missing = list({word for words, ids in zip(cut, found) if None in ids for word, i in zip(words, ids) if i is None})
-        fresh = dict(zip(missing, self._encode(missing)))
-        if len(self._words) + len(fresh) > CACHED_WORDS:
-            self._words.clear()
-        self._words.update(fresh)
-        return [b"".join(ids) if None not in ids else b"".join([fresh[word] if i is None else i for word, i in zip(words, ids)])
-                for words, ids in zip(cut, found)]
+        words, known = set(chain.from_iterable(cut)), self._words
+        missing = words.difference(known)
+        if len(known) + len(missing) > CACHED_WORDS:
+            known.clear()
+            missing = words
+        known.update(self._encode_words(list(missing)))
+        return [b"".join(map(known.__getitem__, parts)) for parts in cut]
 
 
 @lru_cache(maxsize=2)
