@@ -30,7 +30,7 @@ K = 10
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 #: Documents and postings in a shard, and documents in a block.
-SHARD_DOCUMENTS, SHARD_POSTINGS = 65_536, 1_500_000
+SHARD_DOCUMENTS, SHARD_POSTINGS = 65_536, 500_000
 BLOCK_DOCUMENTS = 64
 
 #: Pivots scored before the bar is raised for the first time, and how much that number grows with each step.
