@@ -60,6 +60,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 if shard.full():
                     yield shard.packed()
                     shard = _Postings()
+                    _release()
         if shard.doc_ids:
             yield shard.packed()
 
@@ -67,6 +68,11 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return stored(source.mapInArrow(run, INDEX), "bm25-index")
 
 
+def _release() -> None:
+    """Give memory back that Arrow keeps for later buffers, since shards need large ones only now and then."""
+    pa.default_memory_pool().release_unused()
+
+
 class _Postings:
     """A shard being filled."""
 
@@ -204,6 +210,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = K, id_col: str = "doc_i
                 row = batch.slice(i, 1)
                 # The rows of a shard follow each other, one for each block of queries.
                 if name is None or not row.column("doc_ids").equals(name):
+                    shard = None
+                    _release()
                     name = row.column("doc_ids")
                     shard = Shard(row.drop_columns(["asked"]).to_pylist()[0], mean_length)
                 queries, terms, weights = (column.to_numpy() for column in row.column("asked").flatten().flatten())
