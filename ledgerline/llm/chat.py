@@ -6,7 +6,7 @@ to a turn is the exclusive-or of its turns' hashes. A conversation whose whole h
 longer one up to some turn is dropped by an anti-join, and of equal conversations one stays. The rest is
 rendered.
 
-Everything is built from DataFrame functions. Turns are handled in stretches of ``STRETCH_TURNS``, so a
+Everything is built from DataFrame functions. Turns are hashed in stretches of ``STRETCH_TURNS``, so a
 conversation with a very large share of all turns is spread over many tasks.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import stored
 
-#: Turns of a conversation that are hashed and rendered together.
+#: Turn numbers of a conversation that are hashed together.
 STRETCH_TURNS = 256
 
 #: Marks around a turn in the rendered text.
@@ -75,27 +75,29 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
             .select("conv_id", F.col("n").alias("turns"), "copies"))
 
 
-def render(conversations: DataFrame) -> DataFrame:
+def render(conversations: DataFrame, part_turns: int | None = None) -> DataFrame:
     """``conv_id``, ``part``, ``turns`` and ``text``: the conversations as marked-up texts.
 
-    Turns follow their numbers. A conversation of more than ``STRETCH_TURNS`` turns continues in further
-    parts, numbered by stretch, so that no row has to hold a log of any length. A NULL role is written
-    as ``unknown`` and a NULL text as empty.
+    Turns follow their numbers. Each conversation is one text, part 0. With ``part_turns`` it continues in a
+    further part after so many turns, for logs too long for one row. A NULL role is written as
+    ``unknown`` and a NULL text as empty.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     start, end = TURN_START.split("{role}")
     text = F.concat(F.lit(start), F.coalesce("role", F.lit("unknown")), F.lit(end), F.coalesce("text", F.lit("")),
                     F.lit("\n" + TURN_END))
     rows = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", turn.alias("turn"), "role", "text").distinct() \
-        .select("conv_id", F.floor(F.col("turn") / STRETCH_TURNS).alias("part"), "turn", text.alias("text"))
-    return rows.groupBy("conv_id", "part").agg(
+        .select("conv_id", "turn", text.alias("text"))
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "text")) - 1
+    part = F.lit(0) if part_turns is None else F.floor(place / part_turns)
+    return rows.withColumn("part", part.cast("long")).groupBy("conv_id", "part").agg(
         F.count(F.lit(1)).alias("turns"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("turn", "text"))), lambda t: t["text"]), "")
         .alias("text"))
 
 
-def format_conversations(conversations: DataFrame) -> DataFrame:
+def format_conversations(conversations: DataFrame, part_turns: int | None = None) -> DataFrame:
     """The maximal conversations, rendered: ``conv_id``, ``part``, ``turns``, ``copies``, ``text``."""
     kept = stored(maximal_conversations(conversations).select("conv_id", "copies"), "chat-kept")
     chosen = conversations.select("conv_id", "turn", "role", "text").join(kept.select("conv_id"), "conv_id", "left_semi")
-    return render(chosen).join(kept, "conv_id").select("conv_id", "part", "turns", "copies", "text")
+    return render(chosen, part_turns).join(kept, "conv_id").select("conv_id", "part", "turns", "copies", "text")

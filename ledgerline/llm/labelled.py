@@ -31,7 +31,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: in
              .groupBy(F.col(id_col).alias("_id")).agg(F.max(F.col(label_col).cast("int")).alias("label")))
     share = rows / max(known.count(), 1)
     if share < 1:
-        known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        known = known.where(F.xxhash64("_id") < int(share * 2**64) - 2**63)
     # The sample's size is bounded by ``rows``, so it can go to every executor.
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.join(F.broadcast(known), "_id").select("text", "label")

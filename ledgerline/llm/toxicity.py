@@ -30,7 +30,7 @@ from ledgerline.llm.tables import small_batches, stored
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.5
 
-#: Largest number of lexicon entries, and the bounds of their length in letters.
+#: Lexicon entries unless the caller gives another number, and the bounds of their length in letters.
 LEXICON_SIZE = 400
 SHORTEST, LONGEST = 3, 14
 
@@ -106,9 +106,12 @@ def total_weight(folded: str, automaton: ahocorasick.Automaton | None) -> float:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows: int = MAX_TRAINING_ROWS,
-        id_col: str = "doc_id", text_col: str = "text") -> Lexicon:
+        id_col: str = "doc_id", text_col: str = "text", size: int | None = LEXICON_SIZE) -> Lexicon:
     """Learn the lexicon, its exceptions and its curve from labelled documents outside the held-out part.
 
+    The lexicon holds the ``size`` entries with the most evidence, or with None all that qualify; the
+    training sample bounds their number.
+
     Copies would teach their own vocabulary, so of training texts with the same two longest words
     only one is used. Without toxic or without clean examples every score is low.
     """
@@ -128,14 +131,14 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows: int
     sizes = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return Lexicon()
-    lexicon = Lexicon(_weights(train, sizes))
+    lexicon = Lexicon(_weights(train, sizes, size))
     lexicon.exceptions = _exceptions(train, lexicon)
     lexicon.curve = _curve(train, lexicon)
     return lexicon
 
 
-def _weights(train: DataFrame, sizes: dict[int, int]) -> dict[str, float]:
-    """Entries by likelihood ratio, longest first among equals; none is the beginning of another."""
+def _weights(train: DataFrame, sizes: dict[int, int], size: int | None) -> dict[str, float]:
+    """At most ``size`` entries by likelihood ratio, longest first among equals; none is the beginning of another."""
     words = (train.select("label", F.explode(F.array_distinct(F.split(F.trim("text"), " "))).alias("word"))
              .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
     cuts = F.explode(F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST))))
@@ -148,16 +151,16 @@ def _weights(train: DataFrame, sizes: dict[int, int]) -> dict[str, float]:
     evidence = F.col("toxic") * F.log(toxic_rate / even) + F.col("clean") * F.log(clean_rate / even)
     best = (stems.where((F.col("toxic") >= MIN_DOCUMENTS) & (toxic_rate / clean_rate >= MIN_RATIO))
             .select("stem", F.log(toxic_rate / clean_rate).alias("weight"), F.round(evidence, 6).alias("evidence"))
-            .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(20 * LEXICON_SIZE).collect())
+            .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem"))
     chosen: dict[str, float] = {}
     beginnings: set[str] = set()
-    for row in best:
+    for row in best.collect():
         stem = row["stem"]
         if stem in beginnings or any(stem[:n] in chosen for n in range(SHORTEST, len(stem))):
             continue
         chosen[stem] = row["weight"]
         beginnings.update(stem[:n] for n in range(SHORTEST, len(stem)))
-        if len(chosen) == LEXICON_SIZE:
+        if len(chosen) == size:
             break
     return chosen
 

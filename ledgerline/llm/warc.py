@@ -7,20 +7,27 @@ nested row per capture.
 Archives are gzipped WARC files, written and read by Spark's text source with the record's start line as
 the separator. So they are read record by record, whatever their size, and lie in any store that Spark
 reaches. The first header of each record names its archive's warcinfo record; with that id in the
-separator no payload can be taken for the start of a record.
+separator no payload can be taken for the start of a record. Archives of other tools have no such mark:
+``read_any_archives`` joins payloads again that hold what looks like a record's start.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import stored
+from ledgerline.llm.tables import small_batches, stored
 from ledgerline.session import run_dir
 
 VERSION = "WARC/1.1"
+
+#: How the records of all versions begin.
+RECORD_START = "WARC/1."
 CRLF = "\r\n"
 
 #: Payloads of fewer bytes are stored again each time instead of as a revisit.
@@ -80,6 +87,65 @@ def read_archives(spark: SparkSession, path: str, archive: str) -> DataFrame:
                        whole.alias("block"))
 
 
+def read_any_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The records of WARC files by any tool below ``path``: the columns of ``HEADERS`` and ``block``.
+
+    Files may be gzipped, record by record or as a whole. Header names may have any case; of a repeated
+    header the first counts. Raises for a record that is cut short or has no valid ``Content-Length``. Spark
+    splits large uncompressed files, so there a payload that quotes a record's start can raise as well:
+    compress such files.
+    """
+    small_batches(spark)
+    pieces = spark.read.option("lineSep", RECORD_START).text(path)
+    schema = ", ".join([*(f"{column} string" for column in HEADERS), "block binary"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _records(piece for batch in batches for piece in zip(*(c.to_pylist() for c in batch.columns)))
+        for headers, block in found:
+            values = [headers.get(header.lower()) for header in HEADERS.values()]
+            yield pa.RecordBatch.from_arrays([*(pa.array([v], pa.string()) for v in values), pa.array([block], pa.binary())],
+                                             [*HEADERS, "block"])
+
+    return pieces.select(F.col("value").cast("binary").alias("value"), F.input_file_name().alias("file")).mapInArrow(run, schema)
+
+
+def _records(pieces: Iterator[tuple[bytes, str]]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record, from the pieces between record starts and the files they are from."""
+    parts: list[bytes] = []
+    headers: dict[str, str] = {}
+    have, begin, need, file = 0, 0, None, None
+    for piece, name in pieces:
+        if parts and name != file:
+            break
+        file = name
+        if not parts and not piece.strip():
+            continue
+        parts += [RECORD_START.encode(), piece] if parts else [piece]
+        have = have + len(RECORD_START) + len(piece) if len(parts) > 1 else len(piece)
+        if need is None:
+            head, end, _ = b"".join(parts).partition(b"\r\n\r\n")
+            if not end:
+                continue
+            headers, begin = _headers(head), len(head) + len(end)
+            if not headers.get("content-length", "").isdecimal():
+                raise ValueError(f"WARC record without a valid length in {file}")
+            need = begin + int(headers["content-length"])
+        if have >= need:
+            yield headers, b"".join(parts)[begin:need]
+            parts, need = [], None
+    if parts:
+        raise ValueError(f"damaged WARC record {headers.get('warc-record-id', '')} in {file}")
+
+
+def _headers(head: bytes) -> dict[str, str]:
+    """Values by lower-case header name; a line that begins with a blank continues the one before."""
+    found: dict[str, str] = {}
+    for line in re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]:
+        name, _, value = line.partition(":")
+        found.setdefault(name.strip().lower(), value.strip())
+    return found
+
+
 def assemble(records: DataFrame) -> DataFrame:
     """One nested row per capture: the main record's columns, and arrays ``requests`` and ``metadata``.
 
@@ -164,17 +230,21 @@ def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``pages`` as archives below ``path``, read them back and return one row per page.
 
     Columns: ``page_id``; ``payload_bytes`` and ``payload_digest`` (hex SHA-1) of the full payload;
-    ``record_type``; ``refers_to``, for revisits the page whose response holds the payload; ``url``.
+    ``record_type``; ``refers_to``, for revisits the page whose response holds the payload; ``url``;
+    ``requests`` and ``metadata``, the capture's other records as arrays.
     """
     spark = pages.sparkSession
     path = path or f"{run_dir(spark, 'warc')}/archives"
-    captures = assemble(payload_facts(read_archives(spark, path, write_archives(page_records(pages), path))))
+    records = payload_facts(read_archives(spark, path, write_archives(page_records(pages), path)))
+    # The archives are read once. Payloads have served their purpose by now and are not stored again.
+    small = F.when(F.col("record_type").isin("request", "metadata"), F.col("block"))
+    captures = assemble(stored(records.withColumn("block", small), "warc-records"))
 
     def page(name: str) -> Column:
         return F.nullif(F.split_part(F.col(name), F.lit(":"), F.lit(3)), F.lit("")).cast("long")
 
     return captures.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                           page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+                           page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"), "requests", "metadata")
 
 
 def payload_facts(records: DataFrame) -> DataFrame:

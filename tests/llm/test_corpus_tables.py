@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pytest
@@ -47,14 +48,60 @@ def test_only_maximal_conversations_stay(spark, monkeypatch):
     logs = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, h1 string")
     kept = {(r["conv_id"], r["turns"], r["copies"]) for r in chat.maximal_conversations(logs).collect()}
     assert kept == {(3, 4, 2), (5, 2, 1), (6, 1, 1), (7, 80, 1), (8, 1, 1)}
-    texts: dict = {}
-    for r in chat.format_conversations(logs).orderBy("conv_id", "part").collect():
-        texts[r["conv_id"]] = texts.get(r["conv_id"], "") + r["text"]
+    texts = {r["conv_id"]: r["text"] for r in chat.format_conversations(logs).collect()}
     assert texts.keys() == {3, 5, 6, 7, 8}
     assert texts[3] == "".join(f"<|{role}|>\n{text or ''}\n<|end|>\n" for role, text in TALK)
     assert texts[7].count("<|end|>") == 80 and chat.format_conversations(logs.limit(0)).count() == 0
 
 
+def test_long_chats_are_one_text_unless_parts_are_asked_for(spark):
+    # Turn numbers as times, far apart.
+    logs = spark.createDataFrame([(1, 1_700_000_000 + 1000 * t, "user", f"turn {t}") for t in range(300)],
+                                 "conv_id long, turn long, role string, text string")
+    whole = chat.format_conversations(logs).collect()
+    assert [(r["part"], r["turns"], r["copies"]) for r in whole] == [(0, 300, 1)]
+    parts = chat.format_conversations(logs, part_turns=120).orderBy("part").collect()
+    assert [(r["part"], r["turns"]) for r in parts] == [(0, 120), (1, 120), (2, 60)]
+    assert "".join(r["text"] for r in parts) == whole[0]["text"]
+
+
+def test_lexicon_size_is_the_callers_choice(spark):
+    # Made-up words, each in three toxic documents, with fillers that keep the documents apart.
+    names = [f"{a}{b}{c}zz" for a in "bdfgk" for b in "aeiou" for c in "lmnpqrstvwxhjkbcdfgz"]
+    toxic = [(f"{name} filler{i}x{copy}", 1) for i, name in enumerate(names) for copy in range(3)]
+    rows = [(i, *row) for i, row in enumerate([*toxic, *((f"plain{i} words{i}", 0) for i in range(1500))])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    few, every = (toxicity.fit(docs, docs, size=size).weights for size in (7, None))
+    assert len(few) == 7 and len(every) > 0 and few.keys() <= every.keys()
+
+
+def test_archives_of_other_tools_are_read(spark, tmp_path):
+    # Made-up records in the styles of several crawlers.
+    page = b"HTTP/1.1 200 OK\r\n\r\n\xff\x00 quotes WARC/1.0\r\n\r\nWARC/1.1 and goes on"
+
+    def record(version: str, headers: list[str], block: bytes) -> bytes:
+        return "\r\n".join([f"WARC/{version}", *headers, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+    records = [record("1.0", ["WARC-Type: warcinfo", "WARC-Record-ID: <i>"], b"software: x\r\n"),
+               record("1.0", ["warc-type:response", "WARC-Record-ID: <r>", "WARC-Target-URI: http://e.example/a", "\tb"], page),
+               record("1.1", ["Content-Type: x", "WARC-Type: request", "WARC-Concurrent-To: <r>", "WARC-Record-ID: <q>"], b"GET /"),
+               record("1.0", ["WARC-Type: metadata", "WARC-Record-ID: <m>", "WARC-Concurrent-To: <q>"], b"")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "b.warc").write_bytes(records[0])
+    found = warc.read_any_archives(spark, str(tmp_path))
+    assert found.count() == 5
+    capture, = warc.assemble(found.where("record_type != 'warcinfo'")).collect()
+    assert (capture["record_id"], capture["target_uri"], bytes(capture["block"])) == ("<r>", "http://e.example/a b", page)
+    assert [(r["record_id"], bytes(r["block"])) for r in [*capture["requests"], *capture["metadata"]]] == [("<q>", b"GET /"), ("<m>", b"")]
+    own = str(tmp_path / "own")
+    warc.write_archives(found, own)
+    assert sorted(map(str, warc.read_any_archives(spark, own).collect())) == sorted(map(str, found.collect()))
+    (tmp_path / "cut").mkdir()
+    (tmp_path / "cut" / "c.warc").write_bytes(records[1][:-40])
+    with pytest.raises(Exception, match="damaged WARC record"):
+        warc.read_any_archives(spark, str(tmp_path / "cut")).collect()
+
+
 def test_pages_come_back_from_archives(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     big = "<p>é\r\n\r\nWARC/1.1\r\nWARC-Type: response</p>" * 40
@@ -68,6 +115,7 @@ def test_pages_come_back_from_archives(spark):
         data = (text or "").encode()
         assert (rows[i]["payload_bytes"], rows[i]["payload_digest"]) == (len(data), hashlib.sha1(data).hexdigest())
         assert (rows[i]["record_type"], rows[i]["refers_to"]) == (("revisit", 5) if i in (1, 3) else ("response", None))
+        assert [bytes(r["block"]) for r in rows[i]["metadata"]] == [f"page-id: {i}\r\n".encode()] and len(rows[i]["requests"]) == 1
     assert warc.archive_pages(pages.limit(0)).count() == 0
 
 
