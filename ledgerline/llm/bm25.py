@@ -222,6 +222,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = K, id_col: str = "doc_i
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                                                  ["query_id", "doc_id", "score"])
 
+    # A shard is large, so it travels alone.
+    small_batches(docs.sparkSession, rows=1)
     found = stored(index.crossJoin(packed).mapInArrow(run, "query_id long, doc_id long, score double"), "bm25-found")
+    small_batches(docs.sparkSession)
     best = top_k(found, ["query_id"], [F.desc("score"), F.asc("doc_id")], k)
     return best.select("query_id", "rank", "doc_id", "score")

@@ -20,9 +20,9 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Send texts to Python workers in batches of ``BATCH_ROWS`` rows or ``BATCH_BYTES`` bytes at most."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
+    """Send texts to Python workers in batches of ``rows`` rows or ``BATCH_BYTES`` bytes at most."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
