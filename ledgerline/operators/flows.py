@@ -64,7 +64,11 @@ def attach_entities(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     NULL entity. The joins are many-to-one against labels grouped per address, and the fan-out is
     an ``explode_outer`` afterwards, so a hot address never multiplies inside the join.
     """
-    lists = label_lists(labels)
+    return attach_label_lists(transfers, label_lists(labels))
+
+
+def attach_label_lists(transfers: DataFrame, lists: DataFrame) -> DataFrame:
+    """As :func:`attach_entities`, with labels that :func:`label_lists` has grouped already, such as stored ones."""
     sender = lists.select(F.col("_addr").alias("_from_key"), F.col("_labels").alias("_from_labels"))
     receiver = lists.select(F.col("_addr").alias("_to_key"), F.col("_labels").alias("_to_labels"))
     joined = (transfers

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import clean_tag, clean_tag_text, default_tag, ts_lit, wall_clock_to_ms
 from ledgerline.operators import markets as M
+from ledgerline.operators import totals
 from ledgerline.session import run_dir, use_utc
 from ledgerline.sinks.tables import clustered, export_folder, write_csv
 from ledgerline.sources import tables
@@ -78,6 +79,15 @@ def market_summary(spark: SparkSession, root: str) -> DataFrame:
     return _summary(spark, root)[2].drop("source")
 
 
+def market_summary_by_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The market summaries from running totals: a request's cost doesn't grow with its length.
+
+    Meant for many long or overlapping periods, which would otherwise each read all of their trades.
+    """
+    use_utc(spark)
+    return totals.summaries(_resolved(spark, root), tables.trades(spark, root), tables.candles(spark, root)).drop("source")
+
+
 def request_bar_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per resolved request: hours in its range, hours with a bar, and the covered share."""
     use_utc(spark)
@@ -605,6 +615,7 @@ JOBS = (
     "hourly_candles",
     "trades_or_candles",
     "market_summary",
+    "market_summary_by_totals",
     "fiat_market_report",
     "fiat_market_batch_report",
     "recent_trades",

@@ -14,6 +14,8 @@ from ledgerline import schemas
 from ledgerline.functions import utc_datetime
 from ledgerline.operators import wallets as W
 from ledgerline.session import use_utc
+from ledgerline.sinks.pages import read_numbered, store_numbered
+from ledgerline.sinks.tables import table_exists
 from ledgerline.sources import tables
 
 _LOG = logging.getLogger(__name__)
@@ -58,6 +60,18 @@ def wallet_pages(spark: SparkSession, root: str, page_size: int = W.PAGE_SIZE,
     return pages
 
 
+def wallet_page(spark: SparkSession, root: str, stored: str, page: int, page_size: int = W.PAGE_SIZE) -> DataFrame:
+    """One page of the numbered active wallets, counted from 0, from the wallets stored at ``stored``.
+
+    The first call numbers the wallets and stores them there. Later calls, for whichever page and page size, read
+    only the files that hold the page, so that going through all pages reads the wallets once.
+    """
+    use_utc(spark)
+    if not table_exists(spark, f"{stored}/index"):
+        store_numbered(wallet_numbering(spark, root), stored)
+    return read_numbered(spark, stored, page * page_size + 1, (page + 1) * page_size)
+
+
 def report_pages(pages: DataFrame) -> dict[int, int]:
     """Log and return the rows of every page; one row per page is collected."""
     counts = {r["page"]: r["rows"] for r in W.page_counts(pages).collect()}
@@ -222,7 +236,6 @@ SELECT r.address, r.registry_entity, c.label_entity, l.last_received,
 FROM reg r LEFT JOIN cur c USING (address) LEFT JOIN last l USING (address)"""
 
 
-# Jobs runnable by name from the command line, each taking (spark, tables folder).
 ALL_EXCHANGES_REGISTRY_LOAD_SQL = r"""
 WITH exchanges AS (SELECT DISTINCT lower(label) AS exchange FROM address_labels WHERE label_type = 'cex' AND trim(label) <> ''),
 named AS (
@@ -237,6 +250,7 @@ WHERE address IN (SELECT lower(to_address) FROM chain_transactions
   AND address NOT IN (SELECT lower(address) FROM wallet_registry WHERE address IS NOT NULL)
 GROUP BY address"""
 
+# Jobs runnable by name from the command line, each taking (spark, tables folder).
 JOBS = (
     "registry_load",
     "all_exchanges_registry_load",
@@ -245,6 +259,7 @@ JOBS = (
     "new_wallets",
     "wallet_numbering",
     "wallet_pages",
+    "wallet_page",
     "registry_canonical",
     "wallet_activity_span",
     "registry_staleness_report",

@@ -36,6 +36,18 @@ def clustered(df: DataFrame, partition_cols: list[str], spread_cols: list[str])
     return df.repartitionByRange(*partition_cols, *spread_cols)
 
 
+def store_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
+    """Save a frame as catalog table ``table``, in ``buckets`` buckets by ``key``, and return it as stored.
+
+    Joins on ``key`` then read the table as it lies, without shuffling it again, if ``buckets`` is at least the
+    session's number of shuffle partitions. Raises if the table exists. ``path`` keeps the files outside the warehouse.
+    """
+    # One task for each bucket, so that each bucket is one file.
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    (writer.option("path", path) if path else writer).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table is stored at ``path``."""
     try:
@@ -95,4 +107,4 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
     writer.csv(path)
 
 
-__all__ = ["write_table", "table_exists", "audit_row", "write_audit_row", "write_csv", "export_folder"]
+__all__ = ["write_table", "store_bucketed", "table_exists", "audit_row", "write_audit_row", "write_csv", "export_folder"]

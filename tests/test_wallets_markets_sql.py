@@ -23,6 +23,7 @@ CASES = {
     "hourly_candles": (markets.hourly_candles, markets.HOURLY_CANDLES_SQL),
     "trades_or_candles": (markets.trades_or_candles, markets.TRADES_OR_CANDLES_SQL),
     "market_summary": (markets.market_summary, markets.MARKET_SUMMARY_SQL),
+    "market_summary_by_totals": (markets.market_summary_by_totals, markets.MARKET_SUMMARY_SQL),
     "fiat_market_batch_report": (markets.fiat_market_batch_report, markets.FIAT_MARKET_BATCH_REPORT_SQL),
     "recent_trades": (markets.recent_trades, markets.RECENT_TRADES_SQL),
     "daily_market_vwap": (markets.daily_market_vwap, markets.DAILY_MARKET_VWAP_SQL),
