@@ -602,6 +602,7 @@ SELECT a.address, first_contact, last_contact, first_wallet, entity, wallets, se
 FROM a JOIN w ON w.wallet = first_wallet"""
 
 JOBS = (
+    "reload_exports",
     "kyc_wallet_counterparties",
     "transfer_window_scan",
     "label_transfers",

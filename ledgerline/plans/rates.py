@@ -489,6 +489,7 @@ w AS (
 SELECT day AS date, a AS DGS10, b AS DGS2, f AS FEDFUNDS, a - b AS DGS10_DGS2_spread, a - f AS DGS10_FEDFUNDS_spread FROM w"""
 
 JOBS = (
+    "repair_yields",
     "yields_as_known",
     "yield_curve",
     "clean_observations",

@@ -8,7 +8,9 @@ from datetime import date, datetime
 import pytest
 
 from ledgerline import cli
+from ledgerline.operators.flows import stablecoin_flows
 from ledgerline.plans import flows, rates, wallets
+from ledgerline.sources import tables
 from tests.compare import assert_same, rows_of_spark
 
 
@@ -65,3 +67,22 @@ def test_an_existing_output_stays(spark, sf001):
     out = tempfile.mkdtemp()
     with pytest.raises(Exception, match="(?i)already exists"):
         cli.main(["missing_series", "--tables", sf001, "--output", out])
+
+
+def test_archived_flows_are_reloaded_from_the_command_line(spark, sf001):
+    folder = tempfile.mkdtemp()
+    stored = stablecoin_flows(tables.transfers(spark, sf001), tables.address_labels(spark, sf001), "archived").limit(500)
+    stored.write.parquet(f"{folder}/flows")
+    stored = spark.read.parquet(f"{folder}/flows")
+    flows.export_months(stored, f"{folder}/archive", "archived")
+    assert cli.main(["reload_exports", "--tables", f"{folder}/archive", "--output", f"{folder}/out", "--set", "tag=archived",
+                     "--set", f"table={folder}/table"]) == 0
+    assert spark.read.parquet(f"{folder}/out").count() == 500
+
+
+def test_yields_are_repaired_from_the_command_line(spark, sf001):
+    folder = tempfile.mkdtemp()
+    rates.yield_curve(spark, sf001).write.parquet(f"{folder}/stored")
+    given = [x for name in ("stored", "repaired", "audit") for x in ("--set", f"{name}={folder}/{name}")]
+    assert cli.main(["repair_yields", "--tables", sf001, "--output", f"{folder}/changes", *given]) == 0
+    assert spark.read.parquet(f"{folder}/repaired").count() >= spark.read.parquet(f"{folder}/stored").count()
