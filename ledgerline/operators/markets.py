@@ -476,7 +476,7 @@ def trade_shortfalls(trades: DataFrame, candles: DataFrame, tolerance: float = 0
     amount = F.coalesce("_traded", F.lit(0.0))
     short = both.where(usable("volume") & (amount < F.col("volume") * F.lit(1.0 - tolerance)))
     # Consecutive hours share the difference between their time and their number.
-    number = F.row_number().over(Window.partitionBy(*market, "_offset").orderBy("timestamp"))
+    number = F.row_number().over(Window.partitionBy(*market, "_offset").orderBy("timestamp")).cast("bigint")
     return (short.withColumn("_run", F.col("timestamp") - number * F.lit(HOUR_MS))
             .groupBy(*market, "_run").agg(
                 F.min("timestamp").alias("start_ms"), (F.max("timestamp") + F.lit(HOUR_MS)).alias("end_ms"),

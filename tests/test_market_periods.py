@@ -55,3 +55,10 @@ def test_a_bar_between_hours_fills_none(spark):
     frame = spark.createDataFrame(bars, "exchange string, symbol string, timestamp long, open double, high double, low double, close double, volume double")
     row = M.candle_coverage(frame).first()
     assert (row["bars"], row["missing_hours"], row["repeated"]) == (5, 1, 1)
+
+
+def test_hundreds_of_short_hours_form_one_period(spark):
+    bars = spark.range(700).selectExpr("'x' AS exchange", "'a' AS symbol", f"id * {HOUR} AS timestamp", "2.0D AS volume")
+    trades = spark.sql("SELECT 'x' AS exchange, 'a' AS symbol, 1L AS trade_id, 5L AS timestamp, 1.0D AS amount")
+    found = [tuple(r) for r in M.trade_shortfalls(trades, bars).collect()]
+    assert found == [("x", "a", 0, 700 * HOUR, 700, 1399.0)]
