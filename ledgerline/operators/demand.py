@@ -72,8 +72,10 @@ def deposit_lead(daily: DataFrame, lags: Sequence[int] = range(8)) -> DataFrame:
         F.struct(F.lit(n).alias("lag_days"), F.col(f"_{n}").alias("later")) for n in lags]))
     pairs = (filled.select("exchange", "deposits", *[F.lead("traded", n).over(w).alias(f"_{n}") for n in lags])
              .select("exchange", "deposits", later.alias("l")).where(F.col("l.later").isNotNull()))
+    # Spark's own correlation fails on a constant side.
+    correlation = F.try_divide(F.covar_pop("deposits", "l.later"), F.stddev_pop("deposits") * F.stddev_pop("l.later"))
     return pairs.groupBy("exchange", "l.lag_days").agg(
-        F.nanvl(F.corr("deposits", "l.later"), F.lit(None).cast("double")).alias("correlation"),
+        F.nanvl(correlation, F.lit(None).cast("double")).alias("correlation"),
         F.count(F.lit(1)).alias("days"))
 
 

@@ -40,6 +40,13 @@ def test_deposits_that_lead_trading_by_two_days_correlate_there(spark):
     assert all(abs(found[n]["correlation"]) < 0.99 for n in (0, 1, 3))
 
 
+def test_deposits_that_never_change_have_no_correlation(spark):
+    daily = spark.createDataFrame([("e", dt.date(2024, 1, d), 0.0, float(d)) for d in range(1, 5)],
+                                  "exchange string, day date, deposits double, traded_usdt double")
+    found = {r["lag_days"]: (r["correlation"], r["days"]) for r in D.deposit_lead(daily, range(3)).collect()}
+    assert found == {0: (None, 4), 1: (None, 3), 2: (None, 2)}
+
+
 def test_funds_follow_time_and_stop_at_exchanges(spark):
     # Made-up transfers: b is paid before a pays it, x is an exchange, and the later way to d is the shorter one.
     rows = [("a", "b", 2), ("b", "c", 1), ("b", "d", 3), ("a", "d", 9), ("d", "f", 4), ("b", "x", 5), ("x", "g", 6),
