@@ -61,7 +61,7 @@ def test_text_statistics():
 
 def test_chances_of_signs_add_up():
     grams, sizes = perplexity.sequences(["the cat and the hat", None, "AB12  x", ""])
-    assert sizes.tolist() == [19, 0, 4, 0]
+    assert sizes.tolist() == [19, 0, 6, 0]
     model = perplexity.Model(*np.unique(grams, return_counts=True))
     every = np.arange(1 << perplexity.BITS)
     for context in (grams[7] >> perplexity.BITS, 12345):
@@ -69,6 +69,14 @@ def test_chances_of_signs_add_up():
         assert chances.sum() == pytest.approx(1)
 
 
+def test_every_character_has_its_own_sequence():
+    texts = ["A", "B", "1", "2", "#", "%", "é", "ê", "中", "乭", "\ud800"]
+    grams, sizes = perplexity.sequences(texts)
+    assert len(set(grams.tolist())) == len(texts) and sizes.tolist() == [1] * len(texts)
+    grams, sizes = perplexity.sequences(["a😀", "a😁", "## 11"])
+    assert sizes.tolist() == [3, 3, 4] and grams[2] != grams[5]
+
+
 def test_unusual_texts_are_rejected_and_clean_ones_kept(spark):
     folder = f"{data_root()}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
