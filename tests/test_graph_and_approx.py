@@ -184,3 +184,33 @@ def test_pagerank_is_the_same_with_a_spread_hub(spark):
                      for n in (1000, 4))
     assert whole.keys() == spread.keys() and sum(spread.values()) == pytest.approx(1.0)
     assert all(spread[a] == pytest.approx(r) for a, r in whole.items())
+
+
+def test_trace_rounds_leave_the_transfers_in_place(spark):
+    edges = spark.range(100).selectExpr("'hub' AS src", "int(id % 4) AS share", "concat('n', id % 50) AS dst",
+                                        "timestamp_seconds(id) AS at").checkpoint().repartition(8, "src", "share").persist()
+    assert edges.count() == 100
+    moved = spark.createDataFrame([("hub", None)], "src string, since timestamp")
+    busy = spark.createDataFrame([("hub", 4)], "src string, shares int")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        offers = G.carried_funds(edges, moved, busy)
+        plan = offers._jdf.queryExecution().executedPlan().toString().splitlines()
+        # The join shuffles one side only, the senders.
+        assert sum("Exchange hashpartitioning(src" in line and "ENSURE_REQUIREMENTS" in line for line in plan) == 1
+        assert {r["node"]: int(r["offer"]["at"].timestamp()) for r in offers.collect()} == {f"n{i}": i for i in range(50)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        edges.unpersist()
+
+
+def test_trace_is_the_same_with_a_spread_sender(spark):
+    # Made-up payments of one sender to many receivers, some of which pay on, twice at the same time.
+    rows = [("hub", f"n{i}", i % 7) for i in range(30)] + [(f"n{i}", f"m{i % 4}", 9) for i in range(0, 30, 3)] + [("m1", "n6", 10)]
+    transfers = spark.createDataFrame(rows, "from_address string, to_address string, day int").selectExpr(
+        "*", "timestamp_seconds(day * 86400) AS block_timestamp", "'USDT' AS symbol", "1.0D AS amount")
+    labels = spark.createDataFrame([("n3", "Okx", "cex")], "address string, label string, label_type string")
+    whole, spread = (sorted(map(tuple, G.funds_trace(transfers, labels, "hub", share_edges=n).collect())) for n in (1000, 4))
+    assert whole == spread and len(whole) == 34
+    assert {r[0]: r[2] for r in whole if r[0][0] == "m"} == {"m0": "n0", "m1": "n21", "m2": "n18", "m3": "n15"}
