@@ -186,6 +186,16 @@ def test_pagerank_is_the_same_with_a_spread_hub(spark):
     assert all(spread[a] == pytest.approx(r) for a, r in whole.items())
 
 
+def test_pagerank_rounds_shuffle_numbers_not_addresses(spark, monkeypatch):
+    seen, passed = [], G.passed_ranks
+    monkeypatch.setattr(G, "passed_ranks", lambda edges, ranks: seen.extend(edges.dtypes + ranks.dtypes) or passed(edges, ranks))
+    transfers = spark.createDataFrame([("t1", 0, "A", "b", "USDT", 1.0), ("t2", 0, "b", "a", "USDT", 2.0)],
+                                      "tx_hash string, event_index int, from_address string, to_address string, symbol string, amount double")
+    found = {r["address"]: r["rank"] for r in G.pagerank(transfers).collect()}
+    assert found == pytest.approx({"a": 0.5, "b": 0.5})
+    assert seen and all(kind != "string" for _, kind in seen)
+
+
 def test_trace_rounds_leave_the_transfers_in_place(spark):
     edges = spark.range(100).selectExpr("'hub' AS src", "int(id % 4) AS share", "concat('n', id % 50) AS dst",
                                         "timestamp_seconds(id) AS at").checkpoint().repartition(8, "src", "share").persist()
