@@ -24,7 +24,7 @@ STABLECOINS = ("USDT", "USDC", "BUSD", "TUSD", "DAI", "GUSD", "USDP")
 TRADE_KEY = ("exchange", "symbol", "trade_id")
 CANDLE_KEY = ("exchange", "symbol", "timestamp")
 BAR_COLUMNS = ("open", "high", "low", "close", "volume")
-# Stretches of time that cover a requested period, give or take one.
+# Least stretches of time that a long requested period is cut into, so that a busy market is spread over tasks.
 STRETCHES = 4
 
 
@@ -88,9 +88,9 @@ def with_request_ms(resolved: DataFrame) -> DataFrame:
 
 
 def _covered(periods: DataFrame) -> DataFrame:
-    """Add ``_level``: stretches of 2^level hours, of which at most ``STRETCHES`` + 1 cover the period."""
+    """Add ``_level``: stretches of 2^level hours. Long periods take at least ``STRETCHES`` and at most twice as many and one."""
     hours = (F.col("last_ms") - F.col("start_ms")) / F.lit(HOUR_MS)
-    return periods.withColumn("_level", F.ceil(F.log2(F.greatest(hours / F.lit(STRETCHES), F.lit(1.0)))))
+    return periods.withColumn("_level", F.floor(F.log2(F.greatest(hours / F.lit(STRETCHES), F.lit(1.0)))))
 
 
 def _stretch(ms: Column) -> Column:
